@@ -1,0 +1,339 @@
+"""The command line, with one subcommand for each job. It also runs under ``spark-submit``."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import os
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake import queries
+from meterlake.functions.rules import Period, TripRules
+from meterlake.models.tariff import MeterTariff
+from meterlake.operators.quality import scorecard
+from meterlake.plans import deliveries, layers, maintenance, publishing, serving, validation
+from meterlake.plans.billing import CurrentTrips
+from meterlake.plans.refresh import Refresh
+from meterlake.schemas import DELIVERY_SCHEMA, MESSAGE_SCHEMA, REVISION_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
+from meterlake.sources.parquet import read_parquet, write_parquet
+from meterlake.sources.replay import watch_folder
+from meterlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
+from meterlake.streaming import enrichment, feed, summaries
+from meterlake.streaming.revisions import RevisedZoneTotals
+from meterlake.streaming.spells import BusySpells
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SHOWN_ROWS = 50
+
+# Each streaming job with the schema of the files it reads.
+_STREAMS = {
+    "bronze": (feed.BronzeIngest, MESSAGE_SCHEMA),
+    "late-arrivals": (feed.LateArrivals, MESSAGE_SCHEMA),
+    "closed-hours": (feed.ClosedHours, MESSAGE_SCHEMA),
+    "silver": (enrichment.SilverBuild, DELIVERY_SCHEMA),
+    "fare-scoring": (enrichment.FareScoring, DELIVERY_SCHEMA),
+    "daily-summary": (summaries.DailySummary, TRIP_SCHEMA),
+    "borough-demand": (summaries.BoroughDemand, TRIP_SCHEMA),
+    "quality-alerts": (summaries.QualityAlerts, TRIP_SCHEMA),
+    "reversals": (summaries.ReversalMatching, TRIP_SCHEMA),
+    "busy-spells": (BusySpells, TRIP_SCHEMA),
+    "zone-totals": (RevisedZoneTotals, REVISION_SCHEMA),
+}
+
+_DATABASE = "a JDBC URL, or a folder for tables in Spark's catalog"
+_OPTIONS = {
+    "raw": dict(required=True, help="Parquet file or folder of raw trips"),
+    "bronze": dict(required=True, help="folder of the bronze layer"),
+    "silver": dict(required=True, help="folder of the silver layer"),
+    "gold": dict(required=True, help="folder of the gold tables"),
+    "report": dict(required=True, help="folder of the quality report"),
+    "lake": dict(required=True, type=layers.Lake, help="folder that holds all layers"),
+    "folder": dict(required=True, help="folder for the job's own tables"),
+    "input": dict(required=True, help="Parquet file or folder to take in"),
+    "data": dict(required=True, help="folder of the source tables"),
+    "storage": dict(required=True, help="address of the published copy, such as an object store URI"),
+    "warehouse": dict(required=True, help=_DATABASE),
+    "replica": dict(required=True, help=_DATABASE),
+    "batch-label": dict(required=True, help="stored with every row as source_file"),
+    "layout": dict(required=True, action="append", nargs=2, metavar=("LABEL", "PATH"), help="files of one layout"),
+    "year": dict(required=True, type=int),
+    "month": dict(required=True, type=int, choices=range(1, 13)),
+    "version": dict(required=True, type=int),
+    "job": dict(required=True, choices=_STREAMS),
+    "name": dict(required=True, help="a function of meterlake.queries"),
+    "period": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="reject pickups on other dates"),
+    "versioned": dict(action="store_true", help="keep versions, as append, compact and rollback need"),
+    "sample-size": dict(type=int, help="check about this many trips instead of all"),
+    "strict": dict(action="store_true", help="stop if a quality check fails"),
+    "mode": dict(default="overwrite", choices=("overwrite", "append", "ignore", "error")),
+    "conform": dict(action="store_true", help="load decimals, an id and a creation time"),
+    "truncate": dict(action="store_true", help="keep the definitions and indexes of overwritten tables"),
+    "peak-above": dict(type=int, default=serving.MartSettings.peak_above, help="trips of a Peak hour"),
+    "moderate-above": dict(type=int, default=serving.MartSettings.moderate_above, help="trips of a Moderate hour"),
+    "trend-start": dict(type=date.fromisoformat, default=serving.MartSettings.trend_start),
+    "layers": dict(nargs="+", choices=publishing.LAYERS, default=publishing.LAYERS),
+    "publish-to": dict(help="also publish the lake to this address"),
+    "run-id": dict(help="give an earlier run's id to resume it"),
+    "retries": dict(type=int, default=1, help="further attempts at a stage that breaks"),
+    "every": dict(help="keep running, with a batch this often, such as '1 minute'"),
+    "zones": dict(help="Parquet zone lookup, for borough-demand"),
+    "model": dict(help="folder written by fit-tariff, for fare-scoring"),
+    "output": dict(help="store the whole result in this Parquet folder instead of showing its first rows"),
+}
+_MART_OPTIONS = ("peak-above", "moderate-above", "trend-start")
+
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[name] = (function, options)
+        return function
+
+    return register
+
+
+@_command("profile", "raw")
+def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show a few raw rows and each column's type, nulls and statistics."""
+    return validation.profile_files(spark, args.raw).columns
+
+
+@_command("ingest", "raw", "bronze", "batch-label")
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Replace bronze with the raw files."""
+    layers.ingest_bronze(spark, args.raw, args.bronze, args.batch_label)
+
+
+@_command("ingest-layouts", "layout", "bronze")
+def _ingest_layouts(spark: SparkSession, args: Arguments) -> None:
+    """Replace bronze with files whose columns and types differ."""
+    layers.ingest_layouts(spark, dict(args.layout), args.bronze)
+
+
+@_command("silver", "bronze", "silver", "period", "versioned")
+def _silver(spark: SparkSession, args: Arguments) -> None:
+    """Replace silver with the valid trips of bronze and their features."""
+    layers.build_silver(spark, args.bronze, args.silver, _rules(args), args.versioned)
+
+
+@_command("gold", "silver", "gold")
+def _gold(spark: SparkSession, args: Arguments) -> None:
+    """Replace the four gold tables."""
+    layers.build_gold(spark, args.silver, args.gold)
+
+
+@_command("check", "silver", "gold", "report", "sample-size", "strict")
+def _check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the quality checks, store the report and show its scorecard."""
+    report = validation.report_quality(spark, args.silver, args.gold, args.report, args.sample_size, args.strict)
+    return scorecard(report)
+
+
+@_command("load", "gold", "warehouse", "mode", "conform", "truncate")
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load the gold tables into the warehouse."""
+    warehouse = _database(spark, args, "warehouse", truncate=str(args.truncate).lower())
+    serving.load_warehouse(spark, args.gold, warehouse, args.mode, args.conform)
+
+
+@_command("marts", "gold", "warehouse", *_MART_OPTIONS)
+def _marts(spark: SparkSession, args: Arguments) -> None:
+    """Build the staging views and replace the four marts."""
+    gold = layers.read_gold(spark, args.gold)
+    serving.build_marts(spark, gold, _database(spark, args, "warehouse"), _mart_settings(args))
+
+
+@_command("replicate", "warehouse", "replica")
+def _replicate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the gold tables and marts to a second database and compare the two."""
+    source, target = _database(spark, args, "warehouse"), _database(spark, args, "replica")
+    serving.replicate(spark, source, target)
+    return serving.compare_replica(source, target)
+
+
+@_command("publish", "lake", "storage", "layers")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Copy layers to other storage."""
+    publishing.publish(spark, args.lake, args.storage, args.layers)
+
+
+@_command("restore", "storage", "lake", "layers")
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Replace layers with their published copy."""
+    publishing.restore(spark, args.storage, args.lake, args.layers)
+
+
+@_command(
+    "refresh", "raw", "lake", "warehouse", "batch-label", "period", "strict", "publish-to", "run-id", "retries",
+    *_MART_OPTIONS,
+)
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Do the whole daily run, from raw files to marts."""
+    refresh = Refresh(
+        spark,
+        args.raw,
+        args.lake,
+        _database(spark, args, "warehouse"),
+        args.batch_label,
+        rules=_rules(args),
+        mart_settings=_mart_settings(args),
+        stop_on_failed_check=args.strict,
+        publish_to=args.publish_to,
+    )
+    return refresh.run(args.run_id, args.retries)
+
+
+@_command("append", "input", "lake")
+def _append(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add new deliveries to a versioned silver layer."""
+    inbox, silver = _received(spark, args), layers.versioned_silver(spark, args.lake.silver)
+    deliveries.append_to_silver(inbox, silver)
+    return deliveries.append_report(inbox, silver)
+
+
+@_command("upsert-summary", "input", "lake")
+def _upsert_summary(spark: SparkSession, args: Arguments) -> None:
+    """Merge new deliveries into the running daily summary, which starts from bronze."""
+    summary = deliveries.RunningDailySummary(spark, args.lake.running_summary)
+    if not summary.exists():
+        summary.start(layers.bronze_layer(spark, args.lake.bronze).read())
+    summary.merge(_received(spark, args))
+
+
+@_command("gate", "input", "folder")
+def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish good deliveries and hold bad ones back."""
+    return deliveries.DeliveryGate(spark, args.folder).admit(read_parquet(spark, args.input, DELIVERY_SCHEMA))
+
+
+@_command("backfill", "input", "lake", "year", "month")
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild one month of silver from bronze and the late trips of all deliveries."""
+    silver, bronze = layers.silver_layer(spark, args.lake.silver), layers.bronze_layer(spark, args.lake.bronze)
+    delivered = read_parquet(spark, args.input, DELIVERY_SCHEMA)
+    maintenance.backfill_month(silver, bronze.read(), delivered, args.year, args.month)
+
+
+@_command("compact", "silver")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a versioned silver layer."""
+    maintenance.compact_silver(layers.versioned_silver(spark, args.silver))
+
+
+@_command("versions", "silver")
+def _versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the versions of silver."""
+    return maintenance.describe_versions(layers.versioned_silver(spark, args.silver))
+
+
+@_command("rollback", "silver", "version")
+def _rollback(spark: SparkSession, args: Arguments) -> None:
+    """Make an earlier version of silver the current one."""
+    layers.versioned_silver(spark, args.silver).rollback(args.version)
+
+
+@_command("merge-revisions", "input", "folder")
+def _merge_revisions(spark: SparkSession, args: Arguments) -> None:
+    """Apply a batch of the billing change log to the table of current trips."""
+    CurrentTrips(spark, args.folder).apply(read_parquet(spark, args.input, REVISION_SCHEMA))
+
+
+@_command("fit-tariff", "silver", "folder")
+def _fit_tariff(spark: SparkSession, args: Arguments) -> None:
+    """Fit and store the tariff that the fare-scoring stream uses."""
+    MeterTariff.train(layers.silver_layer(spark, args.silver).read(), args.folder)
+
+
+@_command("stream", "job", "input", "folder", "every", "zones", "model")
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    job_type, schema = _STREAMS[args.job]
+    if job_type is summaries.BoroughDemand:
+        job = job_type(spark, args.folder, read_parquet(spark, _needed(args, "zones"), ZONE_SCHEMA))
+    elif job_type is enrichment.FareScoring:
+        job = job_type(spark, args.folder, _needed(args, "model"))
+    else:
+        job = job_type(spark, args.folder)
+    job.start(watch_folder(spark, args.input, schema), args.every).awaitTermination()
+
+
+@_command("query", "name", "data", "output")
+def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run one of the ready-made queries."""
+    available = ready_made_queries()
+    if args.name not in available:
+        raise SystemExit(f"there is no query {args.name}; choose from {', '.join(sorted(available))}")
+    result = available[args.name](spark, args.data)
+    if not args.output:
+        return result
+    log.info("%d rows written to %s", write_parquet(result, args.output), args.output)
+    return None
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """The functions of ``meterlake.queries`` that take a session and a folder of source tables, by name."""
+    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }
+
+
+def _rules(args: Arguments) -> TripRules:
+    return TripRules(period=Period(*args.period) if args.period else None)
+
+
+def _mart_settings(args: Arguments) -> serving.MartSettings:
+    return serving.MartSettings(args.peak_above, args.moderate_above, args.trend_start)
+
+
+def _needed(args: Arguments, option: str) -> str:
+    if getattr(args, option) is None:
+        raise SystemExit(f"{args.job} needs --{option}")
+    return getattr(args, option)
+
+
+def _received(spark: SparkSession, args: Arguments) -> deliveries.Inbox:
+    inbox = deliveries.Inbox(spark, args.lake.inbox)
+    inbox.receive(read_parquet(spark, args.input, DELIVERY_SCHEMA), layers.bronze_layer(spark, args.lake.bronze).read())
+    return inbox
+
+
+def _database(spark: SparkSession, args: Arguments, role: str, **options: str) -> Warehouse:
+    """Credentials come from METERLAKE_<ROLE>_USER and _PASSWORD, which keeps them off the command line."""
+    address = getattr(args, role)
+    if not address.startswith("jdbc:"):
+        return CatalogWarehouse(spark, address)
+    for key in ("user", "password"):
+        if value := os.environ.get(f"METERLAKE_{role}_{key}".upper()):
+            options[key] = value
+    return JdbcWarehouse(spark, address, options)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="meterlake", description="Build, check and serve a lake of cab trips.")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (function, options) in _COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subcommand.set_defaults(run=function)
+        for option in options:
+            subcommand.add_argument(f"--{option}", **_OPTIONS[option])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("meterlake").setLevel(logging.INFO)
+    result = args.run(SparkSession.builder.appName(f"meterlake {args.command}").getOrCreate(), args)
+    if result is not None:
+        result.show(_SHOWN_ROWS, truncate=False)

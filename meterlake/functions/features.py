@@ -2,7 +2,7 @@
 
 from meterlake.functions.clock import clock_seconds, seconds_between
 from meterlake.functions.expressions import labelled, literal, one_of
-from meterlake.functions.numeric import finite, round_to_cents
+from meterlake.functions.numeric import finite
 from meterlake.schemas import DROPOFF, PICKUP
 
 # First and last pickup hour of each part of the day; the remaining hours are night.
@@ -21,6 +21,13 @@ PICKUP_SECOND = clock_seconds(PICKUP)
 DROPOFF_SECOND = clock_seconds(DROPOFF)
 TRIP_SECONDS = seconds_between(PICKUP, DROPOFF)
 
+# The pickup hour of a silver row, from 0 to 23 on weekdays and from 24 to 47 on weekends.
+HOUR_SLOT = "(if(is_weekend, 24, 0) + pickup_hour)"
+
+# A trip's two 32-bit zone ids as one bigint, with and without regard to direction.
+ROUTE_KEY = "(shiftleft(bigint(pulocationid), 32) | (dolocationid & 4294967295))"
+ROUTE_EITHER_WAY = f"least({ROUTE_KEY}, shiftleft(bigint(dolocationid), 32) | (pulocationid & 4294967295))"
+
 
 def duration_minutes(pickup: str = PICKUP, dropoff: str = DROPOFF) -> str:
     """Minutes on the wall clock, unrounded and possibly negative."""
@@ -29,7 +36,7 @@ def duration_minutes(pickup: str = PICKUP, dropoff: str = DROPOFF) -> str:
 
 def speed_mph(distance: str, minutes: str) -> str:
     """Mean speed; null unless the trip took time."""
-    return f"if({minutes} > 0, try_divide({finite(distance)}, {minutes} / 60), NULL)"
+    return f"try_divide({finite(distance)}, greatest({minutes}, 0) / 60)"
 
 
 def time_of_day(hour: str) -> str:
@@ -47,20 +54,15 @@ def is_weekend(day_of_week: str) -> str:
 
 
 def fare_per_mile(fare: str, distance: str) -> str:
-    """Fare per mile in dollars and cents; null unless the cab moved."""
-    return f"if({finite(distance)} > 0, {round_to_cents(f'try_divide({finite(fare)}, {distance})')}, NULL)"
+    """The unrounded fare per mile; null unless the cab moved."""
+    return f"if({finite(distance)} > 0, try_divide({finite(fare)}, {distance}), NULL)"
 
 
 def tip_percentage(tip: str, fare: str) -> str:
-    """The tip as a percentage of the fare, to two decimals; 0 unless there is a positive fare."""
-    return f"if({finite(fare)} > 0, {round_to_cents(f'try_divide({finite(tip)}, {fare}) * 100')}, 0D)"
+    """The tip as an unrounded percentage of the fare; 0 unless there is a positive fare."""
+    return f"if({finite(fare)} > 0, try_divide({finite(tip)}, {fare}) * 100, 0D)"
 
 
 def payment_label(code: str) -> str:
     """The name of a payment code; 'Unknown' for any other code or none."""
     return labelled(code, PAYMENT_LABELS, otherwise=UNKNOWN)
-
-
-def zone_pair(first: str = "pulocationid", second: str = "dolocationid") -> str:
-    """Two 32-bit zone ids as one bigint, different for every ordered pair. By default the trip's route."""
-    return f"(shiftleft(bigint({first}), 32) | ({second} & 4294967295))"

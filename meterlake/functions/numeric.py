@@ -2,6 +2,9 @@
 
 INFINITY = "double('inf')"
 
+# A hundred, and just enough more to carry an amount written as a half cent over the half.
+_CENTS_PER_DOLLAR = "100.00000000000004D"
+
 # Below this size, doubles tell every half cent from its neighbours.
 _HALF_CENT_RANGE = "1e12"
 
@@ -25,26 +28,21 @@ def round2(value: str) -> str:
     return f"round(round({value}, 8), 2)"
 
 
-def _whole_cents(value: str) -> str:
-    below = f"floor(abs({value}) * 100)"
-    return f"(signum({value}) * ({below} + double(abs({value}) >= ({below} + 0.5D) / 100)))"
-
-
 def to_cents(amount: str) -> str:
-    """An amount in whole cents, halves away from zero; null if it isn't finite or doesn't fit a bigint."""
-    return (
-        f"if(abs({amount}) < {_HALF_CENT_RANGE}, bigint({_whole_cents(amount)}),"
-        f" try_cast(round(({amount}) * 100) AS bigint))"
-    )
+    """A recorded amount in whole cents, halves away from zero; null if it isn't finite or doesn't fit a bigint."""
+    return f"try_cast(rint({amount} * {_CENTS_PER_DOLLAR}) AS bigint)"
 
 
-def round_to_cents(value: str) -> str:
-    """The same result as ``round(value, 2)``, for use on every trip.
+def round_ratio(column: str) -> str:
+    """The same result as ``round(column, 2)``, for use on every trip.
 
     Spark's ``round`` prints each double and parses it as a big decimal. Comparing the value with the nearest
     half cent decides the same thing in a few arithmetic steps.
     """
-    return f"if(abs({value}) < {_HALF_CENT_RANGE}, {_whole_cents(value)} / 100 + 0D, round({value}, 2))"
+    size = f"abs({column})"
+    below = f"floor({size} * 100)"
+    rounded = f"signum({column}) * ({below} + double({size} >= ({below} + 0.5D) / 100)) / 100 + 0D"
+    return f"if({size} < {_HALF_CENT_RANGE}, {rounded}, round({column}, 2))"
 
 
 def percent(part: str, whole: str) -> str:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import as_rows, columns, literal
-from meterlake.functions.features import zone_pair
+from meterlake.functions.features import ROUTE_EITHER_WAY
 from meterlake.functions.numeric import finite
 from meterlake.models.fares import FareModel
 from meterlake.operators.combine import broadcast_if_small
@@ -26,11 +26,7 @@ class _Signal(NamedTuple):
 
 _SIGNALS = (
     _Signal("fare", "ln((fare_amount + 1) / (predicted_fare + 1))", "ratecodeid"),
-    _Signal(
-        "distance",
-        "ln(trip_distance)",
-        zone_pair("least(pulocationid, dolocationid)", "greatest(pulocationid, dolocationid)"),
-    ),
+    _Signal("distance", "ln(trip_distance)", ROUTE_EITHER_WAY),
     _Signal("speed", "ln(speed_mph)", "24 * floor(log2(1 + trip_distance)) + pickup_hour"),
     _Signal("tip", f"asinh({finite('tip_amount')} / fare_amount)", "payment_type"),
 )

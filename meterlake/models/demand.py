@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.clock import HOUR, clock_seconds, clock_time
 from meterlake.functions.expressions import columns, literal
-from meterlake.functions.features import PICKUP_SECOND, is_weekend
+from meterlake.functions.features import HOUR_SLOT, PICKUP_SECOND, is_weekend
 from meterlake.functions.rules import Period
 from meterlake.sources.workspace import materialize
 
@@ -57,7 +57,7 @@ def demand_profiles(silver: DataFrame, min_trips: int = 30) -> DataFrame:
     """Each zone's ``profile``: the shares of its trips in the 24 weekday and the 24 weekend hours."""
     shares = f"transform(sequence(0, {_PROFILE_SLOTS - 1}), slot -> coalesce(slots[slot], 0) / trips)"
     return (
-        silver.groupBy("pulocationid", *columns(slot="if(is_weekend, 24, 0) + pickup_hour"))
+        silver.groupBy("pulocationid", *columns(slot=HOUR_SLOT))
         .agg(*columns(trips="count(*)"))
         .groupBy("pulocationid")
         .agg(*columns(trips="sum(trips)", slots="map_from_entries(collect_list(struct(slot, trips)))"))

@@ -4,12 +4,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from meterlake.functions.expressions import as_rows, columns, literal
-from meterlake.functions.features import TRIP_SECONDS, zone_pair
+from meterlake.functions.expressions import columns, literal
+from meterlake.functions.features import HOUR_SLOT, ROUTE_EITHER_WAY, TRIP_SECONDS
+from meterlake.models.effects import add_effect, store_effects, with_effects
 from meterlake.models.holdout import regression_errors
-from meterlake.operators.combine import broadcast_if_small
+from meterlake.operators.combine import broadcast_if_small, stack
 from meterlake.schemas import PICKUP, ROUTE
-from meterlake.sources.parquet import read_parquet, write_parquet
 from meterlake.sources.workspace import materialize_and_measure
 
 
@@ -21,15 +21,15 @@ class _Term(NamedTuple):
     prior_trips: float
 
 
-# From general to specific, so that a rare or unseen route falls back on its zones. The two directions of a
-# route are about equally long and share an effect.
+# From general to specific, so that a rare or unseen route falls back on its zones.
 _TERMS = (
-    _Term("within_zone", "bigint(pulocationid = dolocationid)", 5.0),
-    _Term("pickup_zone", "bigint(pulocationid)", 3.0),
-    _Term("dropoff_zone", "bigint(dolocationid)", 3.0),
-    _Term("hour", "bigint(if(is_weekend, 24, 0) + pickup_hour)", 10.0),
-    _Term("route", zone_pair("least(pulocationid, dolocationid)", "greatest(pulocationid, dolocationid)"), 0.5),
+    _Term("within_zone", "pulocationid = dolocationid", 5.0),
+    _Term("pickup_zone", "pulocationid", 3.0),
+    _Term("dropoff_zone", "dolocationid", 3.0),
+    _Term("hour_slot", HOUR_SLOT, 10.0),
+    _Term("route", ROUTE_EITHER_WAY, 0.5),
 )
+_KEYS = {term.name: term.key for term in _TERMS}
 
 
 class DurationModel:
@@ -46,34 +46,21 @@ class DurationModel:
         return silver.selectExpr("*", f"{TRIP_SECONDS} AS actual_seconds")
 
     def train(self, examples: DataFrame, path: str) -> None:
-        keys = columns(**{f"{term.name}_key": term.key for term in _TERMS})
+        totals = columns(trips="count(*)", log_seconds="sum(ln(actual_seconds))")
         cells, overall = materialize_and_measure(
-            examples.groupBy(*keys).agg(*columns(trips="count(*)", log_seconds="sum(ln(actual_seconds))")),
-            mean="sum(log_seconds) / sum(trips)",
+            examples.groupBy(*columns(**_KEYS)).agg(*totals), mean="sum(log_seconds) / sum(trips)"
         )
-        fitted = literal(overall["mean"])
-        for term in _TERMS:
-            peers = f"OVER (PARTITION BY {term.name}_key)"
-            left_over = f"sum(log_seconds - trips * ({fitted})) {peers}"
-            effect = f"{left_over} / (sum(trips) {peers} + {literal(term.prior_trips)})"
-            cells = cells.selectExpr("*", f"{effect} AS {term.name}_effect")
-            fitted += f" + {term.name}_effect"
-        effects = [
-            {"term": literal(term.name), "key": f"{term.name}_key", "effect": f"{term.name}_effect"} for term in _TERMS
-        ]
-        base = {"term": "'base'", "key": "0L", "effect": literal(overall["mean"])}
-        write_parquet(cells.selectExpr(as_rows([base, *effects])).dropDuplicates(["term", "key"]), path)
+        cells = cells.selectExpr("*", f"{literal(overall['mean'])} AS fitted")
+        found = []
+        for name, _, prior_trips in _TERMS:
+            effect = f"sum(log_seconds - trips * fitted) / (sum(trips) + {literal(prior_trips)})"
+            groups = cells.groupBy(*columns(key=f"bigint({name})"))
+            found.append(broadcast_if_small(groups.agg(*columns(term=literal(name), effect=effect))))
+            cells = add_effect(cells, name, found[-1])
+        store_effects(overall["mean"], stack(found), path)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
-        stored = read_parquet(trips.sparkSession, path)
-        fitted = literal(stored.where("term = 'base'").first().effect)
-        effects = broadcast_if_small(stored)
-        scored = trips.selectExpr("*", *(f"{term.key} AS {term.name}_key" for term in _TERMS))
-        for name, _, _ in _TERMS:
-            own = effects.where(f"term = {literal(name)}").selectExpr(f"key AS {name}_key", f"effect AS {name}_effect")
-            scored = scored.join(own, f"{name}_key", "left")
-            fitted += f" + coalesce({name}_effect, 0)"
-        return scored.selectExpr(*trips.columns, f"exp({fitted}) AS {self.prediction}")
+        return with_effects(trips, _KEYS, path).selectExpr("* EXCEPT (fitted)", f"exp(fitted) AS {self.prediction}")
 
     def errors(self, predictions: DataFrame) -> dict[str, float | None]:
         return regression_errors(predictions, "actual_seconds", self.prediction)

@@ -41,7 +41,7 @@ class FareModel:
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         tariffs = read_parquet(trips.sparkSession, path)
-        overall = tariffs.where("is_overall").selectExpr(*COEFFICIENTS).first()
+        overall = tariffs.where("is_overall").selectExpr(*COEFFICIENTS).first() or (None, None, None)
         by_code = broadcast_if_small(tariffs.where("NOT is_overall").selectExpr("ratecodeid", *COEFFICIENTS))
         fare = f"coalesce({fare_formula()}, {fare_formula(*map(literal, overall))})"
         return trips.join(by_code, "ratecodeid", "left").selectExpr(

@@ -1,29 +1,35 @@
 """Predicting whether a rider who pays by card leaves a tip. Cash tips go unrecorded."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns
 from meterlake.functions.numeric import is_finite
+from meterlake.models.effects import store_effects, with_effects
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.workspace import materialize
 
-# The inputs, all taken as categories.
-_INPUTS = ("pulocationid", "pickup_hour", "is_weekend", "vendorid", "ratecodeid", "distance_band")
-_DISTANCE_BAND = "floor(log2(1 + trip_distance)) AS distance_band"
-_HASH_SLOTS = 1 << 14
+_TERMS = {
+    "pickup_zone": "pulocationid",
+    "hour": "pickup_hour",
+    "weekend": "is_weekend",
+    "vendor": "vendorid",
+    "rate_code": "ratecodeid",
+    "distance_band": "floor(log2(1 + trip_distance))",
+}
 
 
 @dataclass(frozen=True)
 class TipModel:
     """Logistic regression on the pickup zone, hour, vendor, rate code and length of the trip.
 
-    Trips with the same inputs and outcome become one weighted row, so the solver's passes don't touch the
-    trips. The categories are hashed, which gives null and unseen values a prediction too.
+    Trips with the same inputs and outcome become one weighted row, so the solver's passes don't touch the trips.
     """
 
     penalty: float = 0.005
@@ -37,18 +43,26 @@ class TipModel:
         return by_card.selectExpr("*", "tip_amount > 0 AS tipped")
 
     def train(self, examples: DataFrame, path: str) -> None:
-        cells = (
-            examples.selectExpr("*", _DISTANCE_BAND, "double(tipped) AS label")
-            .groupBy(*_INPUTS, "label")
+        traits = ", ".join(f"concat('{name}=', bigint({name}))" for name in _TERMS)
+        cells = materialize(
+            examples.groupBy(*columns(**_TERMS, label="double(tipped)"))
             .agg(*columns(trips="double(count(*))"))
+            .selectExpr("label", "trips", f"array_compact(array({traits})) AS traits")
         )
-        solver = LogisticRegression(weightCol="trips", regParam=self.penalty, maxIter=self.max_passes, tol=1e-5)
-        solver.fit(_with_features(materialize(cells))).write().overwrite().save(path)
+        solver = LogisticRegression(weightCol="trips", regParam=self.penalty, maxIter=self.max_passes, tol=1e-4)
+        steps = [CountVectorizer(inputCol="traits", outputCol="features"), solver]
+        encoder, fit = Pipeline(stages=steps).fit(cells).stages
+        weights = F.lit(json.dumps(dict(zip(encoder.vocabulary, fit.coefficients.toArray().tolist()))))
+        effects = (
+            examples.sparkSession.range(1)
+            .select(F.explode(F.from_json(weights, "map<string, double>")).alias("trait", "effect"))
+            .selectExpr("split_part(trait, '=', 1) AS term", "bigint(split_part(trait, '=', 2)) AS key", "effect")
+        )
+        store_effects(fit.intercept, effects, path)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
-        scored = LogisticRegressionModel.load(path).transform(_with_features(trips.selectExpr("*", _DISTANCE_BAND)))
-        with_chance = scored.withColumn(self.prediction, vector_to_array(scored["probability"])[1])
-        return with_chance.selectExpr(*trips.columns, self.prediction)
+        chance = f"1 / (1 + exp(-fitted)) AS {self.prediction}"
+        return with_effects(trips, _TERMS, path).selectExpr("* EXCEPT (fitted)", chance)
 
     def errors(self, predictions: DataFrame) -> dict[str, float | None]:
         """The area under the ROC curve, from probabilities rounded to four places, and the Brier score."""
@@ -64,9 +78,3 @@ class TipModel:
             brier="sum(squares) / sum(yes + no)",
         )
         return levels.selectExpr("*", "sum(no) OVER (ORDER BY level) AS no_so_far").agg(*scores).first().asDict()
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    inputs = list(_INPUTS)
-    hasher = FeatureHasher(inputCols=inputs, categoricalCols=inputs, outputCol="features", numFeatures=_HASH_SLOTS)
-    return hasher.transform(rows)

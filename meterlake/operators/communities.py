@@ -133,4 +133,5 @@ class _Network:
             return None
         chosen_back = partners.selectExpr("partner AS area", "area AS partner")
         mutual = partners.join(chosen_back, ["area", "partner"], "left_semi")
-        return self.rate(members.join(mutual, "area", "left").selectExpr("zone", "degree", "least(area, partner) AS area"))
+        paired = members.join(mutual, "area", "left")
+        return self.rate(paired.selectExpr("zone", "degree", "least(area, partner) AS area"))

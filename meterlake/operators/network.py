@@ -6,6 +6,7 @@ reliable checkpoints in between, and only their convergence figures leave the cl
 
 import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -20,17 +21,20 @@ from meterlake.sources.workspace import materialize, materialize_and_measure, st
 # A stop outside the city through which every random jump passes. No 32-bit zone id can equal it.
 _HUB = 2**32
 
-_STEPS_PER_CHECKPOINT = 12
+_STEPS_PER_CHECKPOINT = 6
 
+# A path's cost holds its seconds above its links, so that one minimum finds the fastest and then the shortest.
+_LINK_BITS = 24
 
-def zone_importance(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+
+def zone_importance(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each zone's pickups, drop-offs and PageRank: where a cab ends up that keeps following the trips.
 
     With probability ``damping`` the cab takes one of the trips that start in its zone; otherwise, or if there
     is none, it jumps to any zone. The walk stops once a step moves less than ``tolerance`` of probability.
     """
-    if not 0 < damping < 1:
-        raise ValueError("damping must be between 0 and 1")
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must be between 0 and 1")
     routes = materialize(route_trips(silver))
     ends = as_rows(
         [
@@ -40,8 +44,10 @@ def zone_importance(silver: DataFrame, damping: float = 0.85, tolerance: float =
     )
     traffic = columns(pickups="sum(pickups)", dropoffs="sum(dropoffs)")
     zones, size = materialize_and_measure(
-        routes.selectExpr(ends).groupBy("locationid").agg(*traffic), zones="greatest(count(*), 1)"
+        routes.selectExpr(ends).groupBy("locationid").agg(*traffic), zones="count(*)"
     )
+    if not size["zones"]:
+        return zones.selectExpr("*", "0D AS importance")
     moves = materialize(_moves(routes, zones, size["zones"], damping))
 
     start = f"{literal(damping / size['zones'])} AS chance"
@@ -51,11 +57,13 @@ def zone_importance(silver: DataFrame, damping: float = 0.85, tolerance: float =
     for _ in range(math.ceil(steps_at_most / _STEPS_PER_CHECKPOINT)):
         for _ in range(_STEPS_PER_CHECKPOINT):
             walk = _step(walk, moves)
-        walk, progress = materialize_and_measure(walk, change="coalesce(sum(abs(chance - before)), 0)")
+        walk, progress = materialize_and_measure(
+            walk, change="sum(abs(chance - before))", in_city=f"sum(if(zone = {_HUB}, 0, chance))"
+        )
         if progress["change"] < tolerance:
             break
     return zones.join(walk.selectExpr("zone AS locationid", "chance"), "locationid").selectExpr(
-        *zones.columns, f"chance / {literal(_chance_in_city(walk))} AS importance"
+        *zones.columns, f"chance / {literal(progress['in_city'])} AS importance"
     )
 
 
@@ -85,10 +93,6 @@ def _step(walk: DataFrame, moves: DataFrame) -> DataFrame:
     return moves.join(walk, "zone").groupBy("target").agg(*figures).withColumnRenamed("target", "zone")
 
 
-def _chance_in_city(walk: DataFrame) -> float:
-    return walk.where(f"zone != {_HUB}").selectExpr("sum(chance)").first()[0] or 1.0
-
-
 def fastest_paths(silver: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least travel time between every two zones that a chain of well-travelled routes joins.
 
@@ -98,30 +102,30 @@ def fastest_paths(silver: DataFrame, min_trips: int = 3) -> DataFrame:
     between_zones = silver.where("pulocationid != dolocationid")
     medians = group_quantiles(between_zones, ROUTE, TRIP_SECONDS, {"seconds": Fraction(1, 2)})
     direct = materialize(medians.where(f"trips >= {min_trips}"))
-    links = broadcast_if_small(direct.selectExpr("pulocationid AS to_zone", "dolocationid AS onward", "seconds"))
+    cost = f"shiftleft(seconds, {_LINK_BITS}) + 1"
+    link_count = f"int(cost & {2**_LINK_BITS - 1})"
+    onward = direct.selectExpr("pulocationid AS to_zone", "dolocationid AS onward", f"{cost} AS step")
+    links = broadcast_if_small(onward)
     paths = direct.selectExpr(
-        "pulocationid AS from_zone",
-        "dolocationid AS to_zone",
-        "named_struct('seconds', seconds, 'links', 1) AS best",
-        "seconds AS direct_seconds",
+        "pulocationid AS from_zone", "dolocationid AS to_zone", f"{cost} AS cost", "seconds AS direct_seconds"
     )
-    longest, improved = 1, True
-    while improved:
+    for longest in count(1):
         extended = (
-            paths.where(f"best.links = {longest}")
+            paths.where(f"{link_count} = {longest}")
             .join(links, "to_zone")
             .where("from_zone != onward")
-            .selectExpr(
-                "from_zone",
-                "onward AS to_zone",
-                "named_struct('seconds', best.seconds + seconds, 'links', best.links + 1) AS best",
-            )
+            .selectExpr("from_zone", "onward AS to_zone", "cost + step AS cost")
         )
-        longest += 1
-        best = columns(best="min(best)", direct_seconds="max(direct_seconds)")
+        best = columns(cost="min(cost)", direct_seconds="max(direct_seconds)")
         paths, progress = store_and_measure(
-            stack([paths, extended]).groupBy("from_zone", "to_zone").agg(*best),
-            improved=f"count_if(best.links = {longest})",
+            stack([paths, extended]).groupBy("from_zone", "to_zone").agg(*best), longest=f"max({link_count})"
         )
-        improved = progress["improved"] > 0
-    return paths.selectExpr("from_zone", "to_zone", "best.seconds AS best_seconds", "best.links", "direct_seconds")
+        if progress["longest"] != longest + 1:
+            break
+    return paths.selectExpr(
+        "from_zone",
+        "to_zone",
+        f"shiftright(cost, {_LINK_BITS}) AS best_seconds",
+        f"{link_count} AS links",
+        "direct_seconds",
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions import features
 from meterlake.functions.expressions import fails, literal
+from meterlake.functions.numeric import round_ratio
 from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.schemas import PICKUP
 
@@ -20,20 +21,22 @@ def plausible_trips(trips: DataFrame, rules: TripRules = STANDARD_RULES) -> Data
 
 def with_features(trips: DataFrame) -> DataFrame:
     """Add the ten time, speed and fare features to every row, valid or not."""
-    timed = trips.selectExpr(
+    measured = trips.selectExpr(
         "*",
         f"{features.duration_minutes()} AS trip_duration_minutes",
         f"{features.speed_mph('trip_distance', features.duration_minutes())} AS speed_mph",
         f"hour({PICKUP}) AS pickup_hour",
         f"dayofweek({PICKUP}) AS pickup_day_of_week",
         f"month({PICKUP}) AS pickup_month",
+        f"{features.fare_per_mile('fare_amount', 'trip_distance')} AS _fare_per_mile",
+        f"{features.tip_percentage('tip_amount', 'fare_amount')} AS _tip_percentage",
     )
-    return timed.selectExpr(
-        "*",
+    return measured.selectExpr(
+        "* EXCEPT (_fare_per_mile, _tip_percentage)",
         f"{features.time_of_day('pickup_hour')} AS time_of_day",
         f"{features.is_weekend('pickup_day_of_week')} AS is_weekend",
-        f"{features.fare_per_mile('fare_amount', 'trip_distance')} AS fare_per_mile",
-        f"{features.tip_percentage('tip_amount', 'fare_amount')} AS tip_percentage",
+        f"{round_ratio('_fare_per_mile')} AS fare_per_mile",
+        f"{round_ratio('_tip_percentage')} AS tip_percentage",
         f"{features.payment_label('payment_type')} AS payment_type_desc",
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import as_rows, columns, literal
-from meterlake.functions.features import PICKUP_DATE, TRIP_SECONDS, zone_pair
+from meterlake.functions.features import PICKUP_DATE, ROUTE_KEY, TRIP_SECONDS
 
 _MEASURES = {
     "fare_amount": "fare_amount",
@@ -13,34 +13,29 @@ _MEASURES = {
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def zone_percentiles(silver: DataFrame, accuracy: int = 1000) -> DataFrame:
+def zone_percentiles(silver: DataFrame, sketch_size: int = 2048) -> DataFrame:
     """Median and tail percentiles of fare, distance and duration per pickup zone and, under null, citywide.
 
-    Each is a value that occurs, and its rank is off by at most the group's size divided by ``accuracy``.
+    Each zone gets a KLL sketch per measure, and the citywide sketch is merged from those. An estimate is a value
+    that occurs; at the default size its rank is typically off by less than a thousandth of the group.
     """
-    shares = ", ".join(map(literal, _PERCENTILES.values()))
-    estimates = {
-        f"{name}_estimates": f"percentile_approx({value}, array({shares}), {accuracy})"
-        for name, value in _MEASURES.items()
-    }
-    measures = as_rows({"measure": literal(name), "estimates": f"{name}_estimates"} for name in _MEASURES)
+    by_zone = columns(**{name: f"kll_sketch_agg_double({value}, {sketch_size})" for name, value in _MEASURES.items()})
+    sketches = as_rows({"measure": literal(name), "sketch": name} for name in _MEASURES)
+    estimates = {name: f"kll_sketch_get_quantile_double(sketch, {share}D)" for name, share in _PERCENTILES.items()}
     return (
-        silver.rollup("pulocationid")
-        .agg(*columns(trips="count(*)", **estimates))
-        .selectExpr("pulocationid", "trips", measures)
-        .selectExpr(
-            "measure",
-            "pulocationid",
-            "trips",
-            *(f"estimates[{place}] AS {name}" for place, name in enumerate(_PERCENTILES)),
-        )
+        silver.groupBy("pulocationid")
+        .agg(*columns(trips="count(*)"), *by_zone)
+        .selectExpr("pulocationid", "trips", sketches)
+        .groupingSets([["measure", "pulocationid"], ["measure"]], "measure", "pulocationid")
+        .agg(*columns(trips="sum(trips)", sketch=f"kll_merge_agg_double(sketch, {sketch_size})"))
+        .select("measure", "pulocationid", "trips", *columns(**estimates))
     )
 
 
 def daily_route_sketches(silver: DataFrame, precision: int = 14) -> DataFrame:
     """One HyperLogLog sketch of each date's routes. The default takes 8 KB and is off by about 0.8%."""
     return silver.groupBy(*columns(trip_date=PICKUP_DATE)).agg(
-        *columns(trips="count(*)", routes=f"hll_sketch_agg({zone_pair()}, {precision})")
+        *columns(trips="count(*)", routes=f"hll_sketch_agg({ROUTE_KEY}, {precision})")
     )
 
 

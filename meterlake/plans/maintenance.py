@@ -10,8 +10,9 @@ from meterlake.functions.expressions import columns, literal
 from meterlake.functions.numeric import round2
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
-from meterlake.operators.deliveries import as_bronze, flag_resent
+from meterlake.operators.deliveries import flag_resent, new_trips
 from meterlake.operators.silver import silver_trips
+from meterlake.plans.deliveries import backfill_marks
 from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import VersionedTable
 
@@ -41,11 +42,19 @@ def backfill_month(
     Only the month's partition is rewritten, and the same month of other years is carried over into it. The month
     is built from its sources, so doing it twice changes nothing. Returns the rows of the partition.
     """
-    in_month = Period.month(year, month).holds()
-    history = bronze.where(in_month)
-    late = as_bronze(flag_resent(deliveries.where(in_month), history).where("NOT is_resent"))
-    other_years = silver.read().where(f"pickup_month = {month} AND NOT {in_month}")
-    rows = silver.replace_partitions(other_years.unionByName(silver_trips(history.unionByName(late), rules)), [month])
+    period = Period.month(year, month)
+    history = bronze.where(period.holds())
+    partition = stack(
+        [
+            silver.read().where(f"pickup_month = {month} AND NOT {period.holds()}"),
+            silver_trips(history, rules),
+            new_trips(flag_resent(deliveries.where(period.holds()), history), rules),
+        ]
+    )
+    if isinstance(silver, VersionedTable):
+        rows = silver.replace_partitions(partition, [month], backfill_marks(silver, deliveries, period))
+    else:
+        rows = silver.replace_partitions(partition, [month])
     log.info("silver: month %d rewritten with %d rows", month, rows)
     return rows
 
@@ -68,7 +77,8 @@ def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES
     if crowded:
         trips = silver.read()
         merged = stack(trips.where(f"pickup_month = {month}").coalesce(needed[month]) for month in crowded)
-        silver.replace_partitions(merged, crowded, "compact", expected_rows=sum(before[m].rows for m in crowded))
+        rows = sum(before[month].rows for month in crowded)
+        silver.replace_partitions(merged, crowded, operation="compact", expected_rows=rows)
     log.info("silver: compacted months %s", sorted(crowded))
     return before
 

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,8 +46,8 @@ class MartSettings:
 
     def builders(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
         return {
-            "mart_peak_hours": partial(marts.peak_hours, peak_above=self.peak_above, moderate_above=self.moderate_above),
-            "mart_revenue_trends": partial(marts.revenue_trends, start=self.trend_start),
+            "mart_peak_hours": lambda hourly: marts.peak_hours(hourly, self.peak_above, self.moderate_above),
+            "mart_revenue_trends": lambda daily: marts.revenue_trends(daily, self.trend_start),
             "mart_location_performance": marts.location_performance,
             "mart_payment_insights": marts.payment_insights,
         }

@@ -16,7 +16,7 @@ from meterlake.plans.billing import CurrentTrips, store_trip_history
 from meterlake.plans.deliveries import DeliveryGate, Inbox, RunningDailySummary, append_report, append_to_silver
 from meterlake.plans.layers import silver_layer, store_silver, versioned_silver
 from meterlake.queries.gold import DAILY_FIGURES
-from meterlake.queries.inputs import bronze_rows, new_lake, valid_trips
+from meterlake.queries.inputs import bronze_rows, new_lake
 from meterlake.queries.shared_sql import TRIP_COLUMN_LIST, VALID_TRIPS, featured, r2, valid
 from meterlake.schemas import PICKUP, TRIP_COLUMNS
 from meterlake.sources.storage import child
@@ -75,7 +75,9 @@ def silver_month_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     maintenance.backfill_month(silver, bronze, read_table(spark, sf_dir, "trip_deliveries"), *BACKFILL_MONTH)
     after = silver.read().groupBy(*month).agg(*columns(trips_after="count(*)", revenue="sum(total_amount)"))
     figures = columns(
-        trips_before="coalesce(sum(trips_before), 0)", trips_after="sum(trips_after)", revenue_after=round2("sum(revenue)")
+        trips_before="coalesce(sum(trips_before), 0)",
+        trips_after="sum(trips_after)",
+        revenue_after=round2("sum(revenue)"),
     )
     return stack([before, after]).groupBy("pickup_year", "pickup_month").agg(*figures)
 
@@ -91,8 +93,9 @@ def daily_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the daily summary, merge the delivered trips into it, and return it."""
     lake = new_lake(spark)
     summary, inbox = RunningDailySummary(spark, lake.running_summary), Inbox(spark, lake.inbox)
-    summary.start(valid_trips(spark, sf_dir))
-    inbox.receive(read_table(spark, sf_dir, "trip_deliveries"), read_table(spark, sf_dir, "raw_trips"))
+    history = read_table(spark, sf_dir, "raw_trips")
+    summary.start(history)
+    inbox.receive(read_table(spark, sf_dir, "trip_deliveries"), history)
     summary.merge(inbox)
     return summary.read()
 

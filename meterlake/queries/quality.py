@@ -41,7 +41,10 @@ WITH layout AS (
                 total_amount FROM raw_trips) ON COLUMNS(*) INTO NAME column_name VALUE x)
     WHERE isfinite(x) GROUP BY ALL
 )
-SELECT * FROM layout JOIN gaps USING (column_name) LEFT JOIN measures USING (column_name)"""
+SELECT * REPLACE (
+    CASE WHEN column_name IN ('fare_amount', 'trip_distance', 'passenger_count', 'tip_amount', 'total_amount')
+        THEN coalesce(value_count, 0) END AS value_count)
+FROM layout JOIN gaps USING (column_name) LEFT JOIN measures USING (column_name)"""
 
 
 def quality_silver(spark: SparkSession, sf_dir: str) -> DataFrame:

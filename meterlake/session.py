@@ -28,6 +28,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`settings`, for only those settings that the session has not made itself."""
+    missing = [key for key in values if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, values[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

@@ -1,12 +1,17 @@
 """Plain Parquet folders, which any engine can read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import columns, one_of, quoted
+from meterlake.session import defaults
+
+# With a file open for each of a few partition values, a task need not sort its rows before it writes them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def read_parquet(
@@ -21,18 +26,24 @@ def read_parquet(
     return reader.parquet(path)
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite", **options: str
-) -> int:
-    """Store the rows, by default in place of the whole folder, and return how many there were.
+def write_and_measure(
+    rows: DataFrame, path: str, aggregates: Mapping[str, str], partition_by: str | None = None, **options: str
+) -> dict[str, Any]:
+    """Store the rows in place of the folder's contents, and evaluate aggregates over them on the way.
 
-    The rows are counted as they are written. They are not shuffled by the partition column, so a value that
-    holds most of them is still written by all tasks.
+    The rows are not shuffled by the partition column, so a value that holds most of them is still written by all
+    tasks.
     """
     written = Observation()
-    writer = rows.observe(written, *columns(rows="count(*)")).write
-    writer.options(**{"partitionOverwriteMode": "static", **options}).parquet(path, mode, partition_by)
-    return written.get["rows"]
+    writer = rows.observe(written, *columns(**aggregates)).write.option("partitionOverwriteMode", "static")
+    with defaults(rows.sparkSession, _UNSORTED_WRITES if partition_by else {}):
+        writer.options(**options).parquet(path, "overwrite", partition_by)
+    return written.get
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> int:
+    """Store the rows in place of the folder's contents, and return how many there were."""
+    return write_and_measure(rows, path, {"rows": "count(*)"}, partition_by, **options)["rows"]
 
 
 def stored_copy(rows: DataFrame, path: str) -> DataFrame:

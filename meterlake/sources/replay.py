@@ -11,7 +11,8 @@ from meterlake.sources.storage import Folder
 from meterlake.sources.workspace import new_workspace
 
 _MAX_FILES_PER_BATCH = 10_000
-_ROWS_PER_FILE = 1_000_000
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def watch_folder(
@@ -30,7 +31,8 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     files = Folder(spark, path).count("*.parquet")
     if files < batches:
         table = read_parquet(spark, path, schema)
-        rows_per_file = min(math.ceil(table.count() / batches), _ROWS_PER_FILE)
+        rows = table.count()
+        rows_per_file = math.ceil(rows / batches / _files_for(spark, rows / batches))
         path = new_workspace(spark, "replay")
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, "append")
         files = Folder(spark, path).count("*.parquet")
@@ -48,8 +50,14 @@ def replay_in_order(
     second = clock_seconds(time)
     first, last, rows = table.selectExpr(f"min({second})", f"max({second})", "count(*)").first()
     stretch = f"({second} - {first}) * {batches} div {last - first + 1}" if rows else "0"
-    files = max(1, math.ceil(rows / batches / _ROWS_PER_FILE))
+    files = _files_for(spark, rows / batches)
     landing = new_workspace(spark, "replay")
     for number in range(batches):
         table.where(f"{stretch} = {number}").repartition(files).write.parquet(landing, "append")
     return watch_folder(spark, landing, schema, files)
+
+
+def _files_for(spark: SparkSession, rows: float) -> int:
+    """How many files a batch should have: one for each core, unless they would be tiny or huge."""
+    worth_a_core = min(int(rows // _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+    return max(1, worth_a_core, math.ceil(rows / _MAX_ROWS_PER_FILE))

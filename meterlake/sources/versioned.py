@@ -12,11 +12,12 @@ from datetime import datetime, timezone
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import columns, one_of, quoted
 from meterlake.sources.journal import Journal
+from meterlake.sources.parquet import write_and_measure
 from meterlake.sources.storage import child
 
 WRITE_ID = "write_id"
@@ -117,7 +118,12 @@ class VersionedTable:
         return self.commit(staged, "append", before.writes, {**before.marks, **(marks or {})})
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection, operation: str = "rewrite", expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        values: Collection,
+        marks: Mapping[str, Any] | None = None,
+        operation: str = "rewrite",
+        expected_rows: int | None = None,
     ) -> int:
         """Make a version in which the named partitions hold only their part of ``rows``.
 
@@ -129,7 +135,7 @@ class VersionedTable:
             raise RuntimeError(f"{self.path}: the new files hold {found} rows instead of {expected_rows}")
         replaced = set(map(str, values))
         rest = [replace(w, partitions=sorted(set(w.partitions) - replaced)) for w in before.writes]
-        return self.commit(staged, operation, [w for w in rest if w.partitions], before.marks)
+        return self.commit(staged, operation, [w for w in rest if w.partitions], {**before.marks, **(marks or {})})
 
     def rollback(self, number: int) -> None:
         """Make a version with the rows and marks of an earlier one. No data is copied."""
@@ -143,10 +149,8 @@ class VersionedTable:
             measures["partitions"] = f"collect_set(coalesce(string({self.partition_by}), '{_NULL_PARTITION}'))"
         if self.range_column:
             measures.update(low=f"min({self.range_column})", high=f"max({self.range_column})")
-        written = Observation()
-        observed = rows.observe(written, *columns(**measures))
-        observed.write.parquet(self._folder(write_id), partitionBy=self.partition_by)
-        return Version(before.number + 1, schema=rows.schema.jsonValue(), writes=[Write(write_id, **written.get)])
+        written = Write(write_id, **write_and_measure(rows, self._folder(write_id), measures, self.partition_by))
+        return Version(before.number + 1, schema=rows.schema.jsonValue(), writes=[written])
 
     def commit(self, staged: Version, operation: str, kept: Sequence[Write], marks: Mapping[str, Any]) -> int:
         """Make staged rows visible together with the ``kept`` earlier writes. Returns the rows added."""

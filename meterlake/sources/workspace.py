@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from meterlake.functions.expressions import columns
+from meterlake.sources.parquet import read_parquet, write_and_measure
 from meterlake.sources.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,7 +57,6 @@ def store_and_measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame,
 
     A checkpoint inherits the size estimate of its plan, which compounds in a loop. A table has a true size.
     """
-    spark, observation = rows.sparkSession, Observation()
-    folder = new_workspace(spark, "step")
-    rows.observe(observation, *columns(**aggregates)).write.parquet(folder, "append")
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+    folder = new_workspace(rows.sparkSession, "step")
+    measured = write_and_measure(rows, folder, aggregates)
+    return read_parquet(rows.sparkSession, folder, rows.schema), measured

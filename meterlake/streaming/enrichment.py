@@ -10,6 +10,8 @@ from meterlake.operators.silver import silver_trips
 from meterlake.schemas import DELIVERY_SCHEMA, DROPOFF, PICKUP, ROUTE, SILVER_SCHEMA
 from meterlake.streaming.job import AppendingJob
 
+_SCORED_COLUMNS = ("delivery_date", PICKUP, DROPOFF, *ROUTE, "trip_distance", "fare_amount")
+
 
 class SilverBuild(AppendingJob):
     """Cleans and enriches deliveries as they arrive, and appends them to ``silver``."""
@@ -31,9 +33,7 @@ class FareScoring(AppendingJob):
 
     table_name = "scored_trips"
     schema = (
-        StructType(
-            [DELIVERY_SCHEMA[name] for name in ("delivery_date", PICKUP, DROPOFF, *ROUTE, "trip_distance", "fare_amount")]
-        )
+        StructType([DELIVERY_SCHEMA[name] for name in _SCORED_COLUMNS])
         .add("expected_fare", DoubleType())
         .add("suspicious", BooleanType())
     )

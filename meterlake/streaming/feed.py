@@ -32,7 +32,8 @@ class BronzeIngest(MergingJob):
         with cached(parse_messages(batch.distinct())) as messages:
             trips = messages.where("readable").drop("readable", "payload")
             unreadable = messages.where("NOT readable").selectExpr(*batch.columns)
-            _append_unseen(messages, {self.bronze: with_audit_columns(trips, self.batch_label), self.dead_letters: unreadable})
+            audited = with_audit_columns(trips, self.batch_label)
+            _append_unseen(messages, {self.bronze: audited, self.dead_letters: unreadable})
 
     def result(self) -> DataFrame:
         """Both tables together: one row per message, with null trip columns where it is not ``readable``."""

@@ -16,7 +16,12 @@ BATCH_MARK = "stream_batch"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Upload what a batch changed and not a snapshot, and don't read each key again just to count the keys.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -101,6 +106,4 @@ def summary_state(spark: SparkSession) -> Mapping[str, str]:
 
 def per_trip_state(spark: SparkSession) -> Mapping[str, str]:
     """For state that grows with the trips: on disk in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        return {}
-    return {_STATE_STORE: _ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    return {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB

@@ -72,7 +72,8 @@ class BoroughDemand(RunningAggregate):
         return (
             silver_trips(stream)
             .join(self.zones.selectExpr("locationid AS pulocationid", "borough"), "pulocationid", "left")
-            .groupBy(*columns(borough=f"coalesce(borough, {literal(UNKNOWN)})"), F.window(PICKUP, self.length, self.slide))
+            .fillna({"borough": UNKNOWN})
+            .groupBy("borough", F.window(PICKUP, self.length, self.slide))
             .agg(*columns(**figures))
             .selectExpr("borough", "window.start AS window_start", *figures)
         )
@@ -109,7 +110,8 @@ class QualityAlerts(RunningAggregate):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as windows:
-            changes = {self.table: windows, self.alerts: windows.selectExpr("*", f"NOT alert AS {DELETED}").drop("alert")}
+            raised_or_withdrawn = windows.selectExpr("* EXCEPT (alert)", f"NOT alert AS {DELETED}")
+            changes = {self.table: windows, self.alerts: raised_or_withdrawn}
             side_by_side(batch.sparkSession, lambda table: table.upsert(changes[table]), changes)
 
 
