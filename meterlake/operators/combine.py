@@ -12,6 +12,9 @@ from meterlake.sources.workspace import materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The same limit as a number of rows of one 64-bit column, for callers that have counted theirs.
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 24
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, with columns matched by name and null where a table lacks one."""

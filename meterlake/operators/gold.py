@@ -34,27 +34,40 @@ GOLD_TOTALS = {
     "daily_summary": ("total_trips", "daily_revenue"),
 }
 
+# Each table's sort keys; a negated count puts the busiest first.
+_ORDER = {
+    "hourly_stats": ("pickup_month", "pickup_day_of_week", "pickup_hour"),
+    "location_stats": ("-total_pickups", "pulocationid"),
+    "payment_stats": ("pickup_month", "-total_trips", "payment_type_desc"),
+    "daily_summary": ("trip_date",),
+}
+
 _REVENUE = round2("sum(revenue)")
 
 
 def hourly_stats(silver: DataFrame) -> DataFrame:
-    """Volume, revenue, fare, tip and speed by month number, day of week and hour, in that order."""
+    """Volume, revenue, fare, tip and speed by month number, day of week and hour."""
     return _by_hour(trip_tallies(silver))
 
 
 def location_stats(silver: DataFrame) -> DataFrame:
-    """Pickups, revenue, fare, distance and tip by pickup zone, busiest first."""
+    """Pickups, revenue, fare, distance and tip by pickup zone."""
     return _by_zone(trip_tallies(silver))
 
 
 def payment_stats(silver: DataFrame) -> DataFrame:
-    """Trips, revenue, fare and tip by payment method and month number, by month and then busiest first."""
+    """Trips, revenue, fare and tip by payment method and month number."""
     return _by_payment(trip_tallies(silver))
 
 
 def daily_summary(silver: DataFrame) -> DataFrame:
-    """Trips, revenue, averages and active pickup zones for each date that has trips, by date."""
-    return summarize_days(trip_tallies(silver)).orderBy("trip_date")
+    """Trips, revenue, averages and active pickup zones for each date that has trips."""
+    return summarize_days(trip_tallies(silver))
+
+
+def in_order(table: DataFrame, name: str) -> DataFrame:
+    """A gold table in the order in which it is shown and stored. What builds on a table needs no order."""
+    return table.orderBy(*map(F.expr, _ORDER[name]))
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +87,7 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
         "hourly_stats": _by_hour(slots),
         "location_stats": _by_zone(zone_days),
         "payment_stats": _by_payment(slots),
-        "daily_summary": summarize_days(zone_days).orderBy("trip_date"),
+        "daily_summary": summarize_days(zone_days),
     }
 
 
@@ -94,7 +107,7 @@ def trip_tallies(silver: DataFrame) -> DataFrame:
 def summarize_days(
     tallies: DataFrame, active_zones: str = "count(DISTINCT pulocationid)", **extra: str
 ) -> DataFrame:
-    """The unordered daily summary of tallies, followed by any ``extra`` aggregates.
+    """The daily summary of tallies, followed by any ``extra`` aggregates.
 
     ``active_zones`` is the aggregate that counts a day's zones.
     """
@@ -116,7 +129,6 @@ def _mean(measure: str, count: str = "trips") -> str:
 
 
 def _by_hour(tallies: DataFrame) -> DataFrame:
-    grain = ["pickup_month", "pickup_day_of_week", "pickup_hour"]
     figures = columns(
         time_of_day=time_of_day("pickup_hour"),
         is_weekend=is_weekend("pickup_day_of_week"),
@@ -128,7 +140,7 @@ def _by_hour(tallies: DataFrame) -> DataFrame:
         avg_tip_pct=_mean("tip_pct", "trips_with_tip_pct"),
         avg_speed_mph=_mean("speed"),
     )
-    return tallies.groupBy(*grain).agg(*figures).orderBy(*grain)
+    return tallies.groupBy("pickup_month", "pickup_day_of_week", "pickup_hour").agg(*figures)
 
 
 def _by_zone(tallies: DataFrame) -> DataFrame:
@@ -139,7 +151,7 @@ def _by_zone(tallies: DataFrame) -> DataFrame:
         avg_tip_pct=_mean("tip_pct", "trips_with_tip_pct"),
         total_revenue=_REVENUE,
     )
-    return tallies.groupBy("pulocationid").agg(*figures).orderBy(F.desc("total_pickups"), "pulocationid")
+    return tallies.groupBy("pulocationid").agg(*figures)
 
 
 def _by_payment(tallies: DataFrame) -> DataFrame:
@@ -149,8 +161,4 @@ def _by_payment(tallies: DataFrame) -> DataFrame:
         avg_tip=_mean("tip", "trips_with_tip"),
         total_revenue=_REVENUE,
     )
-    return (
-        tallies.groupBy("payment_type_desc", "pickup_month")
-        .agg(*figures)
-        .orderBy("pickup_month", F.desc("total_trips"), "payment_type_desc")
-    )
+    return tallies.groupBy("payment_type_desc", "pickup_month").agg(*figures)

@@ -142,3 +142,26 @@ def zone_year_over_year(before: DataFrame, now: DataFrame, year: int) -> DataFra
     )
     both = stack([side(before, "before", year - 1), side(now, "now", year)])
     return both.groupBy("pulocationid", "pickup_month").agg(*figures).select("*", *changes)
+
+
+def revenue_change_causes(zone_months: DataFrame) -> DataFrame:
+    """Split each month's change in revenue, from :func:`zone_year_over_year`, into three parts that add up to it.
+
+    ``volume_effect`` comes from the number of trips, ``zone_mix_effect`` from trips moving to dearer or cheaper
+    zones, and ``price_effect`` from the mean bill within the zones. A month needs trips in both years.
+    """
+    at_old_prices = "coalesce(trips_now * try_divide(revenue_before, trips_before), revenue_now)"
+    totals = {name: f"sum({name})" for name in ("trips_before", "trips_now")}
+    totals |= {name: round2(f"sum({name})") for name in ("revenue_before", "revenue_now")}
+    at_old_mix = "trips_now * try_divide(revenue_before, trips_before)"
+    effects = columns(
+        volume_effect=f"{at_old_mix} - revenue_before",
+        zone_mix_effect=f"at_old_prices - {at_old_mix}",
+        price_effect="revenue_now - at_old_prices",
+    )
+    return (
+        zone_months.groupBy("pickup_month")
+        .agg(*columns(**totals, at_old_prices=f"sum({at_old_prices})"))
+        .where("trips_before > 0 AND trips_now > 0")
+        .select("pickup_month", *totals, *effects)
+    )

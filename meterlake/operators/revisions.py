@@ -40,7 +40,7 @@ def trip_history(revisions: DataFrame, long_log_rows: int = 20_000) -> DataFrame
         versions = _number_short_logs(log)
     else:
         versions = _number_short_logs(log.join(long_logs, "trip_id", "left_anti")).unionByName(
-            _number_long_logs(log.join(long_logs, "trip_id", "left_semi"))
+            _number_long_logs(log.join(long_logs, "trip_id", "left_semi"), long_log_rows)
         )
     return versions.selectExpr(
         "revision_id",
@@ -65,15 +65,16 @@ def _number_short_logs(log: DataFrame) -> DataFrame:
     )
 
 
-def _number_long_logs(log: DataFrame) -> DataFrame:
-    """Cut the logs into even, ordered slices; number each; and stitch the slices by their sizes and starts.
+def _number_long_logs(log: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut the logs into small, ordered slices; number each; and stitch the slices by their sizes and starts.
 
     The slices are checkpointed because their borders come from a sample and must not change on a retry.
     """
     sliced = materialize(
         log.dropDuplicates(["revision_id"])
         .repartitionByRange("trip_id", *REVISION_ORDER)
-        .selectExpr("*", "spark_partition_id() AS slice")
+        .sortWithinPartitions("trip_id", *REVISION_ORDER)
+        .selectExpr("*", f"monotonically_increasing_id() div {max(slice_rows, 1)} AS slice")
     )
     by_slice = "OVER (PARTITION BY trip_id ORDER BY slice)"
     seams = (

@@ -55,6 +55,34 @@ def fare_outliers(silver: DataFrame, min_trips: int = 8, spreads: int = 3) -> Da
     )
 
 
+def congestion_by_hour(silver: DataFrame, quiet_until_hour: int = 6, min_quiet_trips: int = 3) -> DataFrame:
+    """How much longer trips take in each weekday and weekend hour than at their route's own pace at night.
+
+    A mean speed also moves when the mix of routes does, such as with airport runs at dawn; this ratio does not.
+    It covers the routes with at least ``min_quiet_trips`` pickups between midnight and ``quiet_until_hour``.
+    """
+
+    def at_night(measure: str) -> str:
+        return f"sum(if(pickup_hour < {quiet_until_hour}, {measure}, 0)) OVER (PARTITION BY {', '.join(ROUTE)})"
+
+    free_flow = columns(
+        quiet_trips=at_night("trips"), free_seconds=f"miles * try_divide({at_night('seconds')}, {at_night('miles')})"
+    )
+    figures = columns(
+        trips="sum(trips)",
+        travel_time_index="sum(seconds) / sum(free_seconds)",
+        delay_hours="sum(seconds - free_seconds) / 3600",
+    )
+    return (
+        silver.groupBy(*ROUTE, "is_weekend", "pickup_hour")
+        .agg(*columns(trips="count(*)", seconds=f"sum({TRIP_SECONDS})", miles="sum(trip_distance)"))
+        .select("*", *free_flow)
+        .where(f"quiet_trips >= {min_quiet_trips}")
+        .groupBy("is_weekend", "pickup_hour")
+        .agg(*figures)
+    )
+
+
 def borough_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and airport traffic between boroughs. An end without a known borough is 'Unknown'.
 

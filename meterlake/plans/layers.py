@@ -11,7 +11,7 @@ from meterlake.functions.expressions import columns
 from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.operators.bronze import to_layout, with_audit_columns
 from meterlake.operators.combine import stack
-from meterlake.operators.gold import gold_tables
+from meterlake.operators.gold import gold_tables, in_order
 from meterlake.operators.silver import silver_trips
 from meterlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMAS, SILVER_SCHEMA, TRIP_SCHEMA
 from meterlake.session import side_by_side
@@ -129,8 +129,14 @@ def store_silver(
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
-    """Replace the four gold tables from one scan of the stored silver layer. Returns the rows per table."""
-    return store_tables(spark, gold_tables(silver_layer(spark, silver_path).read()), gold_path)
+    """Replace the four gold tables with those of the stored silver layer. Returns the rows per table."""
+    return store_gold(silver_layer(spark, silver_path).read(), gold_path)
+
+
+def store_gold(silver: DataFrame, gold_path: str) -> dict[str, int]:
+    """Aggregate silver rows in one scan, and store each gold table in its order."""
+    tables = {name: in_order(rows, name) for name, rows in gold_tables(silver).items()}
+    return store_tables(silver.sparkSession, tables, gold_path)
 
 
 def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:

@@ -15,6 +15,7 @@ from meterlake.operators.silver import silver_trips
 from meterlake.plans.deliveries import backfill_marks
 from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import VersionedTable
+from meterlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +45,9 @@ def backfill_month(
     """
     period = Period.month(year, month)
     history = bronze.where(period.holds())
-    partition = stack(
-        [
-            silver.read().where(f"pickup_month = {month} AND NOT {period.holds()}"),
-            silver_trips(history, rules),
-            new_trips(flag_resent(deliveries.where(period.holds()), history), rules),
-        ]
-    )
+    late = materialize(flag_resent(deliveries.where(period.holds()), history))
+    other_years = silver.read().where(f"pickup_month = {month} AND NOT {period.holds()}")
+    partition = stack([other_years, silver_trips(history, rules), new_trips(late, rules)])
     if isinstance(silver, VersionedTable):
         rows = silver.replace_partitions(partition, [month], backfill_marks(silver, deliveries, period))
     else:

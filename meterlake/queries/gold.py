@@ -9,7 +9,7 @@ from meterlake.queries.shared_sql import VALID_TRIPS, r2
 
 def hourly_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume, revenue, fare, tip and speed by month, day of week and hour."""
-    return gold.hourly_stats(valid_trips(spark, sf_dir))
+    return gold.in_order(gold.hourly_stats(valid_trips(spark, sf_dir)), "hourly_stats")
 
 
 HOURLY_STATS_SQL = f"""
@@ -22,7 +22,7 @@ FROM {VALID_TRIPS} GROUP BY ALL"""
 
 def location_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pickups, revenue, fare, distance and tip by pickup zone."""
-    return gold.location_stats(valid_trips(spark, sf_dir))
+    return gold.in_order(gold.location_stats(valid_trips(spark, sf_dir)), "location_stats")
 
 
 LOCATION_STATS_SQL = f"""
@@ -34,7 +34,7 @@ FROM {VALID_TRIPS} GROUP BY ALL"""
 
 def payment_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, revenue, fare and tip by payment method and month."""
-    return gold.payment_stats(valid_trips(spark, sf_dir))
+    return gold.in_order(gold.payment_stats(valid_trips(spark, sf_dir)), "payment_stats")
 
 
 PAYMENT_STATS_SQL = f"""
@@ -45,7 +45,7 @@ FROM {VALID_TRIPS} GROUP BY ALL"""
 
 def daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, revenue, averages and active pickup zones per day."""
-    return gold.daily_summary(valid_trips(spark, sf_dir))
+    return gold.in_order(gold.daily_summary(valid_trips(spark, sf_dir)), "daily_summary")
 
 
 DAILY_FIGURES = f"""trip_date, pickup_month, count(*) AS total_trips, {r2("sum(total)")} AS daily_revenue,

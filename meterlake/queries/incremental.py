@@ -138,7 +138,7 @@ def silver_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack([silver.read(), before, after]).groupBy("pickup_month").agg(*figures)
 
 
-def _in_daily_files(deliveries: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+def _in_daily_files(deliveries: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """The deliveries' silver rows, arranged so that no task, and so no file, holds two delivery dates."""
     routes, tasks = [], 0
     for day, rows in deliveries.groupBy("delivery_date").count().collect():

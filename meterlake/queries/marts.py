@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import marts
+from meterlake.operators import gold, marts
 from meterlake.operators.staging import staged
-from meterlake.queries import gold
+from meterlake.queries.gold import DAILY_SUMMARY_SQL, HOURLY_STATS_SQL, LOCATION_STATS_SQL, PAYMENT_STATS_SQL
+from meterlake.queries.inputs import valid_trips
 from meterlake.queries.shared_sql import r2
 
 
 def mart_peak_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Demand by hour for weekdays and weekends, classed as Peak, Moderate or Off-Peak."""
-    return marts.peak_hours(gold.hourly_stats(spark, sf_dir))
+    return marts.peak_hours(gold.hourly_stats(valid_trips(spark, sf_dir)))
 
 
 MART_PEAK_HOURS_SQL = f"""
@@ -21,12 +22,12 @@ FROM (
         {r2("avg(avg_fare)")} AS avg_fare, {r2("avg(avg_speed_mph)")} AS avg_speed_mph,
         {r2("avg(avg_tip_pct)")} AS avg_tip_pct, {r2("sum(total_revenue)")} AS total_revenue,
         {r2("avg(avg_duration_minutes)")} AS avg_duration_minutes
-    FROM ({gold.HOURLY_STATS_SQL}) GROUP BY ALL)"""
+    FROM ({HOURLY_STATS_SQL}) GROUP BY ALL)"""
 
 
 def mart_revenue_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue with rolling means over seven rows and the change from the day before."""
-    return marts.revenue_trends(gold.daily_summary(spark, sf_dir))
+    return marts.revenue_trends(gold.daily_summary(valid_trips(spark, sf_dir)))
 
 
 MART_REVENUE_TRENDS_SQL = f"""
@@ -37,13 +38,13 @@ SELECT trip_date, pickup_month, total_trips, daily_revenue, avg_fare, avg_distan
         AS revenue_day_over_day_pct
 FROM (
     SELECT *, lag(daily_revenue) OVER (ORDER BY trip_date) AS previous
-    FROM ({gold.DAILY_SUMMARY_SQL}) WHERE trip_date >= DATE '2024-01-01')
+    FROM ({DAILY_SUMMARY_SQL}) WHERE trip_date >= DATE '2024-01-01')
 WINDOW recent AS (ORDER BY trip_date ROWS 6 PRECEDING)"""
 
 
 def mart_location_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pickup zones in volume and revenue quartiles and value tiers."""
-    return marts.location_performance(staged(gold.location_stats(spark, sf_dir), "location_stats"))
+    return marts.location_performance(staged(gold.location_stats(valid_trips(spark, sf_dir)), "location_stats"))
 
 
 MART_LOCATION_PERFORMANCE_SQL = f"""
@@ -53,15 +54,15 @@ FROM (
         {r2("total_revenue / total_pickups")} AS revenue_per_trip,
         (ntile(4) OVER (ORDER BY total_pickups, pulocationid))::INT AS pickup_volume_quartile,
         (ntile(4) OVER (ORDER BY total_revenue, pulocationid))::INT AS revenue_quartile
-    FROM ({gold.LOCATION_STATS_SQL}))"""
+    FROM ({LOCATION_STATS_SQL}))"""
 
 
 def mart_payment_insights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment method's monthly market share and tip rate."""
-    return marts.payment_insights(gold.payment_stats(spark, sf_dir))
+    return marts.payment_insights(gold.payment_stats(valid_trips(spark, sf_dir)))
 
 
 MART_PAYMENT_INSIGHTS_SQL = f"""
 SELECT *, {r2("100 * avg_tip / nullif(avg_fare, 0)")} AS tip_rate_pct,
     {r2("100 * total_trips / sum(total_trips) OVER (PARTITION BY pickup_month)")} AS market_share_pct
-FROM ({gold.PAYMENT_STATS_SQL})"""
+FROM ({PAYMENT_STATS_SQL})"""

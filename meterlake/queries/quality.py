@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import audits, drift, quality
 from meterlake.operators.constraints import run_column_tests
+from meterlake.operators.gold import daily_summary
 from meterlake.operators.marts import revenue_trends
 from meterlake.operators.sampling import estimate_pass_rates
 from meterlake.operators.silver import archived_silver_trips
 from meterlake.plans import validation
 from meterlake.plans.layers import read_gold
-from meterlake.queries.gold import DAILY_SUMMARY_SQL, daily_summary
+from meterlake.queries.gold import DAILY_SUMMARY_SQL
 from meterlake.queries.inputs import REPORTING_PERIOD, lake_with_all_layers, lake_with_silver_and_gold, valid_trips
 from meterlake.queries.shared_sql import ALL_TRIPS, TRIP_COLUMN_LIST, VALID_TRIPS, r2, valid
 from meterlake.schemas import TRIP_COLUMNS
@@ -77,7 +78,7 @@ FROM (UNPIVOT (
 
 def quality_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table checks of the daily summary."""
-    return quality.check_table(daily_summary(spark, sf_dir))
+    return quality.check_table(daily_summary(valid_trips(spark, sf_dir)))
 
 
 QUALITY_DAILY_SQL = f"""
@@ -151,6 +152,32 @@ SELECT vendorid, trip_date AS pickup_date,
 FROM {ALL_TRIPS} GROUP BY ALL"""
 
 
+def vendor_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runs of days on which most of one vendor's valid trips are missing, and the revenue that goes unseen."""
+    return audits.vendor_outages(valid_trips(spark, sf_dir), REPORTING_PERIOD)
+
+
+VENDOR_OUTAGES_SQL = f"""
+WITH rides AS (
+    FROM {VALID_TRIPS} WHERE vendorid IS NOT NULL AND trip_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+), calendar AS (
+    SELECT vendorid, count(*) AS own, (SELECT count(*) FROM rides) - count(*) AS others, avg(total) AS mean_total,
+        DATE '2024-01-01' + unnest(range(91))::INT AS trip_date
+    FROM rides GROUP BY vendorid
+), short_days AS (
+    SELECT calendar.vendorid, trip_date, mean_total, count(*) FILTER (rides.vendorid = calendar.vendorid) AS seen,
+        count(*) FILTER (rides.vendorid != calendar.vendorid) * own / nullif(others, 0) AS expected
+    FROM calendar JOIN rides USING (trip_date) GROUP BY 1, 2, 3, own, others HAVING 2 * seen < expected
+), run_starts AS (
+    SELECT vendorid, trip_date AS first_date FROM short_days
+    QUALIFY lag(trip_date) OVER (PARTITION BY vendorid ORDER BY trip_date) IS DISTINCT FROM trip_date - 1
+)
+SELECT day.vendorid, first_date, max(trip_date) AS last_date, sum(seen)::BIGINT AS trips,
+    {r2("sum(expected - seen)")} AS missing_trips, {r2("sum((expected - seen) * mean_total)")} AS missing_revenue
+FROM short_days day ASOF JOIN run_starts ON day.vendorid = run_starts.vendorid AND trip_date >= first_date
+GROUP BY 1, 2 HAVING missing_trips >= 20"""
+
+
 def duplicate_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every distinct raw record once, and return those that were sent more than once."""
     path = child(new_workspace(spark, "duplicates"), "distinct_trips")

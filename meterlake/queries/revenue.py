@@ -95,3 +95,20 @@ FROM (
         FROM {valid("archive_trips")} WHERE year(pickup) = 2023
         UNION ALL SELECT pulocationid, pickup_month, total, false FROM {VALID_TRIPS} WHERE year(pickup) = 2024)
     GROUP BY ALL)"""
+
+
+def revenue_change_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each month's change in revenue since the archived year comes from volume, zone mix and price."""
+    return revenue.revenue_change_causes(zone_year_over_year(spark, sf_dir))
+
+
+REVENUE_CHANGE_CAUSES_SQL = f"""
+SELECT pickup_month, n0 AS trips_before, n1 AS trips_now, r0 AS revenue_before, r1 AS revenue_now,
+    (n1 - n0) * r0 / n0 AS volume_effect, r1 - r0 - volume_effect - repriced AS zone_mix_effect,
+    repriced AS price_effect
+FROM (
+    SELECT pickup_month, sum(trips_before)::BIGINT AS n0, sum(trips_now)::BIGINT AS n1,
+        {r2("sum(revenue_before)")} AS r0, {r2("sum(revenue_now)")} AS r1,
+        sum(if(trips_before > 0, revenue_now - trips_now * revenue_before / trips_before, 0)) AS repriced
+    FROM ({ZONE_YEAR_OVER_YEAR_SQL}) GROUP BY ALL)
+WHERE n0 > 0 AND n1 > 0"""

@@ -42,6 +42,21 @@ FROM fares JOIN usual USING (pulocationid, dolocationid)
 WHERE route_trips >= 8 AND fare_cents > q3_cents + 3 * (q3_cents - q1_cents)"""
 
 
+def congestion_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much longer trips take in each hour than on the same routes at night."""
+    return routes.congestion_by_hour(valid_trips(spark, sf_dir))
+
+
+CONGESTION_BY_HOUR_SQL = f"""
+WITH rides AS {VALID_TRIPS}, at_night AS (
+    SELECT pulocationid, dolocationid, sum(trip_seconds) / sum(miles) AS pace
+    FROM rides WHERE pickup_hour < 6 GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT is_weekend, pickup_hour, count(*) AS trips, sum(trip_seconds) / sum(miles * pace) AS travel_time_index,
+    sum(trip_seconds - miles * pace) / 3600 AS delay_hours
+FROM rides JOIN at_night USING (pulocationid, dolocationid) GROUP BY ALL"""
+
+
 def borough_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips, revenue and airport traffic between boroughs."""
     return routes.borough_flows(valid_trips(spark, sf_dir), read_table(spark, sf_dir, "zone_lookup"))

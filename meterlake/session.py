@@ -44,7 +44,9 @@ def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
+    # Without this, a small batch is cached, and later written, in as many parts as there are shuffle partitions.
+    with defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import columns, one_of, quoted
 from meterlake.session import defaults
+from meterlake.sources.storage import Folder
 
 # With a file open for each of a few partition values, a task need not sort its rows before it writes them.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
@@ -29,11 +30,14 @@ def read_parquet(
 def write_and_measure(
     rows: DataFrame, path: str, aggregates: Mapping[str, str], partition_by: str | None = None, **options: str
 ) -> dict[str, Any]:
-    """Store the rows in place of the folder's contents, and evaluate aggregates over them on the way.
+    """Store the rows in place of the table at ``path``, and evaluate aggregates over them on the way.
 
-    The rows are not shuffled by the partition column, so a value that holds most of them is still written by all
-    tasks.
+    A path that holds anything but such a table is refused, so that a mistyped one costs nobody their files. The
+    rows are not shuffled by the partition column, so a value that holds most of them is still written by all tasks.
     """
+    data = f"{partition_by}=*" if partition_by else "part-*"
+    if not Folder(rows.sparkSession, path).holds_only(f"{{{data},_*,.*}}"):
+        raise FileExistsError(f"{path} holds something other than an earlier copy of this table")
     written = Observation()
     writer = rows.observe(written, *columns(**aggregates)).write.option("partitionOverwriteMode", "static")
     with defaults(rows.sparkSession, _UNSORTED_WRITES if partition_by else {}):
@@ -42,7 +46,7 @@ def write_and_measure(
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> int:
-    """Store the rows in place of the folder's contents, and return how many there were."""
+    """Store the rows in place of the table at ``path``, and return how many there were."""
     return write_and_measure(rows, path, {"rows": "count(*)"}, partition_by, **options)["rows"]
 
 

@@ -39,6 +39,10 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return child(self.path, name)
 
+    def holds_only(self, pattern: str) -> bool:
+        """True unless the path is a file or has an entry whose name doesn't match the glob pattern."""
+        return not self._files.isFile(self._entry()) and self.count("*") == self.count(pattern)
+
     def count(self, pattern: str) -> int:
         """The number of entries whose name matches a glob pattern."""
         return len(self._files.globStatus(self._entry(pattern)) or ())

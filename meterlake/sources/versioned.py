@@ -26,6 +26,10 @@ WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class RowCountError(RuntimeError):
+    """Newly written files don't hold the number of rows they should, and so were not made visible."""
+
+
 @dataclass(frozen=True)
 class Write:
     """The files of one write: its row count, the partitions still in use and the span of the range column."""
@@ -111,10 +115,10 @@ class VersionedTable:
         staged = self.stage(rows, before)
         return self.commit(staged, "load", kept=(), marks=marks or {})
 
-    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None, expected_rows: int | None = None) -> int:
         """Make a version that adds these rows and marks. Returns the rows written."""
         before = self.current()
-        staged = self.stage(self._same_columns(rows, before), before)
+        staged = self.stage(self._same_columns(rows, before), before, expected_rows)
         return self.commit(staged, "append", before.writes, {**before.marks, **(marks or {})})
 
     def replace_partitions(
@@ -125,14 +129,10 @@ class VersionedTable:
         operation: str = "rewrite",
         expected_rows: int | None = None,
     ) -> int:
-        """Make a version in which the named partitions hold only their part of ``rows``.
-
-        With ``expected_rows``, the new files are counted first and take effect only if the count matches.
-        """
+        """Make a version in which the named partitions hold only their part of ``rows``. Returns its size."""
         before = self.current()
-        staged = self.stage(self._same_columns(rows, before).where(one_of(self.partition_by, values)), before)
-        if expected_rows is not None and (found := self.scan(staged).count()) != expected_rows:
-            raise RuntimeError(f"{self.path}: the new files hold {found} rows instead of {expected_rows}")
+        named = self._same_columns(rows, before).where(one_of(self.partition_by, values))
+        staged = self.stage(named, before, expected_rows)
         replaced = set(map(str, values))
         rest = [replace(w, partitions=sorted(set(w.partitions) - replaced)) for w in before.writes]
         return self.commit(staged, operation, [w for w in rest if w.partitions], {**before.marks, **(marks or {})})
@@ -141,8 +141,11 @@ class VersionedTable:
         """Make a version with the rows and marks of an earlier one. No data is copied."""
         self._record(replace(self.version(number), number=len(self._journal) + 1), "rollback")
 
-    def stage(self, rows: DataFrame, before: Version) -> Version:
-        """Write rows for the version after ``before``. Readers don't see them until :meth:`commit`."""
+    def stage(self, rows: DataFrame, before: Version, expected_rows: int | None = None) -> Version:
+        """Write rows for the version after ``before``. Readers don't see them until :meth:`commit`.
+
+        With ``expected_rows``, the new files are read back and counted, and any other count is an error.
+        """
         write_id = f"{before.number + 1:010d}-{uuid4().hex[:12]}"
         measures = {"rows": "count(*)"}
         if self.partition_by:
@@ -150,7 +153,10 @@ class VersionedTable:
         if self.range_column:
             measures.update(low=f"min({self.range_column})", high=f"max({self.range_column})")
         written = Write(write_id, **write_and_measure(rows, self._folder(write_id), measures, self.partition_by))
-        return Version(before.number + 1, schema=rows.schema.jsonValue(), writes=[written])
+        staged = Version(before.number + 1, schema=rows.schema.jsonValue(), writes=[written])
+        if expected_rows is not None and (found := self.scan(staged).count()) != expected_rows:
+            raise RowCountError(f"{self.path}: the new files hold {found} rows instead of {expected_rows}")
+        return staged
 
     def commit(self, staged: Version, operation: str, kept: Sequence[Write], marks: Mapping[str, Any]) -> int:
         """Make staged rows visible together with the ``kept`` earlier writes. Returns the rows added."""

@@ -11,9 +11,11 @@ from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
 from meterlake.sources.parquet import read_parquet
 from meterlake.sources.storage import child
+from meterlake.sources.workspace import is_single_process
 
 BATCH_MARK = "stream_batch"
 
+_MAX_SUMMARY_STORES = 32
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -99,11 +101,17 @@ def has_batch(table: KeyedTable, batch_id: int) -> bool:
 
 
 def summary_state(spark: SparkSession) -> Mapping[str, str]:
-    """For state of a few rows per hour: at most one store per core, since each costs files in every batch."""
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    return {_SHUFFLE_PARTITIONS: str(partitions)}
+    """For state of a few rows per hour: few stores, since each one costs files in every batch."""
+    return {_SHUFFLE_PARTITIONS: str(min(_state_stores(spark), _MAX_SUMMARY_STORES))}
 
 
 def per_trip_state(spark: SparkSession) -> Mapping[str, str]:
     """For state that grows with the trips: on disk in RocksDB, unless the session has chosen a store."""
-    return {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
+    store = {} if spark.conf.get(_STATE_STORE, None) else _ROCKSDB
+    return {_SHUFFLE_PARTITIONS: str(_state_stores(spark)), **store}
+
+
+def _state_stores(spark: SparkSession) -> int:
+    """The session's shuffle partitions. A single process cannot grow, so it gets at most one store per core."""
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_process(spark) else partitions

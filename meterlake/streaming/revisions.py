@@ -1,14 +1,15 @@
 """Zone totals that follow a stream of trip changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import as_rows, columns
 from meterlake.functions.numeric import round2
 from meterlake.functions.rules import STANDARD_RULES
-from meterlake.operators.combine import broadcast_if_small
+from meterlake.operators.combine import MAX_BROADCAST_KEYS
 from meterlake.operators.revisions import IS_VOID, REVISION_ORDER, latest_revisions
+from meterlake.session import cached
 from meterlake.sources.keyed import KeyedTable
-from meterlake.sources.workspace import materialize_and_measure
 from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch
 
 # Amounts are decimals, so that taking one back leaves no rounding error behind.
@@ -40,13 +41,10 @@ class RevisedZoneTotals(MergingJob):
         # The totals go first: until the trips are stored too, a repeated batch must not be counted again.
         if has_batch(self.trips, batch_id):
             return
-        latest, span = materialize_and_measure(
-            latest_revisions(batch), low="coalesce(min(trip_id), 0)", high="coalesce(max(trip_id), 0)"
-        )
-        if not has_batch(self.totals, batch_id):
-            changes = self._changes(latest, (span["low"], span["high"]))
-            self.totals.upsert(self._totals_after(changes), {BATCH_MARK: batch_id})
-        self.trips.upsert(latest, {BATCH_MARK: batch_id})
+        with cached(latest_revisions(batch)) as latest:
+            if not has_batch(self.totals, batch_id):
+                self.totals.upsert(self._totals_after(self._changes(latest)), {BATCH_MARK: batch_id})
+            self.trips.upsert(latest, {BATCH_MARK: batch_id})
 
     def result(self) -> DataFrame:
         return (
@@ -60,12 +58,18 @@ class RevisedZoneTotals(MergingJob):
             )
         )
 
-    def _changes(self, latest: DataFrame, id_span: tuple[int, int]) -> DataFrame:
+    def _stored(self, latest: DataFrame) -> DataFrame:
+        """What is stored for the batch's trips. Unless the batch is huge, no other stored trip is shuffled."""
+        ids = latest.select("trip_id")
+        trips, low, high = ids.selectExpr("count(*)", "coalesce(min(trip_id), 0)", "coalesce(max(trip_id), 0)").first()
+        wanted = F.broadcast(ids) if trips <= MAX_BROADCAST_KEYS else ids
+        return self.trips.read(between=(low, high)).join(wanted, "trip_id", "left_semi")
+
+    def _changes(self, latest: DataFrame) -> DataFrame:
         """For each trip of the batch, what it adds now and, negated, what it added before."""
         versions = latest.selectExpr("*", "false AS is_stored")
         if self.trips.exists():
-            stored = self.trips.read(id_span).join(broadcast_if_small(latest.select("trip_id")), "trip_id", "left_semi")
-            versions = versions.unionByName(stored.selectExpr("*", "true AS is_stored"))
+            versions = versions.unionByName(self._stored(latest).selectExpr("*", "true AS is_stored"))
         version = f"max(struct({', '.join(REVISION_ORDER)}, pulocationid, revenue, fare))"
         entries = as_rows(
             {

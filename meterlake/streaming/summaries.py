@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import HOUR, clock_time, floor_to
-from meterlake.functions.expressions import all_of, columns, fails, literal
+from meterlake.functions.expressions import all_of, columns, fails
 from meterlake.functions.features import PICKUP_SECOND, UNKNOWN
 from meterlake.functions.numeric import round2, to_cents
 from meterlake.functions.rules import STANDARD_RULES

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+_QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -13,7 +16,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -20,7 +20,7 @@ def trips(spark, small_tables):
 
 @pytest.fixture(scope="module")
 def tables(trips):
-    return gold.gold_tables(trips)
+    return {name: gold.in_order(rows, name) for name, rows in gold.gold_tables(trips).items()}
 
 
 def gold_table(spark, name, rows):
@@ -40,7 +40,7 @@ def is_sorted(rows, *keys):
 @pytest.mark.parametrize("name", GOLD_SCHEMAS)
 def test_the_shared_scan_equals_each_table_on_its_own_however_partitioned(trips, tables, name):
     assert tables[name].schema.simpleString() == GOLD_SCHEMAS[name].simpleString()
-    assert tables[name].collect() == getattr(gold, name)(trips.repartition(7)).collect()
+    assert tables[name].collect() == gold.in_order(getattr(gold, name)(trips.repartition(7)), name).collect()
     assert sum(values(tables[name], gold.GOLD_TOTALS[name][0])) == trips.count()
 
 

@@ -11,7 +11,7 @@ from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
 from meterlake.sources.parquet import ParquetTable, read_parquet, write_parquet
 from meterlake.sources.versioned import VersionedTable
-from tests.building import data_files, frame, trip, values
+from tests.building import data_files, frame, trip, values, write_file
 
 
 def numbers(spark, first, last):
@@ -49,6 +49,14 @@ def test_replacing_a_plain_table_drops_old_partitions_whatever_the_session_says(
     assert table.read().columns == TRIP_SCHEMA.names
 
 
+@pytest.mark.parametrize("existing", ["target", "target/trips_2024.parquet", "target/tens=1/part-0.parquet"])
+def test_only_an_earlier_copy_of_the_table_is_replaced(spark, tmp_path, existing):
+    write_file(tmp_path / existing, [trip()])
+    with pytest.raises(FileExistsError):
+        write_parquet(frame(spark, []), str(tmp_path / "target"), "vendorid")
+    assert (tmp_path / existing).is_file()
+
+
 def test_every_version_stays_readable(spark, tmp_path):
     table = VersionedTable(spark, tmp_path.as_uri(), "tens")
     table.replace(numbers(spark, 8, 11), {"step": 1})
