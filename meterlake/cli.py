@@ -21,6 +21,7 @@ from meterlake.plans.refresh import Refresh
 from meterlake.schemas import DELIVERY_SCHEMA, MESSAGE_SCHEMA, REVISION_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 from meterlake.sources.parquet import read_parquet, write_parquet
 from meterlake.sources.replay import watch_folder
+from meterlake.sources.versioned import VersionedTable
 from meterlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 from meterlake.streaming import enrichment, feed, summaries
 from meterlake.streaming.revisions import RevisedZoneTotals
@@ -68,6 +69,8 @@ _OPTIONS = {
     "year": dict(required=True, type=int),
     "month": dict(required=True, type=int, choices=range(1, 13)),
     "version": dict(required=True, type=int),
+    "keep-versions": dict(required=True, type=int, help="how many of the latest versions must stay readable"),
+    "measure": dict(action="store_true", help="read every version to find its trips and revenue"),
     "job": dict(required=True, choices=_STREAMS),
     "name": dict(required=True, help="a function of meterlake.queries"),
     "period": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="reject pickups on other dates"),
@@ -194,11 +197,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 @_command("append", "input", "lake")
-def _append(spark: SparkSession, args: Arguments) -> DataFrame:
+def _append(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Add new deliveries to a versioned silver layer."""
     inbox, silver = _received(spark, args), layers.versioned_silver(spark, args.lake.silver)
+    pending = inbox.dates - deliveries.included_deliveries(silver.current().marks)
     deliveries.append_to_silver(inbox, silver)
-    return deliveries.append_report(inbox, silver)
+    return deliveries.append_report(inbox, silver, since=min(pending)) if pending else None
 
 
 @_command("upsert-summary", "input", "lake")
@@ -230,10 +234,22 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     maintenance.compact_silver(layers.versioned_silver(spark, args.silver))
 
 
-@_command("versions", "silver")
-def _versions(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the versions of silver."""
-    return maintenance.describe_versions(layers.versioned_silver(spark, args.silver))
+@_command("versions", "silver", "measure")
+def _versions(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """List the versions of silver."""
+    silver = layers.versioned_silver(spark, args.silver)
+    if args.measure:
+        return maintenance.describe_versions(silver)
+    for version in silver.history():
+        print(version.number, version.operation, version.committed_at)
+    return None
+
+
+@_command("unused", "folder", "keep-versions")
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a versioned table that its latest versions don't need. Nothing is removed."""
+    for path in VersionedTable(spark, args.folder).unused_folders(args.keep_versions):
+        print(path)
 
 
 @_command("rollback", "silver", "version")
@@ -315,7 +331,7 @@ def _database(spark: SparkSession, args: Arguments, role: str, **options: str) -
     """Credentials come from METERLAKE_<ROLE>_USER and _PASSWORD, which keeps them off the command line."""
     address = getattr(args, role)
     if not address.startswith("jdbc:"):
-        return CatalogWarehouse(spark, address)
+        return CatalogWarehouse(spark, address, prefix="" if role == "warehouse" else f"{role}_")
     for key in ("user", "password"):
         if value := os.environ.get(f"METERLAKE_{role}_{key}".upper()):
             options[key] = value

@@ -12,6 +12,9 @@ _MEASURES = {
 }
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Every input partition yields a sketch per zone. They are merged in lots first, so that no task takes them all.
+_SKETCHES_PER_MERGE = 500
+
 
 def zone_percentiles(silver: DataFrame, sketch_size: int = 2048) -> DataFrame:
     """Median and tail percentiles of fare, distance and duration per pickup zone and, under null, citywide.
@@ -23,7 +26,8 @@ def zone_percentiles(silver: DataFrame, sketch_size: int = 2048) -> DataFrame:
     sketches = as_rows({"measure": literal(name), "sketch": name} for name in _MEASURES)
     estimates = {name: f"kll_sketch_get_quantile_double(sketch, {share}D)" for name, share in _PERCENTILES.items()}
     return (
-        silver.groupBy("pulocationid")
+        silver.selectExpr("*", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS lot")
+        .groupBy("pulocationid", "lot")
         .agg(*columns(trips="count(*)"), *by_zone)
         .selectExpr("pulocationid", "trips", sketches)
         .groupingSets([["measure", "pulocationid"], ["measure"]], "measure", "pulocationid")

@@ -14,16 +14,28 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._known = 0
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        """Found by probing in growing and shrinking steps, since a stream leaves too many records to list."""
+        step = 1
+        while step:
+            if self._folder.has(_file_name(self._known + step)):
+                self._known, step = self._known + step, step * 2
+            else:
+                step //= 2
+        return self._known
 
     def __iter__(self) -> Iterator[dict[str, Any]]:
         return (self.read(number) for number in range(1, len(self) + 1))
 
     def read(self, number: int) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+        return json.loads(self._folder.read_text(_file_name(number)))
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Store a record. Raises ``FileExistsError`` if another writer has taken the number."""
-        self._folder.create_text(f"{number:010d}.json", json.dumps(record))
+        self._folder.create_text(_file_name(number), json.dumps(record))
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

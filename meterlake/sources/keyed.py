@@ -1,7 +1,6 @@
 """Tables that take inserts, updates and deletes by key."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,19 +56,13 @@ class KeyedTable:
         written = self.versions.append(_with_deletion_flag(changes), marks)
         version = self.versions.current()
         if len(version.writes) > self.max_writes:
-            self._fold(version, _first_small_write(version))
+            self.versions.fold(_first_small_write(version), self._newest)
         return written
 
     def compact(self) -> None:
         """Fold all writes into one, after which reading is a plain scan."""
-        version = self.versions.current()
-        if len(version.writes) > 1:
-            self._fold(version, 0)
-
-    def _fold(self, version: Version, start: int) -> None:
-        folded = self._newest(replace(version, writes=version.writes[start:]))
-        staged = self.versions.stage(folded, version)
-        self.versions.commit(staged, "compact", version.writes[:start], version.marks)
+        if len(self.versions.current().writes) > 1:
+            self.versions.fold(0, self._newest)
 
     def _newest(self, version: Version, between: tuple[int, int] | None = None) -> DataFrame:
         rows = self.versions.scan(version, between)

@@ -39,6 +39,9 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return child(self.path, name)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def holds_only(self, pattern: str) -> bool:
         """True unless the path is a file or has an entry whose name doesn't match the glob pattern."""
         return not self._files.isFile(self._entry()) and self.count("*") == self.count(pattern)
@@ -47,6 +50,11 @@ class Folder:
         """The number of entries whose name matches a glob pattern."""
         return len(self._files.globStatus(self._entry(pattern)) or ())
 
+    def paths(self) -> list[str]:
+        """The path of every entry."""
+        entries = self._files.globStatus(self._entry("*")) or ()
+        return [child(self.path, entry.getPath().getName()) for entry in entries]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -56,11 +64,11 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft, final = self._entry(f".draft-{uuid4().hex}"), self._entry(name)
+        draft = self._entry(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(child(self.path, name))

@@ -6,9 +6,10 @@ lists, so readers never see them. Nothing is overwritten or removed, which keeps
 table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from meterlake.functions.expressions import columns, one_of, quoted
 from meterlake.sources.journal import Journal
 from meterlake.sources.parquet import write_and_measure
-from meterlake.sources.storage import child
+from meterlake.sources.storage import Folder, child
 
 WRITE_ID = "write_id"
 
@@ -137,6 +138,31 @@ class VersionedTable:
         rest = [replace(w, partitions=sorted(set(w.partitions) - replaced)) for w in before.writes]
         return self.commit(staged, operation, [w for w in rest if w.partitions], {**before.marks, **(marks or {})})
 
+    def merge_small_writes(self, max_writes: int = 16, small_rows: int = 1_000_000) -> None:
+        """Rewrite the latest run of small writes as one, once it is longer than ``max_writes``.
+
+        That keeps the files and the version record of a table with frequent appends from growing with each one.
+        """
+        writes = self.current().writes
+        small = len(list(takewhile(lambda write: write.rows < small_rows, reversed(writes))))
+        if small > max_writes:
+            self.fold(len(writes) - small, lambda recent: self.scan(recent).drop(WRITE_ID))
+
+    def fold(self, start: int, merged: Callable[[Version], DataFrame]) -> None:
+        """Make a version in which one write, of their ``merged`` rows, replaces the writes from ``start`` on."""
+        before = self.current()
+        staged = self.stage(merged(replace(before, writes=before.writes[start:])), before)
+        self.commit(staged, "compact", before.writes[:start], before.marks)
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders of earlier writes that none of the latest versions needs, for a retention job to expire."""
+        latest = len(self._journal)
+        kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
+        needed = {self._folder(write.write_id) for number in kept for write in self.version(number).writes}
+        data = Folder(self.spark, child(self.path, "data"))
+        being_written = self._folder(f"{latest + 1:010d}")
+        return sorted(path for path in data.paths() if path < being_written and path not in needed)
+
     def rollback(self, number: int) -> None:
         """Make a version with the rows and marks of an earlier one. No data is copied."""
         self._record(replace(self.version(number), number=len(self._journal) + 1), "rollback")
@@ -146,6 +172,8 @@ class VersionedTable:
 
         With ``expected_rows``, the new files are read back and counted, and any other count is an error.
         """
+        if not before.number and not Folder(self.spark, self.path).holds_only("{data,_versions}"):
+            raise FileExistsError(f"{self.path} holds something other than a table with versions")
         write_id = f"{before.number + 1:010d}-{uuid4().hex[:12]}"
         measures = {"rows": "count(*)"}
         if self.partition_by:

@@ -83,11 +83,12 @@ def _append_unseen(messages: DataFrame, routes: Mapping[VersionedTable, DataFram
     """
     span = tuple(messages.selectExpr("coalesce(min(message_id), 0)", "coalesce(max(message_id), 0)").first())
 
-    def append(table: VersionedTable) -> int:
+    def append(table: VersionedTable) -> None:
         rows = routes[table]
         if table.exists():
             rows = rows.join(table.read(between=span).select("message_id"), "message_id", "left_anti")
-        return table.append(rows)
+        table.append(rows)
+        table.merge_small_writes()
 
     side_by_side(messages.sparkSession, append, routes)
 

@@ -96,8 +96,11 @@ class MergingJob(StreamJob):
 
 
 def has_batch(table: KeyedTable, batch_id: int) -> bool:
-    """True if the table was marked with this batch or a later one."""
-    return table.marks.get(BATCH_MARK, -1) >= batch_id
+    """True if the table was marked with this batch, which Spark is therefore repeating."""
+    applied = table.marks.get(BATCH_MARK, -1)
+    if applied > batch_id:
+        raise RuntimeError(f"{table.versions.path} is ahead of the job's checkpoint; were they moved apart?")
+    return applied == batch_id
 
 
 def summary_state(spark: SparkSession) -> Mapping[str, str]:

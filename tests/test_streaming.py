@@ -20,7 +20,7 @@ from meterlake.sources.tables import SOURCE_SCHEMAS, read_table, table_path
 from meterlake.streaming import enrichment, feed, summaries
 from meterlake.streaming.revisions import RevisedZoneTotals
 from meterlake.streaming.spells import BusySpells
-from tests.building import MONDAY_NOON, revision, trip, values, write_file
+from tests.building import MONDAY_NOON, frame, revision, trip, values, write_file
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -125,6 +125,13 @@ def test_a_late_trip_joins_two_spells_and_an_earlier_one_moves_the_start(spark,
     assert spells(minutes(-1)) == [(minutes(-1), minutes(20), 5), (just_too_late, just_too_late, 1)]
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_job(spark, tmp_path):
+    job = BusySpells(spark, str(tmp_path / "job"))
+    job.merge(job.transform(frame(spark, [trip()])), batch_id=7)
+    with pytest.raises(StreamingQueryException, match="ahead of"):
+        job.catch_up(Landing(spark, tmp_path).send(trip()))
+
+
 def test_an_alert_is_withdrawn_when_good_rows_follow(spark, tmp_path):
     landing, job = Landing(spark, tmp_path), summaries.QualityAlerts(spark, str(tmp_path / "job"))
     job.catch_up(landing.send(*[trip(fare_amount=0.0)] * 3, *[trip()] * 2, *[{}] * 5))

@@ -54,6 +54,8 @@ def test_only_an_earlier_copy_of_the_table_is_replaced(spark, tmp_path, existing
     write_file(tmp_path / existing, [trip()])
     with pytest.raises(FileExistsError):
         write_parquet(frame(spark, []), str(tmp_path / "target"), "vendorid")
+    with pytest.raises(FileExistsError):
+        VersionedTable(spark, str(tmp_path / "target")).replace(frame(spark, []))
     assert (tmp_path / existing).is_file()
 
 
@@ -124,6 +126,19 @@ def test_a_range_lookup_opens_only_the_writes_that_overlap(spark, tmp_path):
     assert (len(table.read(between=(9, 10)).inputFiles()), len(table.read().inputFiles())) == (4, 6)
 
 
+def test_small_writes_are_merged_and_their_folders_become_unused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "tens")
+    for first, last in ((0, 11), (12, 12), (13, 13), (14, 14)):
+        table.append(numbers(spark, first, last), {"last": last})
+        table.merge_small_writes(max_writes=2, small_rows=10)
+    assert [write.rows for write in table.current().writes] == [12, 3] and table.current().marks == {"last": 14}
+    assert ids(table.read()) == list(range(15))
+
+    table.stage(numbers(spark, 15, 15), table.current())
+    merged_away = [f"{tmp_path}/data/write_id={write.write_id}" for write in table.version(4).writes[1:]]
+    assert (table.unused_folders(keep_versions=1), table.unused_folders(keep_versions=2)) == (merged_away, [])
+
+
 def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     table, expected, draw = KeyedTable(spark, str(tmp_path), ["key"], max_writes=3), {}, random.Random(0)
     for step in range(9):
