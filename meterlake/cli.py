@@ -72,7 +72,7 @@ _OPTIONS = {
     "keep-versions": dict(required=True, type=int, help="how many of the latest versions must stay readable"),
     "measure": dict(action="store_true", help="read every version to find its trips and revenue"),
     "job": dict(required=True, choices=_STREAMS),
-    "name": dict(required=True, help="a function of meterlake.queries"),
+    "name": dict(required=True, help="one of the queries below"),
     "period": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="reject pickups on other dates"),
     "versioned": dict(action="store_true", help="keep versions, as append, compact and rollback need"),
     "sample-size": dict(type=int, help="check about this many trips instead of all"),
@@ -229,9 +229,9 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("compact", "silver")
-def _compact(spark: SparkSession, args: Arguments) -> None:
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files of a versioned silver layer."""
-    maintenance.compact_silver(layers.versioned_silver(spark, args.silver))
+    return maintenance.compact_silver(layers.versioned_silver(spark, args.silver))
 
 
 @_command("versions", "silver", "measure")
@@ -288,7 +288,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run one of the ready-made queries."""
     available = ready_made_queries()
     if args.name not in available:
-        raise SystemExit(f"there is no query {args.name}; choose from {', '.join(sorted(available))}")
+        raise SystemExit(f"there is no query {args.name}; choose from:\n{_query_list()}")
     result = available[args.name](spark, args.data)
     if not args.output:
         return result
@@ -307,6 +307,10 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
+def _query_list() -> str:
+    return "\n".join(f"  {name:28}{query.__doc__}" for name, query in sorted(ready_made_queries().items()))
+
+
 def _rules(args: Arguments) -> TripRules:
     return TripRules(period=Period(*args.period) if args.period else None)
 
@@ -344,6 +348,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (function, options) in _COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subcommand.set_defaults(run=function)
+        if function is _query:
+            subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+            subcommand.epilog = f"queries:\n{_query_list()}"
         for option in options:
             subcommand.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)

@@ -28,6 +28,21 @@ def round2(value: str) -> str:
     return f"round(round({value}, 8), 2)"
 
 
+def sum_money(amount: str) -> str:
+    """The unrounded sum of an amount; 0 without values.
+
+    A plain sum of billions of dollars drifts by cents, and differently on every run. Whole cents add up exactly in
+    any order, so they are summed apart from any fractions of a cent.
+    """
+    cents = f"rint({amount} * 100)"
+    return f"coalesce(sum({cents}) / 100 + sum({amount} - {cents} / 100), 0)"
+
+
+def rounded_sum(amount: str) -> str:
+    """:func:`sum_money` in dollars and cents."""
+    return round2(sum_money(amount))
+
+
 def to_cents(amount: str) -> str:
     """A recorded amount in whole cents, halves away from zero; null if it isn't finite or doesn't fit a bigint."""
     return f"try_cast(rint({amount} * {_CENTS_PER_DOLLAR}) AS bigint)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import columns, fails, literal
 from meterlake.functions.features import PICKUP_DATE
-from meterlake.functions.numeric import percent, round2, to_cents
+from meterlake.functions.numeric import percent, round2, rounded_sum, sum_money, to_cents
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
 from meterlake.schemas import PICKUP
@@ -85,7 +85,7 @@ def vendor_outages(silver: DataFrame, period: Period, min_missing_trips: int = 2
     return (
         silver.where(f"vendorid IS NOT NULL AND {period.holds()}")
         .groupBy("vendorid", *columns(trip_date=PICKUP_DATE))
-        .agg(*columns(trips="count(*)", revenue="sum(total_amount)"))
+        .agg(*columns(trips="count(*)", revenue=sum_money("total_amount")))
         .groupBy("vendorid")
         .agg(*per_vendor)
         .selectExpr("*", f"{calendar} AS trip_date")
@@ -133,7 +133,7 @@ def reconcile_layers(
     layers = stack(
         [
             monthly(bronze.selectExpr(f"month({PICKUP}) AS pickup_month"), bronze_rows="count(*)"),
-            monthly(silver, silver_rows="count(*)", silver_revenue="sum(total_amount)"),
+            monthly(silver, silver_rows="count(*)", silver_revenue=sum_money("total_amount")),
             gold["hourly_stats"].selectExpr("pickup_month", "total_trips AS hourly_trips"),
             gold["payment_stats"].selectExpr("pickup_month", "total_trips AS payment_trips"),
             gold["daily_summary"].selectExpr("pickup_month", "total_trips AS daily_trips", "daily_revenue"),
@@ -149,8 +149,8 @@ def reconcile_layers(
         payment_trips=total("payment_trips"),
         daily_trips=total("daily_trips"),
         trend_trips=total("trend_trips"),
-        silver_revenue=round2(total("silver_revenue")),
-        gold_revenue=round2(total("daily_revenue")),
+        silver_revenue=rounded_sum("silver_revenue"),
+        gold_revenue=rounded_sum("daily_revenue"),
     )
 
 

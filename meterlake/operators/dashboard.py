@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import as_rows, columns, literal
 from meterlake.functions.features import PAYMENT_LABELS, UNKNOWN
-from meterlake.functions.numeric import percent, round2
+from meterlake.functions.numeric import percent, round2, rounded_sum
 from meterlake.operators.combine import stack
 from meterlake.operators.marts import demand_level
 
@@ -26,7 +26,7 @@ def trend_totals(trends: DataFrame) -> DataFrame:
     return trends.agg(
         *columns(
             total_trips="coalesce(sum(total_trips), 0)",
-            total_revenue=round2("coalesce(sum(daily_revenue), 0)"),
+            total_revenue=rounded_sum("daily_revenue"),
         )
     )
 
@@ -120,7 +120,7 @@ def top_zones(locations: DataFrame, count: int = 20) -> DataFrame:
 def tier_distribution(performance: DataFrame) -> DataFrame:
     """The zones, pickups and revenue of each value tier, most zones first."""
     figures = columns(
-        zones="count(*)", total_pickups="sum(total_pickups)", total_revenue=round2("sum(total_revenue)")
+        zones="count(*)", total_pickups="sum(total_pickups)", total_revenue=rounded_sum("total_revenue")
     )
     return performance.groupBy("location_tier").agg(*figures).orderBy(F.desc("zones"), "total_revenue")
 

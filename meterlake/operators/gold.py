@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns
 from meterlake.functions.features import PICKUP_DATE, is_weekend, time_of_day
-from meterlake.functions.numeric import finite, round2
+from meterlake.functions.numeric import finite, round2, rounded_sum, sum_money
 from meterlake.sources.workspace import materialize
 
 # What one trip adds to a tally. A mean divides a sum by the count of the trips that have the value.
@@ -26,6 +26,9 @@ _TALLY = {
     "trips_with_tip_pct": "bigint(tip_percentage IS NOT NULL)",
 }
 
+# How tallies add up.
+TALLY_SUMS = {name: f"sum({name})" for name in _TALLY} | {"revenue": sum_money("revenue")}
+
 # The columns that hold each table's trip count and revenue.
 GOLD_TOTALS = {
     "hourly_stats": ("total_trips", "total_revenue"),
@@ -42,7 +45,7 @@ _ORDER = {
     "daily_summary": ("trip_date",),
 }
 
-_REVENUE = round2("sum(revenue)")
+_REVENUE = rounded_sum("revenue")
 
 
 def hourly_stats(silver: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     tallies = materialize(
         trip_tallies(silver)
         .groupingSets([slot, zone_day], *slot, *zone_day)
-        .agg(*columns(is_slot="grouping(trip_date) = 1", **{name: f"sum({name})" for name in _TALLY}))
+        .agg(*columns(is_slot="grouping(trip_date) = 1", **TALLY_SUMS))
     )
     slots, zone_days = tallies.where("is_slot"), tallies.where("NOT is_slot")
     return {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns, labelled, literal
-from meterlake.functions.numeric import percent, round2
+from meterlake.functions.numeric import percent, round2, rounded_sum
 
 # Trips above which an hour counts as Peak or Moderate; sized for one quarter of a large city.
 PEAK_TRIPS = 300_000
@@ -51,7 +51,7 @@ def peak_hours(
             avg_fare=mean("avg_fare"),
             avg_speed_mph=mean("avg_speed_mph"),
             avg_tip_pct=mean("avg_tip_pct"),
-            total_revenue=round2("sum(total_revenue)"),
+            total_revenue=rounded_sum("total_revenue"),
             avg_duration_minutes=mean("avg_duration_minutes"),
         )
     )

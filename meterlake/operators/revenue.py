@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import PICKUP_DATE
-from meterlake.functions.numeric import finite, percent, round2
+from meterlake.functions.numeric import finite, percent, round2, rounded_sum, sum_money
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
 from meterlake.operators.quantiles import rank_values_in_bands
@@ -20,7 +20,7 @@ def zone_revenue_trends(silver: DataFrame, period: Period) -> DataFrame:
     days = (
         silver.where(period.holds())
         .groupBy("pulocationid", *columns(trip_date=PICKUP_DATE))
-        .agg(*columns(trips="count(*)", revenue=round2("sum(total_amount)")))
+        .agg(*columns(trips="count(*)", revenue=rounded_sum("total_amount")))
         .groupBy("pulocationid")
         .agg(*columns(days="map_from_entries(collect_list(struct(trip_date, struct(trips, revenue))))"))
         .selectExpr("*", f"{calendar} AS trip_date")
@@ -51,11 +51,11 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
     cells = (
         silver.selectExpr("*", f"trunc({PICKUP_DATE}, 'month') AS month_start")
         .groupBy(*dimensions, "pulocationid")
-        .agg(*columns(trips="count(*)", revenue="sum(total_amount)", fare="sum(fare_amount)"))
+        .agg(*columns(trips="count(*)", revenue=sum_money("total_amount"), fare="sum(fare_amount)"))
     )
     figures = {
         "trips": "sum(trips)",
-        "revenue": round2("sum(revenue)"),
+        "revenue": rounded_sum("revenue"),
         "avg_fare": "sum(fare) / sum(trips)",
         "pickup_zones": "count(DISTINCT pulocationid)",
     }
@@ -79,8 +79,8 @@ def net_revenue(trips: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFram
             trips="sum(charged)",
             reversals="sum(reversed)",
             cancelled_trips="sum(least(charged, reversed))",
-            gross_revenue=round2("sum(charged * amount)"),
-            cancelled_revenue=round2("sum(least(charged, reversed) * amount)"),
+            gross_revenue=rounded_sum("charged * amount"),
+            cancelled_revenue=rounded_sum("least(charged, reversed) * amount"),
         )
     )
     return days.selectExpr("*", f"{round2('gross_revenue - cancelled_revenue')} AS net_revenue")
@@ -101,7 +101,7 @@ def value_deciles(silver: DataFrame) -> DataFrame:
     )
     totals = silver.groupBy(*columns(value="total_amount")).agg(*columns(occurrences="count(*)"))
     figures = columns(
-        trips="sum(trips)", min_total="min(value)", max_total="max(value)", revenue=round2("sum(trips * value)")
+        trips="sum(trips)", min_total="min(value)", max_total="max(value)", revenue=rounded_sum("trips * value")
     )
     deciles = (
         rank_values_in_bands(totals)
@@ -132,8 +132,8 @@ def zone_year_over_year(before: DataFrame, now: DataFrame, year: int) -> DataFra
     figures = columns(
         trips_before="count(total_before)",
         trips_now="count(total_now)",
-        revenue_before=round2("coalesce(sum(total_before), 0)"),
-        revenue_now=round2("coalesce(sum(total_now), 0)"),
+        revenue_before=rounded_sum("total_before"),
+        revenue_now=rounded_sum("total_now"),
     )
     changes = columns(
         revenue_change_pct=round2(percent("revenue_now - revenue_before", "revenue_before")),
@@ -152,7 +152,7 @@ def revenue_change_causes(zone_months: DataFrame) -> DataFrame:
     """
     at_old_prices = "coalesce(trips_now * try_divide(revenue_before, trips_before), revenue_now)"
     totals = {name: f"sum({name})" for name in ("trips_before", "trips_now")}
-    totals |= {name: round2(f"sum({name})") for name in ("revenue_before", "revenue_now")}
+    totals |= {name: rounded_sum(name) for name in ("revenue_before", "revenue_now")}
     at_old_mix = "trips_now * try_divide(revenue_before, trips_before)"
     effects = columns(
         volume_effect=f"{at_old_mix} - revenue_before",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import as_rows, columns, literal
 from meterlake.functions.features import PICKUP_DATE
-from meterlake.functions.numeric import round2
+from meterlake.functions.numeric import round2, rounded_sum
 from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.schemas import TRIP_COLUMNS
@@ -114,8 +114,8 @@ def revenue_restatement(revisions: DataFrame, cutoff: datetime, rules: TripRules
     figures = columns(
         trips_then="count(total_then)",
         trips_now="count(total_now)",
-        revenue_then=round2("coalesce(sum(total_then), 0)"),
-        revenue_now=round2("coalesce(sum(total_now), 0)"),
+        revenue_then=rounded_sum("total_then"),
+        revenue_now=rounded_sum("total_now"),
     )
     return (
         billed.groupBy("trip_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import TRIP_SECONDS, UNKNOWN
-from meterlake.functions.numeric import percent, round2, to_cents
+from meterlake.functions.numeric import percent, rounded_sum, sum_money, to_cents
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.quantiles import group_quantiles, quantile, rank_values
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
@@ -26,11 +26,11 @@ def route_stats(silver: DataFrame) -> DataFrame:
     However busy a route is, it is ranked over at most one row for each second that a valid trip can last.
     """
     durations = silver.groupBy(*ROUTE, *columns(value=TRIP_SECONDS)).agg(
-        *columns(occurrences="count(*)", revenue="sum(total_amount)", distance="sum(trip_distance)")
+        *columns(occurrences="count(*)", revenue=sum_money("total_amount"), distance="sum(trip_distance)")
     )
     figures = columns(
         trips="sum(occurrences)",
-        revenue=round2("sum(revenue)"),
+        revenue=rounded_sum("revenue"),
         avg_distance="sum(distance) / sum(occurrences)",
         median_seconds=quantile(Fraction(1, 2)),
         p90_seconds=quantile(Fraction(9, 10)),
@@ -97,12 +97,12 @@ def borough_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:
     boroughs = {name: f"coalesce({name}, {literal(UNKNOWN)})" for name in ("pickup_borough", "dropoff_borough")}
     figures = columns(
         trips="sum(trips)",
-        revenue=round2("sum(revenue)"),
+        revenue=rounded_sum("revenue"),
         airport_trips="sum(if(pickup_airport OR dropoff_airport, trips, 0))",
     )
     flows = (
         silver.groupBy(*ROUTE)
-        .agg(*columns(trips="count(*)", revenue="sum(total_amount)"))
+        .agg(*columns(trips="count(*)", revenue=sum_money("total_amount")))
         .join(end("pickup", "pulocationid"), "pulocationid", "left")
         .join(end("dropoff", "dolocationid"), "dolocationid", "left")
         .groupBy(*columns(**boroughs))

@@ -7,12 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import columns, literal
-from meterlake.functions.numeric import round2
+from meterlake.functions.numeric import rounded_sum
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
 from meterlake.operators.deliveries import flag_resent, new_trips
 from meterlake.operators.silver import silver_trips
 from meterlake.plans.deliveries import backfill_marks
+from meterlake.schemas import PICKUP
+from meterlake.session import defaults
 from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import VersionedTable
 from meterlake.sources.workspace import materialize
@@ -62,22 +64,37 @@ def month_files(silver: VersionedTable) -> dict[int, MonthFiles]:
     return {month: MonthFiles(*figures) for month, *figures in months.collect()}
 
 
-def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> dict[int, MonthFiles]:
-    """Rewrite the months that have more files than their size calls for. Returns all months as they were.
+def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the months that have more files than their size calls for.
 
     Files are merged without a shuffle. The new ones take the place of the old in a single step, and only after
-    they are found to hold as many rows.
+    they are found to hold as many rows. Returns each month's contents afterwards and its files before and after.
     """
-    before = month_files(silver)
-    needed = {month: math.ceil(found.size / target_bytes) for month, found in before.items()}
-    crowded = [month for month, found in before.items() if found.files > needed[month]]
+    old_files, months = silver.files(), month_files(silver)
+    needed = {month: math.ceil(found.size / target_bytes) for month, found in months.items()}
+    crowded = [month for month, found in months.items() if found.files > needed[month]]
     if crowded:
-        trips = silver.read()
+        trips, rows = silver.read(), sum(months[month].rows for month in crowded)
         merged = stack(trips.where(f"pickup_month = {month}").coalesce(needed[month]) for month in crowded)
-        rows = sum(before[month].rows for month in crowded)
-        silver.replace_partitions(merged, crowded, operation="compact", expected_rows=rows)
+        # Spark would otherwise give all the months that need one file to the same task.
+        with defaults(silver.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            silver.replace_partitions(merged, crowded, operation="compact", expected_rows=rows)
     log.info("silver: compacted months %s", sorted(crowded))
-    return before
+    return _describe_months(silver, old_files)
+
+
+def _describe_months(silver: VersionedTable, old_files: DataFrame) -> DataFrame:
+    figures = columns(
+        trips=f"count({PICKUP})",
+        revenue=rounded_sum("total_amount"),
+        first_pickup=f"min({PICKUP})",
+        last_pickup=f"max({PICKUP})",
+        files_before="count(old_file)",
+        files_after="count(new_file)",
+    )
+    before = old_files.selectExpr("pickup_month", "path AS old_file")
+    after = silver.files().selectExpr("pickup_month", "path AS new_file")
+    return stack([silver.read(), before, after]).groupBy("pickup_month").agg(*figures)
 
 
 def describe_versions(silver: VersionedTable) -> DataFrame:
@@ -91,7 +108,7 @@ def describe_versions(silver: VersionedTable) -> DataFrame:
                 version_no=literal(version.number),
                 operation=literal(version.operation),
                 trips="count(*)",
-                revenue=round2("coalesce(sum(total_amount), 0)"),
+                revenue=rounded_sum("total_amount"),
                 is_current=literal(version is history[-1]),
             )
         )

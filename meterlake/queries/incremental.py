@@ -1,16 +1,13 @@
-"""Runs of the jobs that change stored tables bit by bit: deliveries, backfills, compaction and revisions."""
+"""Runs of the jobs that change stored tables bit by bit: deliveries, backfills and revisions."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns, literal
-from meterlake.functions.numeric import round2
+from meterlake.functions.numeric import rounded_sum, sum_money
 from meterlake.operators import revisions
 from meterlake.operators.combine import stack
-from meterlake.operators.deliveries import as_bronze
-from meterlake.operators.silver import silver_trips
 from meterlake.plans import maintenance
 from meterlake.plans.billing import CurrentTrips, store_trip_history
 from meterlake.plans.deliveries import DeliveryGate, Inbox, RunningDailySummary, append_report, append_to_silver
@@ -73,11 +70,11 @@ def silver_month_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     month = columns(pickup_year=f"year({PICKUP})", pickup_month="pickup_month")
     before = materialize(silver.read().groupBy(*month).agg(*columns(trips_before="count(*)")))
     maintenance.backfill_month(silver, bronze, read_table(spark, sf_dir, "trip_deliveries"), *BACKFILL_MONTH)
-    after = silver.read().groupBy(*month).agg(*columns(trips_after="count(*)", revenue="sum(total_amount)"))
+    after = silver.read().groupBy(*month).agg(*columns(trips_after="count(*)", revenue=sum_money("total_amount")))
     figures = columns(
         trips_before="coalesce(sum(trips_before), 0)",
         trips_after="sum(trips_after)",
-        revenue_after=round2("sum(revenue)"),
+        revenue_after=rounded_sum("revenue"),
     )
     return stack([before, after]).groupBy("pickup_year", "pickup_month").agg(*figures)
 
@@ -120,44 +117,6 @@ SELECT delivery_date, count(*) AS delivered_rows, count(*) FILTER (is_valid) AS
 FROM {featured("trip_deliveries")} GROUP BY delivery_date"""
 
 
-def silver_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each delivery's trips in files of its own, compact them, and describe each month afterwards."""
-    silver = versioned_silver(spark, new_lake(spark).silver)
-    silver.replace(_in_daily_files(read_table(spark, sf_dir, "trip_deliveries")))
-    before = silver.files().selectExpr("pickup_month", "path AS old_file")
-    maintenance.compact_silver(silver)
-    after = silver.files().selectExpr("pickup_month", "path AS new_file")
-    figures = columns(
-        trips=f"count({PICKUP})",
-        revenue=round2("sum(total_amount)"),
-        first_pickup=f"min({PICKUP})",
-        last_pickup=f"max({PICKUP})",
-        files_before="count(old_file)",
-        files_after="count(new_file)",
-    )
-    return stack([silver.read(), before, after]).groupBy("pickup_month").agg(*figures)
-
-
-def _in_daily_files(deliveries: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
-    """The deliveries' silver rows, arranged so that no task, and so no file, holds two delivery dates."""
-    routes, tasks = [], 0
-    for day, rows in deliveries.groupBy("delivery_date").count().collect():
-        share = 1 + rows // rows_per_task
-        routes.append(f"WHEN delivery_date = {literal(day)} THEN {tasks} + pmod(hash({PICKUP}), {share})")
-        tasks += share
-    trips = silver_trips(as_bronze(deliveries, keep=["delivery_date"]))
-    if routes:
-        trips = trips.repartitionById(tasks, F.expr(f"CASE {' '.join(routes)} END"))
-    return trips.drop("delivery_date")
-
-
-# All columns but the two file counts.
-DELIVERED_MONTHS_SQL = f"""
-SELECT pickup_month, count(*) AS trips, {r2("sum(total)")} AS revenue,
-    min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
-FROM {valid("trip_deliveries")} GROUP BY ALL"""
-
-
 def trip_revisions_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change log into a keyed table, its earlier and then its later half, and return the table."""
     log = read_table(spark, sf_dir, "trip_revisions")

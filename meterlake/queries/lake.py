@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.expressions import columns, literal
-from meterlake.functions.numeric import round2
+from meterlake.functions.numeric import rounded_sum
 from meterlake.operators.combine import stack
 from meterlake.operators.gold import GOLD_TOTALS
 from meterlake.operators.silver import with_features
@@ -83,7 +83,7 @@ def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
                 table_name=literal(name),
                 row_count="count(*)",
                 total_trips=f"coalesce(sum({trips}), 0)",
-                total_revenue=round2(f"coalesce(sum({revenue}), 0)"),
+                total_revenue=rounded_sum(revenue),
             )
         )
         for name, (trips, revenue) in GOLD_TOTALS.items()

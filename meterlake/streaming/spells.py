@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions.clock import floor_to
 from meterlake.functions.expressions import columns
 from meterlake.functions.features import PICKUP_SECOND
-from meterlake.functions.numeric import round2
+from meterlake.functions.numeric import round2, sum_money
 from meterlake.operators.silver import silver_trips
 from meterlake.schemas import PICKUP
 from meterlake.sources.keyed import DELETED, KeyedTable
@@ -35,7 +35,7 @@ class BusySpells(MergingJob):
             first_pickup=f"min({PICKUP})",
             last_pickup=f"max({PICKUP})",
             trips="count(*)",
-            revenue="sum(total_amount)",
+            revenue=sum_money("total_amount"),
             is_stored="false",
         )
         slot = columns(slot=floor_to(PICKUP_SECOND, self.gap_seconds))

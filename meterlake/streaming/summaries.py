@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import HOUR, clock_time, floor_to
 from meterlake.functions.expressions import all_of, columns, fails
 from meterlake.functions.features import PICKUP_SECOND, UNKNOWN
-from meterlake.functions.numeric import round2, to_cents
+from meterlake.functions.numeric import rounded_sum, to_cents
 from meterlake.functions.rules import STANDARD_RULES
 from meterlake.operators.gold import summarize_days, trip_tallies
 from meterlake.operators.silver import silver_trips
@@ -68,7 +68,7 @@ class BoroughDemand(RunningAggregate):
         self.slide = slide
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        figures = {"trips": "count(*)", "passengers": "sum(passenger_count)", "revenue": round2("sum(total_amount)")}
+        figures = {"trips": "count(*)", "passengers": "sum(passenger_count)", "revenue": rounded_sum("total_amount")}
         return (
             silver_trips(stream)
             .join(self.zones.selectExpr("locationid AS pulocationid", "borough"), "pulocationid", "left")

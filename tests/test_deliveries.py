@@ -13,12 +13,10 @@ from meterlake.operators.silver import silver_trips
 from meterlake.plans import maintenance
 from meterlake.plans.deliveries import DeliveryGate, Inbox, RunningDailySummary, append_report, append_to_silver
 from meterlake.plans.layers import silver_layer, store_silver, versioned_silver
-from meterlake.queries.incremental import silver_compaction
-from meterlake.queries.shared_sql import valid
 from meterlake.schemas import DELIVERY_SCHEMA, PICKUP
 from meterlake.sources.journal import Journal
 from tests.building import data_files, delivered, frame, silver, trip, values
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
 
 OLD = trip(extra=math.nan, airport_fee=None)
 LATE = trip(pulocationid=11, fare_amount=10.01)
@@ -169,17 +167,12 @@ def test_compaction_merges_files_and_survives_a_stop(spark, tmp_path, monkeypatc
     assert_same_rows(layer.read(), original)
 
     january = maintenance.month_files(layer)[1]
-    for target, files in ((january.size // 2 + 1, 2), (january.size, 1)):
-        maintenance.compact_silver(layer, target)
-        assert {month: found.files for month, found in maintenance.month_files(layer).items()} == {1: files, 4: 1}
+    for target, files in ((january.size // 2 + 1, (4, 2)), (january.size, (2, 1))):
+        assert sorted(map(tuple, maintenance.compact_silver(layer, target).collect())) == [
+            (1, 4, 54.0, OLD[PICKUP], LATE[PICKUP], *files),
+            (4, 1, 13.5, APRIL[PICKUP], APRIL[PICKUP], 1, 1),
+        ]
         assert_same_rows(layer.read(), original)
     assert len(set(layer.read().inputFiles()) & set(original.inputFiles())) == 1
     maintenance.compact_silver(layer)
     assert [version.operation for version in layer.history()] == ["append"] * 4 + ["compact"] * 2
-
-
-def test_compacting_daily_files_leaves_one_per_month(spark, small_tables):
-    per_month = f"SELECT pickup_month, count(DISTINCT delivery_date) FROM {valid('trip_deliveries')} GROUP BY 1"
-    days = run_sql(small_tables, per_month)
-    found = values(silver_compaction(spark, small_tables), "pickup_month", "files_before", "files_after")
-    assert sorted(found) == sorted((*row.values(), 1) for row in days.to_pylist())

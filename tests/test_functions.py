@@ -44,6 +44,14 @@ def test_round2_sees_through_summation_noise(spark):
     assert over(spark, noisy, numeric.round2("x")) == [1.01, 1.01, 1.0, -2.68, 1e30, None]
 
 
+def test_money_adds_up_to_the_cent_where_a_plain_sum_drifts(spark):
+    amounts = spark.range(100_001, numPartitions=1).selectExpr("if(id = 0, 5e12, 0.01D) AS x")
+    exact, plain = amounts.selectExpr(numeric.rounded_sum("x"), "round(sum(x), 2)").first()
+    assert exact == 5e12 + 1000 != plain
+    assert over(spark, [0.004, 0.004, None, 1.007], numeric.rounded_sum("x")) == [1.02]
+    assert over(spark, [], numeric.rounded_sum("x")) == [0.0]
+
+
 def test_round_ratio_rounds_half_cents_and_their_neighbours_as_they_print(spark):
     draw = random.Random(0)
     halves = [(draw.randrange(-(10**digits), 10**digits) + 0.5) / 100 for digits in range(1, 14) for _ in range(300)]
