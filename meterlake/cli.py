@@ -196,22 +196,22 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.run(args.run_id, args.retries)
 
 
-@_command("append", "input", "lake")
+@_command("append", "input", "lake", "period")
 def _append(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Add new deliveries to a versioned silver layer."""
     inbox, silver = _received(spark, args), layers.versioned_silver(spark, args.lake.silver)
     pending = inbox.dates - deliveries.included_deliveries(silver.current().marks)
-    deliveries.append_to_silver(inbox, silver)
-    return deliveries.append_report(inbox, silver, since=min(pending)) if pending else None
+    deliveries.append_to_silver(inbox, silver, _rules(args))
+    return deliveries.append_report(inbox, silver, min(pending), _rules(args)) if pending else None
 
 
-@_command("upsert-summary", "input", "lake")
+@_command("upsert-summary", "input", "lake", "period")
 def _upsert_summary(spark: SparkSession, args: Arguments) -> None:
     """Merge new deliveries into the running daily summary, which starts from bronze."""
     summary = deliveries.RunningDailySummary(spark, args.lake.running_summary)
     if not summary.exists():
-        summary.start(layers.bronze_layer(spark, args.lake.bronze).read())
-    summary.merge(_received(spark, args))
+        summary.start(layers.bronze_layer(spark, args.lake.bronze).read(), _rules(args))
+    summary.merge(_received(spark, args), _rules(args))
 
 
 @_command("gate", "input", "folder")
@@ -220,12 +220,12 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     return deliveries.DeliveryGate(spark, args.folder).admit(read_parquet(spark, args.input, DELIVERY_SCHEMA))
 
 
-@_command("backfill", "input", "lake", "year", "month")
+@_command("backfill", "input", "lake", "year", "month", "period")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild one month of silver from bronze and the late trips of all deliveries."""
     silver, bronze = layers.silver_layer(spark, args.lake.silver), layers.bronze_layer(spark, args.lake.bronze)
     delivered = read_parquet(spark, args.input, DELIVERY_SCHEMA)
-    maintenance.backfill_month(silver, bronze.read(), delivered, args.year, args.month)
+    maintenance.backfill_month(silver, bronze.read(), delivered, args.year, args.month, _rules(args))
 
 
 @_command("compact", "silver")

@@ -2,4 +2,7 @@
 
 An argument named ``silver`` holds valid trips with their features, as ``silver.silver_trips`` returns them.
 An argument named ``trips`` holds meter records that need not be valid.
+
+Most operators only describe a plan. Those that iterate, reuse an aggregate or measure a join's side run that part
+when they are called, and keep it in the cluster's checkpoint folder.
 """

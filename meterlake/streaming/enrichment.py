@@ -1,9 +1,10 @@
 """Jobs that treat each arriving trip on its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.models.tariff import MeterTariff
 from meterlake.operators.deliveries import as_bronze
 from meterlake.operators.silver import silver_trips
@@ -20,17 +21,16 @@ class SilverBuild(AppendingJob):
     schema = StructType([DELIVERY_SCHEMA["delivery_date"], *SILVER_SCHEMA])
     partition_by = ("pickup_month",)
 
-    def __init__(self, spark: SparkSession, folder: str, rules: TripRules = STANDARD_RULES) -> None:
-        super().__init__(spark, folder)
-        self.rules = rules
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return silver_trips(as_bronze(stream, keep=["delivery_date"]), self.rules)
 
 
+@dataclass
 class FareScoring(AppendingJob):
     """Scores delivered metered trips with a stored tariff, which the stream never changes."""
 
+    model_path: str
+
     table_name = "scored_trips"
     schema = (
         StructType([DELIVERY_SCHEMA[name] for name in _SCORED_COLUMNS])
@@ -38,9 +38,5 @@ class FareScoring(AppendingJob):
         .add("suspicious", BooleanType())
     )
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
-        super().__init__(spark, folder)
-        self.model_path = model_path
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return MeterTariff.load(self.spark, self.model_path).score(silver_trips(stream))
+        return MeterTariff.load(self.spark, self.model_path).score(silver_trips(stream, self.rules))

@@ -1,6 +1,8 @@
 """Jobs on the live JSON feed, which delivers each message at least once."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +11,35 @@ from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZTyp
 from meterlake.functions.clock import HOUR, clock_time, floor_to, seconds_between
 from meterlake.functions.expressions import columns
 from meterlake.functions.features import DROPOFF_SECOND, PICKUP_SECOND
-from meterlake.functions.rules import STANDARD_RULES
 from meterlake.operators.bronze import with_audit_columns
 from meterlake.operators.combine import stack
 from meterlake.operators.messages import parse_messages
 from meterlake.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
 from meterlake.session import cached, side_by_side
 from meterlake.sources.versioned import VersionedTable
-from meterlake.streaming.job import AppendingJob, MergingJob, per_trip_state
+from meterlake.streaming.job import AppendingJob, MergingJob, per_trip_state, stored_matches
 
 
+@dataclass
 class BronzeIngest(MergingJob):
     """Lands each message once: in ``bronze`` if it is readable, else with its payload in ``dead_letters``."""
 
-    def __init__(self, spark: SparkSession, folder: str, batch_label: str = "live_feed") -> None:
-        super().__init__(spark, folder)
-        self.batch_label = batch_label
-        self.bronze = VersionedTable(spark, self.path("bronze"), "vendorid", range_column="message_id")
-        self.dead_letters = VersionedTable(spark, self.path("dead_letters"), range_column="message_id")
+    batch_label: str = "live_feed"
+
+    @cached_property
+    def bronze(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("bronze"), "vendorid", range_column="message_id")
+
+    @cached_property
+    def dead_letters(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("dead_letters"), range_column="message_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(parse_messages(batch.distinct())) as messages:
             trips = messages.where("readable").drop("readable", "payload")
             unreadable = messages.where("NOT readable").selectExpr(*batch.columns)
             audited = with_audit_columns(trips, self.batch_label)
-            _append_unseen(messages, {self.bronze: audited, self.dead_letters: unreadable})
+            _append_unseen(batch.sparkSession, {self.bronze: audited, self.dead_letters: unreadable})
 
     def result(self) -> DataFrame:
         """Both tables together: one row per message, with null trip columns where it is not ``readable``."""
@@ -45,14 +51,19 @@ class BronzeIngest(MergingJob):
         )
 
 
+@dataclass
 class LateArrivals(MergingJob):
     """Records each message's delay after its drop-off. Late ones go, with their payload, to ``late``."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay_seconds: int = 2 * HOUR) -> None:
-        super().__init__(spark, folder)
-        self.is_late = f"delay_seconds > {max_delay_seconds}"
-        self.on_time = VersionedTable(spark, self.path("on_time"), range_column="message_id")
-        self.late = VersionedTable(spark, self.path("late"), range_column="message_id")
+    max_delay_seconds: int = 2 * HOUR
+
+    @cached_property
+    def on_time(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("on_time"), range_column="message_id")
+
+    @cached_property
+    def late(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("late"), range_column="message_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         timed = parse_messages(batch.distinct(), StructType([TRIP_SCHEMA[DROPOFF]])).selectExpr(
@@ -61,59 +72,59 @@ class LateArrivals(MergingJob):
             f"{seconds_between(DROPOFF, 'published_at')} AS delay_seconds",
         )
         with cached(timed) as messages:
-            on_time = messages.where(f"NOT {self.is_late}").drop("payload")
-            _append_unseen(messages, {self.on_time: on_time, self.late: messages.where(self.is_late)})
+            on_time = messages.where(f"delay_seconds <= {self.max_delay_seconds}").drop("payload")
+            late = messages.where(f"delay_seconds > {self.max_delay_seconds}")
+            _append_unseen(batch.sparkSession, {self.on_time: on_time, self.late: late})
 
     def result(self) -> DataFrame:
         """The on-time and late messages and the longest delay for each clock hour of drop-off."""
         figures = columns(
-            on_time_messages="count_if(payload IS NULL)",
-            late_messages="count(payload)",
+            on_time_messages="count_if(NOT is_late)",
+            late_messages="count_if(is_late)",
             max_delay_seconds="max(delay_seconds)",
         )
-        return stack([self.on_time.read(), self.late.read()]).groupBy("hour_start").agg(*figures)
+        on_time = self.on_time.read().selectExpr("*", "false AS is_late")
+        late = self.late.read().selectExpr("*", "true AS is_late")
+        return stack([on_time, late]).groupBy("hour_start").agg(*figures)
 
 
-def _append_unseen(messages: DataFrame, routes: Mapping[VersionedTable, DataFrame]) -> None:
+def _append_unseen(spark: SparkSession, routes: Mapping[VersionedTable, DataFrame]) -> None:
     """Append to each table those of its messages that it doesn't hold yet.
 
     Copies are exact and so always head for the same table. That makes the tables themselves the record of what
     was seen: a copy is caught however late it comes, no state grows in memory, and a repeated batch adds nothing.
-    Only the ids of earlier writes that overlap the batch's ids are read.
     """
-    span = tuple(messages.selectExpr("coalesce(min(message_id), 0)", "coalesce(max(message_id), 0)").first())
 
     def append(table: VersionedTable) -> None:
         rows = routes[table]
         if table.exists():
-            rows = rows.join(table.read(between=span).select("message_id"), "message_id", "left_anti")
+            rows = rows.join(stored_matches(table, rows, "message_id"), "message_id", "left_anti")
         table.append(rows)
         table.merge_small_writes()
 
-    side_by_side(messages.sparkSession, append, routes)
+    side_by_side(spark, append, routes)
 
 
+@dataclass
 class ClosedHours(AppendingJob):
     """Publishes each zone's valid pickups per clock hour once, when the feed has moved ``lateness`` past it.
 
     State covers only the open hours, and trips that come after their hour was closed are dropped.
     """
 
+    lateness: str = "6 hours"
+
     table_name = "hourly_pickups"
     schema = (
         StructType().add("pulocationid", IntegerType()).add("hour_start", TimestampNTZType()).add("pickups", LongType())
     )
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = "6 hours") -> None:
-        super().__init__(spark, folder)
-        self.lateness = lateness
-
     def state_settings(self) -> Mapping[str, str]:
         return per_trip_state(self.spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A pickup after its own message comes from a clock set ahead, and would close every hour up to it.
-        counts = f"{STANDARD_RULES.is_valid} AND {PICKUP} <= published_at"
+        counts = f"{self.rules.is_valid} AND {PICKUP} <= published_at"
         # A watermark needs an instant, so the wall clock is read as if it were UTC.
         pickup = f"struct(pulocationid, timestamp_seconds({PICKUP_SECOND}) AS picked_up)"
         # A generator drops the other rows, because a filter would be pushed down and parse once per condition.

@@ -2,15 +2,21 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterlake.functions.rules import STANDARD_RULES, TripRules
+from meterlake.operators.combine import MAX_BROADCAST_KEYS
 from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
 from meterlake.sources.parquet import read_parquet
 from meterlake.sources.storage import child
+from meterlake.sources.versioned import VersionedTable
 from meterlake.sources.workspace import is_single_process
 
 BATCH_MARK = "stream_batch"
@@ -26,12 +32,16 @@ _ROCKSDB = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
-    """A streaming job. Starting it again on the same folder resumes it, with no row lost or counted twice."""
+    """A streaming job. Starting it again on the same folder resumes it, with no row lost or counted twice.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
+    ``rules`` decides which trips are valid, in the jobs that ask.
+    """
+
+    spark: SparkSession
+    folder: str
+    rules: TripRules = field(default=STANDARD_RULES, kw_only=True)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -64,9 +74,9 @@ class StreamJob(ABC):
 class AppendingJob(StreamJob):
     """A job whose rows never change once written, so that Spark's file sink makes it exactly-once."""
 
-    table_name: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
+    table_name: ClassVar[str]
+    schema: ClassVar[StructType]
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -103,6 +113,17 @@ def has_batch(table: KeyedTable, batch_id: int) -> bool:
     return applied == batch_id
 
 
+def stored_matches(table: VersionedTable | KeyedTable, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose ``key``, its range column, occurs in the batch.
+
+    Only the writes that overlap the batch's keys are read. Unless the batch is huge, its keys are broadcast, and no
+    other stored row is shuffled.
+    """
+    keys = batch.select(key)
+    rows, low, high = keys.selectExpr("count(*)", f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
+    return table.read(between=(low, high)).join(F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys, key, "semi")
+
+
 def summary_state(spark: SparkSession) -> Mapping[str, str]:
     """For state of a few rows per hour: few stores, since each one costs files in every batch."""
     return {_SHUFFLE_PARTITIONS: str(min(_state_stores(spark), _MAX_SUMMARY_STORES))}

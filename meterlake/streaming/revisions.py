@@ -1,16 +1,15 @@
 """Zone totals that follow a stream of trip changes."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from meterlake.functions.expressions import as_rows, columns
 from meterlake.functions.numeric import round2
-from meterlake.functions.rules import STANDARD_RULES
-from meterlake.operators.combine import MAX_BROADCAST_KEYS
 from meterlake.operators.revisions import IS_VOID, REVISION_ORDER, latest_revisions
 from meterlake.session import cached
 from meterlake.sources.keyed import KeyedTable
-from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch
+from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch, stored_matches
 
 # Amounts are decimals, so that taking one back leaves no rounding error behind.
 _AMOUNT = "decimal(38, 12)"
@@ -23,25 +22,28 @@ class RevisedZoneTotals(MergingJob):
     trips it supersedes and adds their new amounts, so the totals are never summed from all trips again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.trips = KeyedTable(spark, self.path("trips"), ["trip_id"], REVISION_ORDER, range_column="trip_id")
-        self.totals = KeyedTable(spark, self.path("zone_totals"), ["pulocationid"])
+    @cached_property
+    def trips(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("trips"), ["trip_id"], REVISION_ORDER, range_column="trip_id")
+
+    @cached_property
+    def totals(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("zone_totals"), ["pulocationid"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
             "trip_id",
             *REVISION_ORDER,
-            f"if(NOT {IS_VOID} AND {STANDARD_RULES.is_valid}, pulocationid, NULL) AS pulocationid",
+            f"if(NOT {IS_VOID} AND {self.rules.is_valid}, pulocationid, NULL) AS pulocationid",
             f"try_cast(total_amount AS {_AMOUNT}) AS revenue",
             f"try_cast(fare_amount AS {_AMOUNT}) AS fare",
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # The totals go first: until the trips are stored too, a repeated batch must not be counted again.
         if has_batch(self.trips, batch_id):
             return
         with cached(latest_revisions(batch)) as latest:
+            # The totals go first, while the trips still show what there is to take back.
             if not has_batch(self.totals, batch_id):
                 self.totals.upsert(self._totals_after(self._changes(latest)), {BATCH_MARK: batch_id})
             self.trips.upsert(latest, {BATCH_MARK: batch_id})
@@ -58,18 +60,12 @@ class RevisedZoneTotals(MergingJob):
             )
         )
 
-    def _stored(self, latest: DataFrame) -> DataFrame:
-        """What is stored for the batch's trips. Unless the batch is huge, no other stored trip is shuffled."""
-        ids = latest.select("trip_id")
-        trips, low, high = ids.selectExpr("count(*)", "coalesce(min(trip_id), 0)", "coalesce(max(trip_id), 0)").first()
-        wanted = F.broadcast(ids) if trips <= MAX_BROADCAST_KEYS else ids
-        return self.trips.read(between=(low, high)).join(wanted, "trip_id", "left_semi")
-
     def _changes(self, latest: DataFrame) -> DataFrame:
         """For each trip of the batch, what it adds now and, negated, what it added before."""
         versions = latest.selectExpr("*", "false AS is_stored")
         if self.trips.exists():
-            versions = versions.unionByName(self._stored(latest).selectExpr("*", "true AS is_stored"))
+            stored = stored_matches(self.trips, latest, "trip_id")
+            versions = versions.unionByName(stored.selectExpr("*", "true AS is_stored"))
         version = f"max(struct({', '.join(REVISION_ORDER)}, pulocationid, revenue, fare))"
         entries = as_rows(
             {

@@ -1,6 +1,9 @@
 """Unbroken spells of pickups in each zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from meterlake.functions.clock import floor_to
 from meterlake.functions.expressions import columns
@@ -12,6 +15,7 @@ from meterlake.sources.keyed import DELETED, KeyedTable
 from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch
 
 
+@dataclass
 class BusySpells(MergingJob):
     """Keeps each zone's spells: runs of valid pickups at most ``gap_seconds`` apart.
 
@@ -20,13 +24,14 @@ class BusySpells(MergingJob):
     first. A zone's pieces and spells are then bounded by the calendar and not by its trips.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 600) -> None:
-        super().__init__(spark, folder)
-        self.gap_seconds = gap_seconds
-        self.table = KeyedTable(spark, self.path("spells"), ["pulocationid", "first_pickup"])
+    gap_seconds: int = 600
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("spells"), ["pulocationid", "first_pickup"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return silver_trips(stream).selectExpr("pulocationid", PICKUP, "total_amount")
+        return silver_trips(stream, self.rules).selectExpr("pulocationid", PICKUP, "total_amount")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):

@@ -6,15 +6,17 @@ repeated after a failure writes the same rows again and changes nothing.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import HOUR, clock_time, floor_to
 from meterlake.functions.expressions import all_of, columns, fails
 from meterlake.functions.features import PICKUP_SECOND, UNKNOWN
 from meterlake.functions.numeric import rounded_sum, to_cents
-from meterlake.functions.rules import STANDARD_RULES
 from meterlake.operators.gold import summarize_days, trip_tallies
 from meterlake.operators.silver import silver_trips
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
@@ -26,12 +28,12 @@ from meterlake.streaming.job import MergingJob, per_trip_state, summary_state
 class RunningAggregate(MergingJob):
     """A streaming aggregation whose current rows are kept in ``table``."""
 
-    table_name: str
-    keys: tuple[str, ...]
+    table_name: ClassVar[str]
+    keys: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.path(self.table_name), self.keys)
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(self.table_name), self.keys)
 
     def state_settings(self) -> Mapping[str, str]:
         return summary_state(self.spark)
@@ -50,27 +52,24 @@ class DailySummary(RunningAggregate):
     keys = ("trip_date",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return summarize_days(trip_tallies(silver_trips(stream)), "bigint(size(collect_set(pulocationid)))")
+        return summarize_days(trip_tallies(silver_trips(stream, self.rules)), "bigint(size(collect_set(pulocationid)))")
 
 
+@dataclass
 class BoroughDemand(RunningAggregate):
     """Pickups, passengers and revenue per borough over sliding wall-clock windows."""
 
+    zones: DataFrame
+    length: str = "1 hour"
+    slide: str = "15 minutes"
+
     table_name = "borough_demand"
     keys = ("borough", "window_start")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, zones: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
-    ) -> None:
-        super().__init__(spark, folder)
-        self.zones = zones
-        self.length = length
-        self.slide = slide
-
     def transform(self, stream: DataFrame) -> DataFrame:
         figures = {"trips": "count(*)", "passengers": "sum(passenger_count)", "revenue": rounded_sum("total_amount")}
         return (
-            silver_trips(stream)
+            silver_trips(stream, self.rules)
             .join(self.zones.selectExpr("locationid AS pulocationid", "borough"), "pulocationid", "left")
             .fillna({"borough": UNKNOWN})
             .groupBy("borough", F.window(PICKUP, self.length, self.slide))
@@ -79,26 +78,28 @@ class BoroughDemand(RunningAggregate):
         )
 
 
+@dataclass
 class QualityAlerts(RunningAggregate):
     """Each vendor's rejected records per window of pickup time. ``alerts`` holds the windows now in alert.
 
     A window is in alert while it has at least ``min_rows`` rows and more than half of them are invalid.
     """
 
+    window_seconds: int = 6 * HOUR
+    min_rows: int = 5
+
     table_name = "vendor_windows"
     keys = ("vendorid", "window_start")
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 6 * HOUR, min_rows: int = 5) -> None:
-        super().__init__(spark, folder)
-        self.window_seconds = window_seconds
-        self.min_rows = min_rows
-        self.alerts = KeyedTable(spark, self.path("alerts"), self.keys)
+    @cached_property
+    def alerts(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path("alerts"), self.keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Spark's own windows would drop the rows without a pickup time, which are defects too.
         return (
             stream.groupBy("vendorid", *columns(second=floor_to(PICKUP_SECOND, self.window_seconds)))
-            .agg(*columns(total_rows="count(*)", rejected_rows=f"count_if({fails(STANDARD_RULES.is_valid)})"))
+            .agg(*columns(total_rows="count(*)", rejected_rows=f"count_if({fails(self.rules.is_valid)})"))
             .selectExpr(
                 "vendorid",
                 f"{clock_time('second')} AS window_start",
