@@ -117,13 +117,13 @@ class _Network:
     def _merge_areas(self, grouping: _Grouping, tolerance: float) -> _Grouping | None:
         """Merge the areas that are each other's best partner. Such pairs are disjoint, so their gains add up."""
         members = grouping.zones.selectExpr("zone", "degree", "area", "sum(degree) OVER (PARTITION BY area) AS volume")
-        gain = f"2 * (sum(weight) - volume / {self.total} * partner_volume) / {self.total}"
+        gain = f"2 * (sum(weight) - double(volume) * partner_volume / {self.total}) / {self.total}"
         partners, best = store_and_measure(
             self.ties.join(members.drop("degree"), "zone")
             .join(members.selectExpr("zone AS other", "area AS partner", "volume AS partner_volume"), "other")
             .where("area != partner")
             .groupBy("area", "volume", "partner", "partner_volume")
-            .agg(*columns(gain=f"round({gain}, 12)"))
+            .agg(*columns(gain=gain))
             .where("gain > 0")
             .groupBy("area")
             .agg(*columns(gain="max(gain)", partner="max(struct(gain, partner)).partner")),

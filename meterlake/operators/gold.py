@@ -4,12 +4,15 @@ Each table is a roll-up of *tallies*: rows of counts and unrounded sums that can
 smallest tally. That lets one definition serve a direct query, a shared scan and an incremental update.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.expressions import columns
+from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import PICKUP_DATE, is_weekend, time_of_day
 from meterlake.functions.numeric import finite, round2, rounded_sum, sum_money
+from meterlake.operators.combine import stack
 from meterlake.sources.workspace import materialize
 
 # What one trip adds to a tally. A mean divides a sum by the count of the trips that have the value.
@@ -74,17 +77,20 @@ def in_order(table: DataFrame, name: str) -> DataFrame:
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """All four tables from a single scan of silver.
+    """All four tables from a single scan of silver, whose tallies are kept in a checkpoint."""
+    return tables_from_tallies(materialize(shared_tallies(silver)))
 
-    The scan leaves a few hundred tallies per day in a checkpoint, and the tables are rolled up from those.
-    """
+
+def shared_tallies(silver: DataFrame) -> DataFrame:
+    """Tallies by time slot and payment method, and by zone and day: a few hundred rows for each day."""
     slot = [F.col(name) for name in ("pickup_month", "pickup_day_of_week", "pickup_hour", "payment_type_desc")]
     zone_day = [F.col("trip_date"), F.col("pulocationid")]
-    tallies = materialize(
-        trip_tallies(silver)
-        .groupingSets([slot, zone_day], *slot, *zone_day)
-        .agg(*columns(is_slot="grouping(trip_date) = 1", **TALLY_SUMS))
-    )
+    groups = trip_tallies(silver).groupingSets([slot, zone_day], *slot, *zone_day)
+    return groups.agg(*columns(is_slot="grouping(trip_date) = 1", **TALLY_SUMS))
+
+
+def tables_from_tallies(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The four tables from the :func:`shared_tallies` of any number of batches of trips."""
     slots, zone_days = tallies.where("is_slot"), tallies.where("NOT is_slot")
     return {
         "hourly_stats": _by_hour(slots),
@@ -94,6 +100,19 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per gold table with its rows, trips and revenue. All four should have the same trips."""
+    return stack(
+        tables[name].selectExpr(
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"coalesce(sum({trips}), 0) AS total_trips",
+            f"{rounded_sum(revenue)} AS total_revenue",
+        )
+        for name, (trips, revenue) in GOLD_TOTALS.items()
+    )
+
+
 def trip_tallies(silver: DataFrame) -> DataFrame:
     """Each trip as a tally of one, with the columns that the gold tables group by."""
     return silver.selectExpr(

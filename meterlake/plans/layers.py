@@ -51,6 +51,10 @@ class Lake:
     def inbox(self) -> str:
         return child(self.root, "inbox")
 
+    @property
+    def tallies(self) -> str:
+        return child(self.root, "gold_tallies")
+
     @property
     def running_summary(self) -> str:
         return child(self.root, "running_daily_summary")
@@ -70,8 +74,10 @@ class CleaningReport(NamedTuple):
         return round(100 * removed / self.rows_before, 2) if self.rows_before else None
 
 
-def bronze_layer(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
+def bronze_layer(spark: SparkSession, path: str) -> ParquetTable | VersionedTable:
+    """The bronze layer in a folder: with versions if the live feed wrote it, else plain Parquet."""
+    versions = VersionedTable(spark, path, BRONZE_PARTITION)
+    return versions if versions.exists() else ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
 
 
 def versioned_silver(spark: SparkSession, path: str) -> VersionedTable:
@@ -112,7 +118,8 @@ def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, rules: TripRules = STANDARD_RULES, versioned: bool = False
 ) -> CleaningReport:
     """Replace silver with the valid trips of the stored bronze layer and their features."""
-    return store_silver(bronze_layer(spark, bronze_path).read(), silver_path, rules, versioned)
+    bronze = bronze_layer(spark, bronze_path).read().selectExpr(*BRONZE_SCHEMA.names)
+    return store_silver(bronze, silver_path, rules, versioned)
 
 
 def store_silver(
@@ -129,14 +136,13 @@ def store_silver(
 
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
-    """Replace the four gold tables with those of the stored silver layer. Returns the rows per table."""
-    return store_gold(silver_layer(spark, silver_path).read(), gold_path)
+    """Replace the four gold tables from one scan of the stored silver layer. Returns the rows per table."""
+    return store_gold(spark, gold_tables(silver_layer(spark, silver_path).read()), gold_path)
 
 
-def store_gold(silver: DataFrame, gold_path: str) -> dict[str, int]:
-    """Aggregate silver rows in one scan, and store each gold table in its order."""
-    tables = {name: in_order(rows, name) for name, rows in gold_tables(silver).items()}
-    return store_tables(silver.sparkSession, tables, gold_path)
+def store_gold(spark: SparkSession, tables: Mapping[str, DataFrame], gold_path: str) -> dict[str, int]:
+    """Store each gold table in its order."""
+    return store_tables(spark, {name: in_order(rows, name) for name, rows in tables.items()}, gold_path)
 
 
 def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:

@@ -2,11 +2,13 @@
 
 import logging
 import math
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.expressions import columns, literal
+from meterlake.functions.expressions import columns, literal, one_of
 from meterlake.functions.numeric import rounded_sum
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
@@ -14,7 +16,6 @@ from meterlake.operators.deliveries import flag_resent, new_trips
 from meterlake.operators.silver import silver_trips
 from meterlake.plans.deliveries import backfill_marks
 from meterlake.schemas import PICKUP
-from meterlake.session import defaults
 from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import VersionedTable
 from meterlake.sources.workspace import materialize
@@ -67,22 +68,26 @@ def month_files(silver: VersionedTable) -> dict[int, MonthFiles]:
 def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the months that have more files than their size calls for.
 
-    Files are merged without a shuffle. The new ones take the place of the old in a single step, and only after
-    they are found to hold as many rows. Returns each month's contents afterwards and its files before and after.
+    The new files take the place of the old in a single step, and only after they are found to hold as many rows.
+    Returns each month's contents afterwards and its files before and after.
     """
     old_files, months = silver.files(), month_files(silver)
     needed = {month: math.ceil(found.size / target_bytes) for month, found in months.items()}
-    crowded = [month for month, found in months.items() if found.files > needed[month]]
+    crowded = {month: files for month, files in needed.items() if months[month].files > files}
     if crowded:
-        trips, rows = silver.read(), sum(months[month].rows for month in crowded)
-        merged = stack(trips.where(f"pickup_month = {month}").coalesce(needed[month]) for month in crowded)
-        # Spark would otherwise give all the months that need one file to the same task.
-        with defaults(silver.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-            silver.replace_partitions(merged, crowded, operation="compact", expected_rows=rows)
+        rows = sum(months[month].rows for month in crowded)
+        silver.replace_partitions(_in_files(silver.read(), crowded), crowded, operation="compact", expected_rows=rows)
     log.info("silver: compacted months %s", sorted(crowded))
     return _describe_months(silver, old_files)
 
 
+def _in_files(trips: DataFrame, files: Mapping[int, int]) -> DataFrame:
+    """Arrange each month in one task per file. Only the months that fit a single file are shuffled."""
+    small = trips.where(one_of("pickup_month", [month for month, count in files.items() if count == 1]))
+    large = [trips.where(f"pickup_month = {month}").coalesce(count) for month, count in files.items() if count > 1]
+    return stack([small.repartitionById(12, F.expr("pickup_month - 1")), *large])
+
+
 def _describe_months(silver: VersionedTable, old_files: DataFrame) -> DataFrame:
     figures = columns(
         trips=f"count({PICKUP})",

@@ -8,10 +8,18 @@ from meterlake.functions.expressions import columns, literal
 from meterlake.functions.numeric import rounded_sum, sum_money
 from meterlake.operators import revisions
 from meterlake.operators.combine import stack
+from meterlake.operators.gold import table_totals
 from meterlake.plans import maintenance
 from meterlake.plans.billing import CurrentTrips, store_trip_history
-from meterlake.plans.deliveries import DeliveryGate, Inbox, RunningDailySummary, append_report, append_to_silver
-from meterlake.plans.layers import silver_layer, store_silver, versioned_silver
+from meterlake.plans.deliveries import (
+    DeliveryGate,
+    Inbox,
+    RunningDailySummary,
+    append_report,
+    append_to_silver,
+    update_gold,
+)
+from meterlake.plans.layers import read_gold, silver_layer, store_silver, versioned_silver
 from meterlake.queries.gold import DAILY_FIGURES
 from meterlake.queries.inputs import bronze_rows, new_lake
 from meterlake.queries.shared_sql import TRIP_COLUMN_LIST, VALID_TRIPS, featured, r2, valid
@@ -103,6 +111,29 @@ SELECT {DAILY_FIGURES},
 FROM {_OLD_AND_NEW_TRIPS} GROUP BY ALL"""
 
 
+def gold_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the deliveries to all four gold tables without a rebuild, and return each one's rows, trips and revenue."""
+    lake, history = new_lake(spark), read_table(spark, sf_dir, "raw_trips")
+    inbox = Inbox(spark, lake.inbox)
+    inbox.receive(read_table(spark, sf_dir, "trip_deliveries"), history)
+    update_gold(inbox, history, lake)
+    return table_totals(read_gold(spark, lake.gold))
+
+
+UPDATED_GOLD_TOTALS_SQL = f"""
+SELECT table_name, count(trips) AS row_count, coalesce(sum(trips), 0)::BIGINT AS total_trips,
+    {r2("coalesce(sum(revenue), 0)")} AS total_revenue
+FROM (VALUES (7, 'hourly_stats'), (11, 'location_stats'), (13, 'payment_stats'), (14, 'daily_summary'))
+    AS tables (grain, table_name)
+LEFT JOIN (
+    SELECT grouping(pickup_hour, pulocationid, payment_type_desc, trip_date) AS grain, count(*) AS trips,
+        {r2("sum(total)")} AS revenue
+    FROM {_OLD_AND_NEW_TRIPS}
+    GROUP BY GROUPING SETS (
+        (pickup_month, pickup_day_of_week, pickup_hour), pulocationid, (pickup_month, payment_type_desc), trip_date)
+) USING (grain) GROUP BY table_name"""
+
+
 def delivery_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the good deliveries, hold the bad ones back, and return each one's verdict."""
     return DeliveryGate(spark, new_workspace(spark, "gate")).admit(read_table(spark, sf_dir, "trip_deliveries"))

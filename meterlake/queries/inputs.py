@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.rules import Period
 from meterlake.operators.bronze import with_audit_columns
+from meterlake.operators.gold import gold_tables
 from meterlake.operators.silver import silver_trips
 from meterlake.plans.layers import Lake, build_gold, build_silver, ingest_bronze, store_gold, store_silver
 from meterlake.sources.tables import read_table, table_path
@@ -33,7 +34,7 @@ def new_lake(spark: SparkSession) -> Lake:
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds only the gold tables."""
     lake = new_lake(spark)
-    store_gold(valid_trips(spark, data_dir), lake.gold)
+    store_gold(spark, gold_tables(valid_trips(spark, data_dir)), lake.gold)
     return lake
 
 

@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.functions.expressions import columns, literal
-from meterlake.functions.numeric import rounded_sum
-from meterlake.operators.combine import stack
-from meterlake.operators.gold import GOLD_TOTALS
+from meterlake.operators.gold import table_totals
 from meterlake.operators.silver import with_features
 from meterlake.plans import layers, publishing
 from meterlake.queries import gold
@@ -76,18 +73,7 @@ FROM {ALL_TRIPS}"""
 
 def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the gold tables from stored silver, and return each one's rows, trips and revenue."""
-    stored = layers.read_gold(spark, lake_with_silver_and_gold(spark, sf_dir).gold)
-    return stack(
-        stored[name].agg(
-            *columns(
-                table_name=literal(name),
-                row_count="count(*)",
-                total_trips=f"coalesce(sum({trips}), 0)",
-                total_revenue=rounded_sum(revenue),
-            )
-        )
-        for name, (trips, revenue) in GOLD_TOTALS.items()
-    )
+    return table_totals(layers.read_gold(spark, lake_with_silver_and_gold(spark, sf_dir).gold))
 
 
 GOLD_TABLE_TOTALS_SQL = f"""

@@ -8,6 +8,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings worth giving a session when it is built. The command line applies them unless they are already made.
+# With a file open for each of a few partition values, a task need not sort its rows before it writes them.
+RECOMMENDED_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 

@@ -17,6 +17,7 @@ _SCORED_COLUMNS = ("delivery_date", PICKUP, DROPOFF, *ROUTE, "trip_distance", "f
 class SilverBuild(AppendingJob):
     """Cleans and enriches deliveries as they arrive, and appends them to ``silver``."""
 
+    input_schema = DELIVERY_SCHEMA
     table_name = "silver"
     schema = StructType([DELIVERY_SCHEMA["delivery_date"], *SILVER_SCHEMA])
     partition_by = ("pickup_month",)
@@ -31,6 +32,7 @@ class FareScoring(AppendingJob):
 
     model_path: str
 
+    input_schema = DELIVERY_SCHEMA
     table_name = "scored_trips"
     schema = (
         StructType([DELIVERY_SCHEMA[name] for name in _SCORED_COLUMNS])

@@ -14,7 +14,8 @@ from meterlake.functions.features import DROPOFF_SECOND, PICKUP_SECOND
 from meterlake.operators.bronze import with_audit_columns
 from meterlake.operators.combine import stack
 from meterlake.operators.messages import parse_messages
-from meterlake.schemas import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
+from meterlake.plans.layers import BRONZE_PARTITION
+from meterlake.schemas import DROPOFF, MESSAGE_SCHEMA, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
 from meterlake.session import cached, side_by_side
 from meterlake.sources.versioned import VersionedTable
 from meterlake.streaming.job import AppendingJob, MergingJob, per_trip_state, stored_matches
@@ -26,9 +27,11 @@ class BronzeIngest(MergingJob):
 
     batch_label: str = "live_feed"
 
+    input_schema = MESSAGE_SCHEMA
+
     @cached_property
     def bronze(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("bronze"), "vendorid", range_column="message_id")
+        return VersionedTable(self.spark, self.path("bronze"), BRONZE_PARTITION, range_column="message_id")
 
     @cached_property
     def dead_letters(self) -> VersionedTable:
@@ -57,6 +60,8 @@ class LateArrivals(MergingJob):
 
     max_delay_seconds: int = 2 * HOUR
 
+    input_schema = MESSAGE_SCHEMA
+
     @cached_property
     def on_time(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path("on_time"), range_column="message_id")
@@ -114,6 +119,7 @@ class ClosedHours(AppendingJob):
 
     lateness: str = "6 hours"
 
+    input_schema = MESSAGE_SCHEMA
     table_name = "hourly_pickups"
     schema = (
         StructType().add("pulocationid", IntegerType()).add("hour_start", TimestampNTZType()).add("pickups", LongType())

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.operators.combine import MAX_BROADCAST_KEYS
+from meterlake.schemas import TRIP_SCHEMA
 from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
 from meterlake.sources.parquet import read_parquet
@@ -36,13 +37,15 @@ _ROCKSDB = {
 class StreamJob(ABC):
     """A streaming job. Starting it again on the same folder resumes it, with no row lost or counted twice.
 
-    ``rules`` decides which trips are valid, in the jobs that ask.
+    ``input_schema`` has the columns that its stream must have. ``rules`` decides which trips are valid.
     """
 
     spark: SparkSession
     folder: str
     rules: TripRules = field(default=STANDARD_RULES, kw_only=True)
 
+    input_schema: ClassVar[StructType] = TRIP_SCHEMA
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""

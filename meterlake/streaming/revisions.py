@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from meterlake.functions.expressions import as_rows, columns
 from meterlake.functions.numeric import round2
 from meterlake.operators.revisions import IS_VOID, REVISION_ORDER, latest_revisions
+from meterlake.schemas import REVISION_SCHEMA
 from meterlake.session import cached
 from meterlake.sources.keyed import KeyedTable
 from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch, stored_matches
@@ -22,6 +23,8 @@ class RevisedZoneTotals(MergingJob):
     trips it supersedes and adds their new amounts, so the totals are never summed from all trips again.
     """
 
+    input_schema = REVISION_SCHEMA
+
     @cached_property
     def trips(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path("trips"), ["trip_id"], REVISION_ORDER, range_column="trip_id")

@@ -8,11 +8,18 @@ import pytest
 
 from meterlake.operators.bronze import with_audit_columns
 from meterlake.operators.deliveries import flag_resent, judge_deliveries, new_trips
-from meterlake.operators.gold import daily_summary
+from meterlake.operators.gold import daily_summary, gold_tables
 from meterlake.operators.silver import silver_trips
 from meterlake.plans import maintenance
-from meterlake.plans.deliveries import DeliveryGate, Inbox, RunningDailySummary, append_report, append_to_silver
-from meterlake.plans.layers import silver_layer, store_silver, versioned_silver
+from meterlake.plans.deliveries import (
+    DeliveryGate,
+    Inbox,
+    RunningDailySummary,
+    append_report,
+    append_to_silver,
+    update_gold,
+)
+from meterlake.plans.layers import Lake, read_gold, silver_layer, store_silver, versioned_silver
 from meterlake.schemas import DELIVERY_SCHEMA, PICKUP
 from meterlake.sources.journal import Journal
 from tests.building import data_files, delivered, frame, silver, trip, values
@@ -108,6 +115,17 @@ def test_the_running_summary_equals_a_rebuild_and_rewrites_only_dates_that_gain(
     assert values(summary.read().orderBy("trip_date"), "outcome") == ["updated", "unchanged", "inserted"]
 
 
+def test_updated_gold_equals_a_rebuild_and_reads_history_only_once(spark, tmp_path):
+    lake, history = Lake(str(tmp_path)), frame(spark, [OLD, trip(tip_amount=None)])
+    inbox, unreadable = Inbox(spark, lake.inbox), history.where("boolean(raise_error('history was read'))")
+    for offered, given in ((FIRST, history), (SECOND, unreadable), (SECOND, unreadable)):
+        inbox.receive(deliveries(spark, offered), history)
+        update_gold(inbox, given, lake)
+    rebuilt = gold_tables(silver_trips(history.union(frame(spark, [APRIL, APRIL, LATE]))))
+    for name, stored in read_gold(spark, lake.gold).items():
+        assert_same_rows(stored, rebuilt[name])
+
+
 def test_a_delivery_exactly_on_the_limits_passes(spark):
     mixes = {2: (99, 1, 25), 3: (99, 1, 26), 4: (98, 1, 0), 5: (0, 0, 1)}
     kinds = (trip(), trip(payment_type=None), INVALID)

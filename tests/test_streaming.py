@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from meterlake.operators.demand import hourly_pickups
 from meterlake.operators.messages import parse_messages
 from meterlake.operators.silver import silver_trips
+from meterlake.plans.layers import build_silver
 from meterlake.queries import streams
 from meterlake.schemas import DROPOFF, MESSAGE_SCHEMA, REVISION_SCHEMA, SILVER_SCHEMA, TRIP_SCHEMA
 from meterlake.sources.journal import Journal
@@ -166,6 +167,7 @@ def test_side_tables_keep_the_payload_of_each_message_once(spark, tmp_path):
     ingest.catch_up(stream)
     assert [row.asDict() for row in ingest.dead_letters.read().collect()] == [unreadable]
     assert all("/vendorid=1/" in path for path in ingest.bronze.read().inputFiles())
+    assert build_silver(spark, ingest.bronze.path, str(tmp_path / "silver")).rows_written == 2
 
 
 def test_hours_close_once_whatever_copies_stragglers_and_wrong_clocks_come(spark, tmp_path):
