@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from meterlake.cli import analysis, increments, layers, streams
 from meterlake.cli.options import OPTIONS
 from meterlake.session import RECOMMENDED_SETTINGS, defaults
+from meterlake.sources.parquet import write_parquet
+
+log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
 
@@ -24,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
             epilog=command.epilog,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        subcommand.set_defaults(run=command.handler)
+        subcommand.set_defaults(run=command.handler, output=None)
         for option in command.options:
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
     return parser
@@ -37,5 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"meterlake {args.command}").getOrCreate()
     with defaults(spark, RECOMMENDED_SETTINGS):
         result = args.run(spark, args)
-    if result is not None:
+    if result is None:
+        return
+    if args.output:
+        log.info("%d rows written to %s", write_parquet(result, args.output), args.output)
+    else:
         result.show(_SHOWN_ROWS, truncate=False)

@@ -14,7 +14,7 @@ from meterlake.operators.marts import revenue_trends
 from meterlake.plans import layers, validation
 from meterlake.queries.index import ready_made_queries
 from meterlake.schemas import TRIP_SCHEMA
-from meterlake.sources.parquet import read_parquet, write_parquet
+from meterlake.sources.parquet import read_parquet
 from meterlake.sources.storage import child
 
 log = logging.getLogger(__name__)
@@ -65,10 +65,6 @@ def _find_anomalies(spark: SparkSession, args: Arguments) -> None:
 
 
 @COMMANDS.add("query", "name", "data", "output", epilog=listing(ready_made_queries()))
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries."""
-    result = chosen(ready_made_queries(), args.name)(spark, args.data)
-    if not args.output:
-        return result
-    log.info("%d rows written to %s", write_parquet(result, args.output), args.output)
-    return None
+    return chosen(ready_made_queries(), args.name)(spark, args.data)

@@ -78,6 +78,12 @@ def _marts(spark: SparkSession, args: Arguments) -> None:
     serving.build_marts(spark, gold, _database(spark, args, "warehouse"), _mart_settings(args))
 
 
+@COMMANDS.add("dashboard", "warehouse", "panel", "output")
+def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show a dashboard panel's data from the warehouse."""
+    return serving.panel_data(_database(spark, args, "warehouse"), args.panel)
+
+
 @COMMANDS.add("replicate", "warehouse", "replica")
 def _replicate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the gold tables and marts to a second database and compare the two."""

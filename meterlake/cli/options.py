@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions.rules import Period, TripRules
 from meterlake.plans.layers import Lake
 from meterlake.plans.publishing import LAYERS
-from meterlake.plans.serving import MartSettings
+from meterlake.plans.serving import PANELS, MartSettings
 
 Arguments = Namespace
 Handler = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -38,6 +38,7 @@ OPTIONS = {
     "keep-versions": dict(required=True, type=int, help="how many of the latest versions must stay readable"),
     "measure": dict(action="store_true", help="read every version to find its trips and revenue"),
     "job": dict(required=True, help="one of the jobs below"),
+    "panel": dict(required=True, choices=PANELS),
     "predict": dict(required=True, choices=("fare", "duration", "tip")),
     "cutoff": dict(required=True, type=datetime.fromisoformat, help="trips from this time on are held out"),
     "name": dict(required=True, help="one of the queries below"),

@@ -33,7 +33,7 @@ def trend_totals(trends: DataFrame) -> DataFrame:
 
 def typical_fare(hourly: DataFrame) -> DataFrame:
     """One row with the mean of the hourly mean fares, in which quiet hours weigh as much as busy ones."""
-    return hourly.agg(*columns(avg_fare=round2("avg(avg_fare)")))
+    return hourly.agg(*columns(avg_fare=round2("avg(double(avg_fare))")))
 
 
 def busiest_hour(peak_hours: DataFrame) -> DataFrame:
@@ -125,20 +125,20 @@ def tier_distribution(performance: DataFrame) -> DataFrame:
     return performance.groupBy("location_tier").agg(*figures).orderBy(F.desc("zones"), "total_revenue")
 
 
-def zone_volume_revenue(performance: DataFrame, zones: DataFrame) -> DataFrame:
-    """Volume against revenue for every pickup zone, with its tier and, where it is listed, its name."""
-    return performance.join(zones, F.expr("pu_location_id = locationid"), "left").selectExpr(
-        "pu_location_id",
-        "zone_name",
-        "borough",
-        "total_pickups",
-        "total_revenue",
-        "avg_fare",
-        "revenue_per_trip",
-        "location_tier",
+def zone_volume_revenue(performance: DataFrame) -> DataFrame:
+    """Volume against revenue for every pickup zone, with its tier."""
+    return performance.selectExpr(
+        "pu_location_id", "total_pickups", "total_revenue", "avg_fare", "revenue_per_trip", "location_tier"
     )
 
 
+def with_zone_names(by_zone: DataFrame, zones: DataFrame) -> DataFrame:
+    """Put each pickup zone's name and borough after its id; null where the zone is not listed."""
+    names = zones.selectExpr("locationid AS pu_location_id", "zone_name", "borough")
+    figures = [name for name in by_zone.columns if name != "pu_location_id"]
+    return by_zone.join(names, "pu_location_id", "left").selectExpr(*names.columns, *figures)
+
+
 def payment_method_totals(insights: DataFrame) -> DataFrame:
     """Each payment method's trips and the plain mean of its monthly tip rates, lowest rate first."""
     return (

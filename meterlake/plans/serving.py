@@ -1,4 +1,4 @@
-"""From gold to the databases behind the dashboard: loading, staging views, marts and replicas."""
+"""From gold to the databases behind the dashboard: loading, staging views, marts, panels and replicas."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.expressions import columns, literal
-from meterlake.operators import marts
+from meterlake.operators import dashboard, marts
 from meterlake.operators.combine import stack
 from meterlake.operators.comparison import compare_rows
 from meterlake.operators.staging import conformed, staged
@@ -35,6 +35,20 @@ SERVED_TABLES = (
     *((MART_SCHEMA_NAME, name) for name in MART_SOURCES),
 )
 
+# Each dashboard panel's operator and the served tables that it takes.
+PANELS = {
+    "dashboard_kpis": (dashboard.headline_figures, ["mart_revenue_trends", "hourly_stats", "mart_peak_hours"]),
+    "hourly_weekday_weekend": (dashboard.weekday_weekend_hours, ["mart_peak_hours"]),
+    "demand_mix": (dashboard.demand_mix, ["mart_peak_hours"]),
+    "daily_trend": (dashboard.daily_trend, ["mart_revenue_trends"]),
+    "revenue_change_direction": (dashboard.revenue_changes, ["mart_revenue_trends"]),
+    "top_zones": (dashboard.top_zones, ["mart_location_performance"]),
+    "tier_distribution": (dashboard.tier_distribution, ["mart_location_performance"]),
+    "zone_volume_revenue": (dashboard.zone_volume_revenue, ["mart_location_performance"]),
+    "payment_method_totals": (dashboard.payment_method_totals, ["mart_payment_insights"]),
+    "payment_monthly": (dashboard.payment_monthly, ["mart_payment_insights"]),
+}
+
 
 @dataclass(frozen=True)
 class MartSettings:
@@ -88,6 +102,13 @@ def build_marts(
     return _store(spark, tables, warehouse, MART_SCHEMA_NAME)
 
 
+def panel_data(warehouse: Warehouse, panel: str) -> DataFrame:
+    """The data of a dashboard panel from a warehouse's stored tables, without reading a single trip."""
+    operator, tables = PANELS[panel]
+    schemas = {table: schema for schema, table in SERVED_TABLES}
+    return operator(*(warehouse.read(schemas[table], table) for table in tables))
+
+
 def replicate(
     spark: SparkSession, source: Warehouse, target: Warehouse, tables: Iterable[tuple[str, str]] = SERVED_TABLES
 ) -> dict[tuple[str, str], int]:

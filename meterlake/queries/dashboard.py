@@ -104,8 +104,8 @@ FROM ({marts.MART_LOCATION_PERFORMANCE_SQL}) GROUP BY ALL"""
 
 def zone_volume_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Volume against revenue for every pickup zone, with its tier and name."""
-    zones = read_table(spark, sf_dir, "zone_lookup")
-    return dashboard.zone_volume_revenue(marts.mart_location_performance(spark, sf_dir), zones)
+    by_zone = dashboard.zone_volume_revenue(marts.mart_location_performance(spark, sf_dir))
+    return dashboard.with_zone_names(by_zone, read_table(spark, sf_dir, "zone_lookup"))
 
 
 ZONE_VOLUME_REVENUE_SQL = f"""
