@@ -7,7 +7,7 @@ from meterlake.operators.constraints import run_column_tests
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.marts import revenue_trends
 from meterlake.operators.sampling import estimate_pass_rates
-from meterlake.operators.silver import archived_silver_trips
+from meterlake.operators.silver import archived_silver_trips, silver_trips
 from meterlake.plans import validation
 from meterlake.plans.layers import read_gold
 from meterlake.queries.gold import DAILY_SUMMARY_SQL
@@ -53,27 +53,42 @@ def quality_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_rows(valid_trips(spark, sf_dir))
 
 
-QUALITY_SILVER_SQL = f"""
-SELECT check_name,
+_CHECK_COUNTS = """count(*) AS total_rows,
+    count(*) FILTER (fare > 0) AS "fare_amount is positive",
+    count(*) FILTER (miles > 0) AS "trip_distance is positive",
+    count(*) FILTER (miles < 500) AS "trip_distance under 500 miles",
+    count(*) FILTER (passenger_count BETWEEN 1 AND 8) AS "passenger_count between 1 and 8",
+    count(*) FILTER (total > 0) AS "total_amount is positive",
+    count(pickup) AS "tpep_pickup_datetime not null",
+    count(dropoff) AS "tpep_dropoff_datetime not null",
+    count(*) FILTER (trip_seconds > 0) AS "trip_duration_minutes is positive",
+    count(*) FILTER (trip_seconds < 10800) AS "trip_duration under 180 minutes",
+    count(*) FILTER (speed_mph < 150) AS "speed_mph under 150",
+    count(pulocationid) AS "PULocationID not null",
+    count(*) FILTER (payment_type BETWEEN 1 AND 6) AS "payment_type is valid code",
+    count(*) FILTER (tip_percentage BETWEEN 0 AND 200) AS "tip_percentage between 0 and 200"
+"""
+_CHECK_RESULTS = f"""check_name,
     if(100 * passing_rows >= if(check_name LIKE 'payment%', 99, 100) * total_rows, 'PASS', 'FAIL') AS status,
-    passing_rows, total_rows, {r2("100 * passing_rows / nullif(total_rows, 0)")} AS pass_rate_pct
-FROM (UNPIVOT (
-    SELECT count(*) AS total_rows,
-        count(*) FILTER (fare > 0) AS "fare_amount is positive",
-        count(*) FILTER (miles > 0) AS "trip_distance is positive",
-        count(*) FILTER (miles < 500) AS "trip_distance under 500 miles",
-        count(*) FILTER (passenger_count BETWEEN 1 AND 8) AS "passenger_count between 1 and 8",
-        count(*) FILTER (total > 0) AS "total_amount is positive",
-        count(pickup) AS "tpep_pickup_datetime not null",
-        count(dropoff) AS "tpep_dropoff_datetime not null",
-        count(*) FILTER (trip_seconds > 0) AS "trip_duration_minutes is positive",
-        count(*) FILTER (trip_seconds < 10800) AS "trip_duration under 180 minutes",
-        count(*) FILTER (speed_mph < 150) AS "speed_mph under 150",
-        count(pulocationid) AS "PULocationID not null",
-        count(*) FILTER (payment_type BETWEEN 1 AND 6) AS "payment_type is valid code",
-        count(*) FILTER (tip_percentage BETWEEN 0 AND 200) AS "tip_percentage between 0 and 200"
-    FROM {VALID_TRIPS}
-) ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME check_name VALUE passing_rows)"""
+    passing_rows, total_rows, {r2("100 * passing_rows / nullif(total_rows, 0)")} AS pass_rate_pct"""
+QUALITY_SILVER_SQL = f"""
+SELECT {_CHECK_RESULTS} FROM (
+    UNPIVOT (SELECT {_CHECK_COUNTS} FROM {VALID_TRIPS})
+    ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME check_name VALUE passing_rows)"""
+
+
+def delivery_check_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The row checks of each delivery's valid trips, showing when a check broke and when it recovered."""
+    return quality.check_history(silver_trips(read_table(spark, sf_dir, "trip_deliveries")), "delivery_date")
+
+
+DELIVERY_CHECK_HISTORY_SQL = f"""
+SELECT *, CASE lag(status) OVER (PARTITION BY check_name ORDER BY delivery_date) || ' to ' || status
+    WHEN 'PASS to FAIL' THEN 'broke' WHEN 'FAIL to PASS' THEN 'recovered' END AS change
+FROM (
+    SELECT delivery_date, {_CHECK_RESULTS} FROM (
+        UNPIVOT (SELECT delivery_date, {_CHECK_COUNTS} FROM {valid("trip_deliveries")} GROUP BY ALL)
+        ON COLUMNS(* EXCLUDE (delivery_date, total_rows)) INTO NAME check_name VALUE passing_rows))"""
 
 
 def quality_daily(spark: SparkSession, sf_dir: str) -> DataFrame:

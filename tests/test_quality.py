@@ -33,6 +33,11 @@ def test_a_single_failure_fails_even_if_the_rate_rounds_to_100(spark):
     assert tuple(result) == ("positive", "FAIL", 99_999, 100_000, 100.0)
 
 
+def test_a_checks_history_marks_only_the_changes(spark):
+    history = quality.check_history(spark.range(5), "id", [quality.RowCheck("calm", "id IN (1, 4)")])
+    assert values(history.orderBy("id"), "change") == [None, "recovered", "broke", None, "recovered"]
+
+
 def test_row_checks_catch_what_cleaning_should_have_removed(spark):
     broken = frame(spark, [{"fare_amount": math.nan, "total_amount": math.inf}], silver(spark, []).schema.toNullable())
     assert set(values(quality.check_rows(broken), "status", "passing_rows")) == {("FAIL", 0)}
