@@ -147,13 +147,13 @@ def stream_zone_busy_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BUSY_SPELLS_SQL = f"""
 WITH marked AS (
-    SELECT pulocationid, tpep_pickup_datetime AS moment, total,
+    SELECT pulocationid, moment, count(*) AS pickups, sum(total) AS billed,
         moment > lag(moment) OVER (PARTITION BY pulocationid ORDER BY moment) + INTERVAL 10 MINUTES AS opens
-    FROM {VALID_TRIPS}
+    FROM (SELECT *, tpep_pickup_datetime AS moment FROM {VALID_TRIPS}) GROUP BY pulocationid, moment
 )
-SELECT pulocationid, min(moment) AS first_pickup, max(moment) AS last_pickup, count(*) AS trips,
-    {r2("sum(total)")} AS revenue
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY pulocationid ORDER BY moment) AS spell FROM marked)
+SELECT pulocationid, min(moment) AS first_pickup, max(moment) AS last_pickup, sum(pickups)::BIGINT AS trips,
+    {r2("sum(billed)")} AS revenue
+FROM (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY pulocationid ORDER BY moment) AS spell FROM marked)
 GROUP BY pulocationid, spell"""
 
 
