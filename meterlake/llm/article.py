@@ -82,7 +82,8 @@ def _marked(page: Outline, own: Measure) -> Iterable[Element]:
     """The elements that say they are furniture, but for wrappers such as ``<div class="has-sidebar">``."""
     is_declared = _covered(page, filter(_declares_content, page.elements))
     landmarks = _totals(_covered(page, (e for e in page.elements if e.tag in ("h1", "main"))))
-    notices = {e.first for e in page.elements if e.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(page.blocks[e.first])}
+    headings = (element.first for element in page.elements if element.tag in HEADINGS)
+    notices = {block for block in headings if _FURNITURE_HEADING.fullmatch(page.blocks[block])}
     whole = page.elements[0]
     for element in page.elements:
         words = {word.lower() for word in _NAME_WORD.findall(element.names)}

@@ -142,7 +142,8 @@ def _bridged(
         edits = None
         if gap <= max_gap:
             affordable = floor(min(edit_share * gap + PATIENCE, edit_share * joined.length - part.edits))
-            edits = edit_distance(words[part.end : match.start], source[part.source_end : match.source_start], affordable)
+            skipped = words[part.end : match.start], source[part.source_end : match.source_start]
+            edits = edit_distance(*skipped, affordable)
         if edits is None:
             yield part
             part = match

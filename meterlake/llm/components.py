@@ -44,5 +44,5 @@ def stars(links: np.ndarray) -> np.ndarray:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour. It is stored, because Spark splits no hot key in a join with a fresh aggregate."""
+    """Each node's smallest neighbour. It is stored, as Spark splits no hot key in a join with a fresh aggregate."""
     return store(edges.groupBy("node").agg(*columns(lowest="min(root)")))

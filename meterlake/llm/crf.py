@@ -21,7 +21,7 @@ Features = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """``weights`` score a word's ``features`` for tag 1. The rows of ``transitions`` leave tag 0, tag 1 and the start."""
+    """``weights`` score a word's ``features`` for tag 1. Rows of ``transitions`` leave tag 0, tag 1 and the start."""
 
     features: Features
     weights: dict[str, float]

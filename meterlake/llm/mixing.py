@@ -66,7 +66,8 @@ def plan_mix(
     )
     budget = corpus["words"] if budget is None else budget
     targets = broadcast_if_small(_targets(sizes, weights, budget, max_epochs))
-    shuffled = with_running_total(sizes.where("size > 0"), "in_epoch", "size", ["draw", "row_key", "row_no"], ["source"])
+    shuffle = ["draw", "row_key", "row_no"]
+    shuffled = with_running_total(sizes.where("size > 0"), "in_epoch", "size", shuffle, within=["source"])
     queued = (
         left_join_null_safe(shuffled, targets, ["source"])
         .selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")

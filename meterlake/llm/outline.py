@@ -16,7 +16,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements of the HTML standard: those that start a new block, have no end tag, or show no running text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    " form header hgroup html legend li main menu nav ol p pre section summary"
+    " table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist label noscript object select svg template video".split())
@@ -61,7 +62,7 @@ class Element:
 
 @dataclass
 class Outline:
-    """A page's ``blocks``, how many characters of each are ``linked``, and the ``elements`` with text, parents first."""
+    """A page's ``blocks``, how many characters of each are ``linked``, and its non-empty ``elements`` in order."""
 
     blocks: list[str] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)

@@ -76,7 +76,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, packing: Packin
         group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = np.array(first_fit(group["length"].to_pylist(), packing.capacity), np.int64).T
         sequence_ids = (group["group_no"].to_numpy() << 32) + bins
-        return group.drop_columns("group_no").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = group.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return placed.drop_columns("group_no")
 
     grouped = _in_random_groups(pieces, counted["rows"], packing).groupBy("group_no")
     return grouped.applyInArrow(pack_group, f"{_PIECES}, sequence_id long, offset long")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterlake.functions.expressions import columns
+from meterlake.functions.expressions import as_rows, columns
 from meterlake.llm.batches import from_text, map_slices
 from meterlake.llm.components import connected_components, stars
 from meterlake.llm.frames import ROW_KEY, fetch_rows, store
@@ -93,10 +93,10 @@ def hamming_components(fingerprints: DataFrame, settings: SimHash = SimHash()) -
         .agg(*columns(members="collect_list(fingerprint)"))
         .select("key", "members")
     )
-    balls = [F.struct(F.expr(key).alias("own"), F.lit(flips).cast("array<long>").alias("ball")) for key, flips in tables]
+    balls = as_rows({"own": key, "ball": f"array({', '.join(f'{flip}L' for flip in ball)})"} for key, ball in tables)
     # Of two keys in each other's ball, only the greater needs to look up the smaller.
     lookups = (
-        distinct.select("fingerprint", F.inline(F.array(*balls)))
+        distinct.selectExpr("fingerprint", balls)
         .selectExpr("fingerprint", "own", "explode(ball) AS flips")
         .where("own ^ flips <= own")
         .selectExpr("fingerprint", "own ^ flips AS key")

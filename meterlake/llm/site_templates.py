@@ -61,7 +61,9 @@ def find_templates(
         .where(F.col("pages") >= recurring.pages)
     )
     hosts = counts.where(F.col("subtree") == _ANY_PAGE).selectExpr("host", "pages AS host_pages")
-    lists = columns(recurring="collect_list(subtree)", pervasive=f"collect_list(if({pervasive.condition}, subtree, NULL))")
+    lists = columns(
+        recurring="collect_list(subtree)", pervasive=f"collect_list(subtree) FILTER (WHERE {pervasive.condition})"
+    )
     frequent = counts.where(F.col("subtree") != _ANY_PAGE).join(hosts, "host").where(recurring.condition)
     # Stored first, because Spark would not split a hot host in a join that feeds a grouping by host.
     return store(frequent).groupBy("host").agg(*lists)

@@ -54,7 +54,7 @@ class Vocabulary:
 
         if self.merge_ranks is None:
             return general
-        fast = tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.merge_ranks, special_tokens={})
+        fast = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.merge_ranks, special_tokens={})
         endless_space = re.compile(rf"(?<!\s)\s{{{_MAX_SPACES}}}")
 
         def encode(text: str) -> np.ndarray:

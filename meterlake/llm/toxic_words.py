@@ -133,8 +133,11 @@ def _occurrences(lexicon: list[str], texts: list[bytes]) -> list[list[tuple[int,
     vocabulary, _ = indexed_words(sequences)
     owner, cue = cues(vocabulary)
     listed = set(vocabulary.take(pc.filter(owner, pc.is_in(cue, pa.array(lexicon, pa.string())))).to_pylist())
-    searched = ("" if listed.isdisjoint(words) else text.decode(errors="replace") for text, words in zip(texts, sequences))
-    return [[token.span() for token in TOKEN.finditer(text) if token[0] in listed] for text in searched]
+
+    def places(text: bytes) -> list[tuple[int, int]]:
+        return [token.span() for token in TOKEN.finditer(text.decode(errors="replace")) if token[0] in listed]
+
+    return [[] if listed.isdisjoint(words) else places(text) for text, words in zip(texts, sequences)]
 
 
 def _least_shingle(text: bytes) -> int:

@@ -19,8 +19,8 @@ from meterlake.llm.frames import store, store_and_measure
 from meterlake.llm.mtree import NO_SCORE, MTree
 
 _INDEX = (
-    "tree long, ids array<long>, vectors array<long>, "
-    "pages array<struct<member: array<long>, child: array<long>, radius: array<double>, parent_distance: array<double>>>"
+    "tree long, ids array<long>, vectors array<long>, pages array<struct<"
+    "member: array<long>, child: array<long>, radius: array<double>, parent_distance: array<double>>>"
 )
 
 
