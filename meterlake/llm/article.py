@@ -81,7 +81,8 @@ def main_text(page: Outline, recurring: Container[int], pervasive: Container[int
 def _marked(page: Outline, own: Measure) -> Iterable[Element]:
     """The elements that say they are furniture, but for wrappers such as ``<div class="has-sidebar">``."""
     is_declared = _covered(page, filter(_declares_content, page.elements))
-    landmarks = _totals(_covered(page, (e for e in page.elements if e.tag in ("h1", "main"))))
+    openings = {element.first for element in page.elements if element.tag in ("h1", "main")}
+    landmarks = _totals(block in openings for block in range(len(page.blocks)))
     headings = (element.first for element in page.elements if element.tag in HEADINGS)
     notices = {block for block in headings if _FURNITURE_HEADING.fullmatch(page.blocks[block])}
     whole = page.elements[0]
