@@ -59,25 +59,40 @@ def congestion_by_hour(silver: DataFrame, quiet_until_hour: int = 6, min_quiet_t
     """How much longer trips take in each weekday and weekend hour than at their route's own pace at night.
 
     A mean speed also moves when the mix of routes does, such as with airport runs at dawn; this ratio does not.
-    It covers the routes with at least ``min_quiet_trips`` pickups between midnight and ``quiet_until_hour``.
+    Every trip counts: a route with fewer than ``min_quiet_trips`` pickups between midnight and ``quiet_until_hour``
+    takes the night pace of trips with as many whole miles, or else of all trips. Without any trip at night, the
+    index and the delay are null.
     """
 
-    def at_night(measure: str) -> str:
-        return f"sum(if(pickup_hour < {quiet_until_hour}, {measure}, 0)) OVER (PARTITION BY {', '.join(ROUTE)})"
+    def at_night(measure: str, window: str) -> str:
+        return f"sum(if(pickup_hour < {quiet_until_hour}, {measure}, 0)) OVER ({window})"
 
-    free_flow = columns(
-        quiet_trips=at_night("trips"), free_seconds=f"miles * try_divide({at_night('seconds')}, {at_night('miles')})"
+    def night_pace(window: str) -> str:
+        return f"try_divide({at_night('seconds', window)}, {at_night('miles', window)})"
+
+    on_route, cell = f"PARTITION BY {', '.join(ROUTE)}", ["is_weekend", "pickup_hour", "whole_miles"]
+    totals = columns(
+        trips="sum(trips)",
+        seconds="sum(seconds)",
+        miles="sum(miles)",
+        paced_seconds="coalesce(sum(miles * pace), 0)",
+        unpaced_miles="sum(if(pace IS NULL, miles, 0))",
     )
+    own_pace = f"if({at_night('trips', on_route)} >= {min_quiet_trips}, {night_pace(on_route)}, NULL)"
+    general_pace = f"coalesce({night_pace('PARTITION BY whole_miles')}, {night_pace('')})"
     figures = columns(
         trips="sum(trips)",
         travel_time_index="sum(seconds) / sum(free_seconds)",
         delay_hours="sum(seconds - free_seconds) / 3600",
     )
     return (
-        silver.groupBy(*ROUTE, "is_weekend", "pickup_hour")
+        silver.selectExpr("*", "floor(trip_distance) AS whole_miles")
+        .groupBy(*ROUTE, *cell)
         .agg(*columns(trips="count(*)", seconds=f"sum({TRIP_SECONDS})", miles="sum(trip_distance)"))
-        .select("*", *free_flow)
-        .where(f"quiet_trips >= {min_quiet_trips}")
+        .selectExpr("*", f"{own_pace} AS pace")
+        .groupBy(*cell)
+        .agg(*totals)
+        .selectExpr("*", f"paced_seconds + unpaced_miles * {general_pace} AS free_seconds")
         .groupBy("is_weekend", "pickup_hour")
         .agg(*figures)
     )

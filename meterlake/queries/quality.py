@@ -181,16 +181,18 @@ WITH rides AS (
     FROM rides GROUP BY vendorid
 ), short_days AS (
     SELECT calendar.vendorid, trip_date, mean_total, count(*) FILTER (rides.vendorid = calendar.vendorid) AS seen,
-        count(*) FILTER (rides.vendorid != calendar.vendorid) * own / nullif(others, 0) AS expected
+        count(*) FILTER (rides.vendorid != calendar.vendorid) * own / nullif(others, 0) AS expected,
+        count(*) * own / nullif(others, 0) AS variance
     FROM calendar JOIN rides USING (trip_date) GROUP BY 1, 2, 3, own, others HAVING 2 * seen < expected
 ), run_starts AS (
     SELECT vendorid, trip_date AS first_date FROM short_days
     QUALIFY lag(trip_date) OVER (PARTITION BY vendorid ORDER BY trip_date) IS DISTINCT FROM trip_date - 1
 )
 SELECT day.vendorid, first_date, max(trip_date) AS last_date, sum(seen)::BIGINT AS trips,
-    {r2("sum(expected - seen)")} AS missing_trips, {r2("sum((expected - seen) * mean_total)")} AS missing_revenue
+    {r2("sum(expected - seen)")} AS missing_trips, {r2("sum((expected - seen) * mean_total)")} AS missing_revenue,
+    {r2("sum(expected - seen) / sqrt(sum(variance))")} AS sigmas, sigmas >= 4 AS beyond_chance
 FROM short_days day ASOF JOIN run_starts ON day.vendorid = run_starts.vendorid AND trip_date >= first_date
-GROUP BY 1, 2 HAVING missing_trips >= 20"""
+GROUP BY 1, 2"""
 
 
 def duplicate_trips(spark: SparkSession, sf_dir: str) -> DataFrame:

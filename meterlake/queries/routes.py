@@ -48,13 +48,20 @@ def congestion_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONGESTION_BY_HOUR_SQL = f"""
-WITH rides AS {VALID_TRIPS}, at_night AS (
+WITH rides AS (SELECT *, floor(miles) AS band FROM {VALID_TRIPS}), at_night AS (
+    FROM rides WHERE pickup_hour < 6
+), by_route AS (
     SELECT pulocationid, dolocationid, sum(trip_seconds) / sum(miles) AS pace
-    FROM rides WHERE pickup_hour < 6 GROUP BY ALL HAVING count(*) >= 3
+    FROM at_night GROUP BY ALL HAVING count(*) >= 3
+), by_band AS (
+    SELECT band, sum(trip_seconds) / sum(miles) AS pace FROM at_night GROUP BY ALL
+), paced AS (
+    SELECT rides.*, coalesce(by_route.pace, by_band.pace, (SELECT sum(trip_seconds) / sum(miles) FROM at_night)) AS pace
+    FROM rides LEFT JOIN by_route USING (pulocationid, dolocationid) LEFT JOIN by_band USING (band)
 )
 SELECT is_weekend, pickup_hour, count(*) AS trips, sum(trip_seconds) / sum(miles * pace) AS travel_time_index,
     sum(trip_seconds - miles * pace) / 3600 AS delay_hours
-FROM rides JOIN at_night USING (pulocationid, dolocationid) GROUP BY ALL"""
+FROM paced GROUP BY ALL"""
 
 
 def borough_flows(spark: SparkSession, sf_dir: str) -> DataFrame:

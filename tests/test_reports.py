@@ -22,7 +22,14 @@ def test_an_outage_is_one_vendors_shortfall_and_not_a_quiet_day(spark):
         for _ in range(count)
     ]
     outages = audits.vendor_outages(silver(spark, records), Period.month(2024, 1))
-    assert rows(outages) == [(1, date(2024, 1, 2), date(2024, 1, 3), 2, 38.0, 38 * 13.5)]
+    assert rows(outages) == [(1, date(2024, 1, 2), date(2024, 1, 3), 2, 38.0, 38 * 13.5, 5.86, True)]
+
+
+def test_a_small_shortfall_is_listed_but_may_be_chance(spark):
+    counts = {(1, 1): 1, (1, 2): 3, (2, 1): 3, (2, 2): 1}
+    records = [trip(datetime(2024, 1, day), vendorid=vendor) for (vendor, day), n in counts.items() for _ in range(n)]
+    runs = audits.vendor_outages(silver(spark, records), Period.month(2024, 1))
+    assert values(runs, "missing_trips", "sigmas", "beyond_chance") == [(2.0, 1.0, False)] * 2
 
 
 def test_volume_mix_and_price_add_up_to_the_change(spark):
@@ -36,10 +43,17 @@ def test_volume_mix_and_price_add_up_to_the_change(spark):
 
 def test_congestion_compares_each_route_with_itself(spark):
     night = [trip(datetime(2024, 1, 8, 3), seconds=300)] * 3
-    day = [trip(seconds=600), trip(seconds=1200, trip_distance=4.0), trip(seconds=9000, dolocationid=21)]
+    day = [trip(seconds=600), trip(seconds=1200, trip_distance=4.0)]
     assert rows(routes.congestion_by_hour(silver(spark, night + day))) == [(0, 3, 3, 1.0, 0.0), (0, 12, 2, 2.0, 0.25)]
 
 
+def test_a_route_without_night_trips_takes_the_pace_of_similar_trips_or_of_all(spark):
+    night = [trip(datetime(2024, 1, 8, 3), seconds=400), trip(datetime(2024, 1, 8, 3), seconds=800, trip_distance=8.0)]
+    similar, unlike = trip(seconds=1300, dolocationid=21), trip(datetime(2024, 1, 8, 13), 2400, trip_distance=5.0)
+    hours = routes.congestion_by_hour(silver(spark, [*night, similar, unlike]))
+    assert rows(hours) == [(0, 3, 2, 1.0, 0.0), (0, 12, 1, 3.25, 0.25), (0, 13, 1, 4.0, 0.5)]
+
+
 def test_a_reversal_cancels_one_charge_at_most(spark):
     charge, reversal = trip(vendorid=None), trip(vendorid=None, fare_amount=-10.0, total_amount=-13.5)
     records = [charge] * 3 + [reversal] * 2 + [trip(total_amount=20.0)] + [trip(total_amount=-20.0)] * 2
