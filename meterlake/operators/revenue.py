@@ -6,7 +6,7 @@ from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import PICKUP_DATE
 from meterlake.functions.numeric import finite, percent, round2, rounded_sum, sum_money
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import broadcast_if_small, stack
 from meterlake.operators.quantiles import rank_values_in_bands
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 
@@ -67,20 +67,32 @@ def net_revenue(trips: DataFrame, rules: TripRules = STANDARD_RULES) -> DataFram
     """Daily revenue less the valid trips that a reversal cancels.
 
     A reversal is a record with a negative total. It cancels one valid trip with the same vendor, times and
-    zones and the opposite total. Both are counted under that key, so no pairs are ever formed.
+    zones and the opposite total. Both are counted under that key, so no pairs are ever formed. Trips whose key has
+    the hash of no reversal are only totalled by date, in the task that reads them if those hashes can be broadcast.
     """
+    bill = f"struct(vendorid, {PICKUP}, {DROPOFF}, {', '.join(ROUTE)}, abs(total_amount) AS amount)"
+    is_reversal = f"{finite('total_amount')} < 0"
+    hashed = trips.where(f"{PICKUP} IS NOT NULL").selectExpr("*", f"xxhash64({bill}) AS bill_hash")
+    disputed = hashed.where("total_amount < 0").selectExpr("bill_hash", "true AS is_disputed").distinct()
     bills = (
-        trips.where(f"{PICKUP} IS NOT NULL AND ({finite('total_amount')} < 0 OR {rules.is_valid})")
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, *columns(amount="abs(total_amount)"))
-        .agg(*columns(charged="count_if(total_amount > 0)", reversed="count_if(total_amount < 0)"))
+        hashed.where(f"{is_reversal} OR {rules.is_valid}")
+        .join(broadcast_if_small(disputed), "bill_hash", "left")
+        .groupBy(*columns(trip_date=PICKUP_DATE, bill=f"if(is_disputed, {bill}, NULL)"))
+        .agg(
+            *columns(
+                charged="count_if(total_amount > 0)",
+                reversed="count_if(total_amount < 0)",
+                gross=sum_money("greatest(total_amount, 0)"),
+            )
+        )
     )
-    days = bills.groupBy(*columns(trip_date=PICKUP_DATE)).agg(
+    days = bills.groupBy("trip_date").agg(
         *columns(
             trips="sum(charged)",
             reversals="sum(reversed)",
             cancelled_trips="sum(least(charged, reversed))",
-            gross_revenue=rounded_sum("charged * amount"),
-            cancelled_revenue=rounded_sum("least(charged, reversed) * amount"),
+            gross_revenue=rounded_sum("gross"),
+            cancelled_revenue=rounded_sum("least(charged, reversed) * bill.amount"),
         )
     )
     return days.selectExpr("*", f"{round2('gross_revenue - cancelled_revenue')} AS net_revenue")
