@@ -74,10 +74,9 @@ class CleaningReport(NamedTuple):
         return round(100 * removed / self.rows_before, 2) if self.rows_before else None
 
 
-def bronze_layer(spark: SparkSession, path: str) -> ParquetTable | VersionedTable:
-    """The bronze layer in a folder: with versions if the live feed wrote it, else plain Parquet."""
-    versions = VersionedTable(spark, path, BRONZE_PARTITION)
-    return versions if versions.exists() else ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
+def bronze_layer(spark: SparkSession, path: str) -> ParquetTable:
+    """The bronze layer in a folder, whether a batch or the live feed wrote it."""
+    return ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
 
 
 def versioned_silver(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,10 +1,13 @@
 """Tables that take inserts, updates and deletes by key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.operators.combine import MAX_BROADCAST_KEYS
 from meterlake.sources.versioned import WRITE_ID, Version, VersionedTable
 
 DELETED = "is_deleted"
@@ -43,13 +46,20 @@ class KeyedTable:
         """What the writers have recorded about the input applied so far."""
         return self.versions.current().marks
 
-    def read(self, between: tuple[int, int] | None = None) -> DataFrame:
-        """The current rows. ``between`` bounds the range column."""
-        return self._newest(self.versions.current(), between).where(f"NOT {DELETED}").drop(DELETED)
+    def read(
+        self, between: tuple[int, int] | None = None, sift: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows. ``between`` bounds the range column.
 
-    def replace(self, rows: DataFrame) -> int:
-        """Start over with these rows, one per key. Returns the rows written."""
-        return self.versions.replace(_with_deletion_flag(rows))
+        ``sift`` narrows the stored rows before any is shuffled. If it keeps a row, it must keep that key's newer ones.
+        """
+        version = self.versions.current()
+        rows = self._ranked(sift(self.versions.scan(version, between))) if sift else self._newest(version, between)
+        return rows.where(f"NOT {DELETED}").drop(DELETED)
+
+    def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
+        """Start over with these rows, one per key, and marks. Returns the rows written."""
+        return self.versions.replace(_with_deletion_flag(rows), marks)
 
     def upsert(self, changes: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Apply changes, one per key, all at once. A true ``is_deleted`` column deletes the key."""
@@ -65,12 +75,21 @@ class KeyedTable:
             self.versions.fold(0, self._newest)
 
     def _newest(self, version: Version, between: tuple[int, int] | None = None) -> DataFrame:
-        rows = self.versions.scan(version, between)
-        if len(version.writes) > 1:
-            order = ", ".join(f"{name} DESC" for name in (*self.newest_by, WRITE_ID))
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
-            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
-        return rows.drop(WRITE_ID)
+        """Each key's newest row. While the later writes are small, only the keys that they touch are shuffled."""
+        rows, key = self.versions.scan(version, between), self.versions.range_column
+        later = replace(version, writes=version.writes[1:])
+        if not later.writes:
+            return rows.drop(WRITE_ID)
+        if key is None or sum(write.rows for write in later.writes) > MAX_BROADCAST_KEYS:
+            return self._ranked(rows)
+        touched = F.broadcast(self.versions.scan(later, between).selectExpr(f"{key} AS _touched"))
+        settled, changed = (rows.join(touched, F.expr(f"{key} = _touched"), how) for how in ("anti", "semi"))
+        return settled.drop(WRITE_ID).union(self._ranked(changed))
+
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        order = ", ".join(f"{name} DESC" for name in (*self.newest_by, WRITE_ID))
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order})"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age", WRITE_ID)
 
 
 def _with_deletion_flag(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,10 @@ class ParquetTable:
     schema: StructType
     partition_by: str
 
+    def exists(self) -> bool:
+        """True once the table has a partition."""
+        return Folder(self.spark, self.path).count(f"{self.partition_by}=*") > 0
+
     def read(self) -> DataFrame:
         """The rows, with the partition column in its declared place and type."""
         return read_parquet(self.spark, self.path, self.schema).selectExpr(*map(quoted, self.schema.names))
@@ -68,6 +72,10 @@ class ParquetTable:
         """Replace the whole table and return the rows written."""
         return write_parquet(rows, self.path, self.partition_by)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows in new files. A job that stops while it commits may leave only some of them."""
+        rows.write.parquet(self.path, "append", self.partition_by)
+
     def replace_partitions(self, rows: DataFrame, values: Collection) -> int:
         """Replace those of the named partitions that ``rows`` has rows for, and leave the rest in place."""
         named = rows.where(one_of(self.partition_by, values))

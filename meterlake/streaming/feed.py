@@ -1,37 +1,43 @@
 """Jobs on the live JSON feed, which delivers each message at least once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
 
 from meterlake.functions.clock import HOUR, clock_time, floor_to, seconds_between
-from meterlake.functions.expressions import columns
+from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import DROPOFF_SECOND, PICKUP_SECOND
 from meterlake.operators.bronze import with_audit_columns
 from meterlake.operators.combine import stack
 from meterlake.operators.messages import parse_messages
 from meterlake.plans.layers import BRONZE_PARTITION
-from meterlake.schemas import DROPOFF, MESSAGE_SCHEMA, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
+from meterlake.schemas import BRONZE_SCHEMA, DROPOFF, MESSAGE_SCHEMA, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
 from meterlake.session import cached, side_by_side
+from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import VersionedTable
 from meterlake.streaming.job import AppendingJob, MergingJob, per_trip_state, stored_matches
 
 
 @dataclass
 class BronzeIngest(MergingJob):
-    """Lands each message once: in ``bronze`` if it is readable, else with its payload in ``dead_letters``."""
+    """Lands each message once: in ``bronze`` if it is readable, else with its payload in ``dead_letters``.
+
+    Bronze is a plain Parquet folder, partitioned by vendor, in which any reader finds each message once.
+    """
 
     batch_label: str = "live_feed"
 
     input_schema = MESSAGE_SCHEMA
 
     @cached_property
-    def bronze(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("bronze"), BRONZE_PARTITION, range_column="message_id")
+    def bronze(self) -> ParquetTable:
+        schema = StructType([MESSAGE_SCHEMA["message_id"], MESSAGE_SCHEMA["published_at"], *BRONZE_SCHEMA])
+        return ParquetTable(self.spark, self.path("bronze"), schema, BRONZE_PARTITION)
 
     @cached_property
     def dead_letters(self) -> VersionedTable:
@@ -93,19 +99,20 @@ class LateArrivals(MergingJob):
         return stack([on_time, late]).groupBy("hour_start").agg(*figures)
 
 
-def _append_unseen(spark: SparkSession, routes: Mapping[VersionedTable, DataFrame]) -> None:
+def _append_unseen(spark: SparkSession, routes: Mapping[ParquetTable | VersionedTable, DataFrame]) -> None:
     """Append to each table those of its messages that it doesn't hold yet.
 
     Copies are exact and so always head for the same table. That makes the tables themselves the record of what
     was seen: a copy is caught however late it comes, no state grows in memory, and a repeated batch adds nothing.
     """
 
-    def append(table: VersionedTable) -> None:
+    def append(table: ParquetTable | VersionedTable) -> None:
         rows = routes[table]
         if table.exists():
             rows = rows.join(stored_matches(table, rows, "message_id"), "message_id", "left_anti")
         table.append(rows)
-        table.merge_small_writes()
+        if isinstance(table, VersionedTable):
+            table.merge_small_writes()
 
     side_by_side(spark, append, routes)
 
@@ -114,10 +121,13 @@ def _append_unseen(spark: SparkSession, routes: Mapping[VersionedTable, DataFram
 class ClosedHours(AppendingJob):
     """Publishes each zone's valid pickups per clock hour once, when the feed has moved ``lateness`` past it.
 
-    State covers only the open hours, and trips that come after their hour was closed are dropped.
+    State covers only the open hours, and trips that come after their hour was closed are dropped. A pickup from a
+    clock set ahead would close every hour up to it, so one is left out if it lies after its own message or over an
+    hour after the cluster's time in ``city_zone``, by default the session's zone.
     """
 
     lateness: str = "6 hours"
+    city_zone: str | None = None
 
     input_schema = MESSAGE_SCHEMA
     table_name = "hourly_pickups"
@@ -129,14 +139,18 @@ class ClosedHours(AppendingJob):
         return per_trip_state(self.spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A pickup after its own message comes from a clock set ahead, and would close every hour up to it.
-        counts = f"{self.rules.is_valid} AND {PICKUP} <= published_at"
+        zone = literal(self.city_zone) if self.city_zone else "current_timezone()"
+        is_ahead = f"{PICKUP} > least(published_at, convert_timezone({zone}, localtimestamp()) + INTERVAL 1 HOUR)"
         # A watermark needs an instant, so the wall clock is read as if it were UTC.
-        pickup = f"struct(pulocationid, timestamp_seconds({PICKUP_SECOND}) AS picked_up)"
+        pickup = f"struct(pulocationid, timestamp_seconds({PICKUP_SECOND}) AS picked_up, {is_ahead} AS is_ahead)"
         # A generator drops the other rows, because a filter would be pushed down and parse once per condition.
-        pickups = parse_messages(stream).selectExpr("message_id", f"inline(if({counts}, array({pickup}), NULL))")
+        valid = f"inline(if({self.rules.is_valid}, array({pickup}), NULL))"
         once_each = (
-            pickups.withWatermark("picked_up", self.lateness)
+            parse_messages(stream)
+            .selectExpr("message_id", valid)
+            .observe("clocks", *columns(ahead="count_if(is_ahead)"))
+            .where("NOT is_ahead")
+            .withWatermark("picked_up", self.lateness)
             .groupBy(F.window("picked_up", "1 hour"), "pulocationid", "message_id")
             .count()
         )
@@ -145,3 +159,12 @@ class ClosedHours(AppendingJob):
             .agg(*columns(pickups="count(*)"))
             .selectExpr("*", f"{clock_time('unix_seconds(window.start)')} AS hour_start")
         )
+
+    @staticmethod
+    def dropped_trips(progress: Iterable[StreamingQueryProgress]) -> dict[str, int]:
+        """The valid trips that the reported batches left out, as ``clock_ahead`` and ``too_late``."""
+        dropped = {"clock_ahead": 0, "too_late": 0}
+        for batch in progress:
+            dropped["clock_ahead"] += batch.observedMetrics.get("clocks", {"ahead": 0})["ahead"]
+            dropped["too_late"] += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        return dropped

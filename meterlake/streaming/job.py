@@ -15,7 +15,7 @@ from meterlake.operators.combine import MAX_BROADCAST_KEYS
 from meterlake.schemas import TRIP_SCHEMA
 from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
-from meterlake.sources.parquet import read_parquet
+from meterlake.sources.parquet import ParquetTable, read_parquet
 from meterlake.sources.storage import child
 from meterlake.sources.versioned import VersionedTable
 from meterlake.sources.workspace import is_single_process
@@ -116,15 +116,22 @@ def has_batch(table: KeyedTable, batch_id: int) -> bool:
     return applied == batch_id
 
 
-def stored_matches(table: VersionedTable | KeyedTable, batch: DataFrame, key: str) -> DataFrame:
-    """The table's rows whose ``key``, its range column, occurs in the batch.
+def stored_matches(table: ParquetTable | VersionedTable | KeyedTable, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows whose integer ``key`` occurs in the batch. It must be the range column, if there is one.
 
-    Only the writes that overlap the batch's keys are read. Unless the batch is huge, its keys are broadcast, and no
-    other stored row is shuffled.
+    Only the writes or row groups that overlap the batch's keys are read. Unless the batch is huge, its keys are
+    broadcast, and no other stored row is shuffled.
     """
     keys = batch.select(key)
     rows, low, high = keys.selectExpr("count(*)", f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
-    return table.read(between=(low, high)).join(F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys, key, "semi")
+
+    def sift(stored: DataFrame) -> DataFrame:
+        near = stored.where(F.col(key).between(low, high))
+        return near.join(F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys, key, "semi")
+
+    if isinstance(table, KeyedTable):
+        return table.read((low, high), sift)
+    return sift(table.read(between=(low, high)) if isinstance(table, VersionedTable) else table.read())
 
 
 def summary_state(spark: SparkSession) -> Mapping[str, str]:

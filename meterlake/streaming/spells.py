@@ -1,16 +1,19 @@
 """Unbroken spells of pickups in each zone."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.clock import floor_to
 from meterlake.functions.expressions import columns
 from meterlake.functions.features import PICKUP_SECOND
 from meterlake.functions.numeric import round2, sum_money
+from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.silver import silver_trips
 from meterlake.schemas import PICKUP
+from meterlake.session import cached
 from meterlake.sources.keyed import DELETED, KeyedTable
 from meterlake.streaming.job import BATCH_MARK, MergingJob, has_batch
 
@@ -44,19 +47,30 @@ class BusySpells(MergingJob):
             is_stored="false",
         )
         slot = columns(slot=floor_to(PICKUP_SECOND, self.gap_seconds))
-        pieces = batch.groupBy("pulocationid", *slot).agg(*figures).drop("slot")
-        if self.table.exists():
-            pieces = pieces.unionByName(self.table.read().selectExpr("*", "true AS is_stored"))
-        self.table.upsert(self._changes(pieces), {BATCH_MARK: batch_id})
+        with cached(batch.groupBy("pulocationid", *slot).agg(*figures).drop("slot")) as pieces:
+            if self.table.exists():
+                stored = self.table.read(sift=partial(self._within_reach, pieces))
+                pieces = pieces.unionByName(stored.selectExpr("*", "true AS is_stored"))
+            self.table.upsert(self._changes(pieces), {BATCH_MARK: batch_id})
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(
             "pulocationid", "first_pickup", "last_pickup", "trips", f"{round2('revenue')} AS revenue"
         )
 
+    def _within_reach(self, pieces: DataFrame, spells: DataFrame) -> DataFrame:
+        """The spells that come within the gap of a zone's new pickups of some day. No other spell can change."""
+        reach = columns(
+            earliest=f"timestampadd(SECOND, -{self.gap_seconds}, min(first_pickup))",
+            latest=f"timestampadd(SECOND, {self.gap_seconds}, max(last_pickup))",
+        )
+        days = pieces.groupBy(*columns(zone="pulocationid", day="date(first_pickup)")).agg(*reach)
+        near = F.expr("pulocationid = zone AND first_pickup <= latest AND last_pickup >= earliest")
+        return spells.join(broadcast_if_small(days), near, "semi")
+
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The spells that gained trips, and a deletion for each stored spell that one of them swallowed."""
-        in_order = "PARTITION BY pulocationid ORDER BY first_pickup, is_stored"
+        in_order = "PARTITION BY pulocationid ORDER BY first_pickup, is_stored DESC"
         reach = f"max(last_pickup) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         continues = f"first_pickup <= timestampadd(SECOND, {self.gap_seconds}, {reach})"
         spell = "OVER (PARTITION BY pulocationid, spell_no)"

@@ -170,6 +170,25 @@ def test_side_tables_keep_the_payload_of_each_message_once(spark, tmp_path):
     assert build_silver(spark, ingest.bronze.path, str(tmp_path / "silver")).rows_written == 2
 
 
+def test_a_plain_reader_finds_each_message_once_after_many_overlapping_batches(spark, tmp_path):
+    landing, job = Landing(spark, tmp_path, MESSAGE_SCHEMA), feed.BronzeIngest(spark, str(tmp_path / "job"))
+    for run in (range(10), range(10, 20)):
+        job.catch_up([landing.send(message(n, trip()), message(n // 2, trip())) for n in run][-1])
+    stored = spark.read.parquet(job.bronze.path)
+    assert sorted(values(stored, "message_id", "vendorid")) == [(n, 1) for n in range(20)]
+
+
+def test_a_message_wholly_from_the_future_closes_no_hour_and_is_counted(spark, tmp_path):
+    landing, job = Landing(spark, tmp_path, MESSAGE_SCHEMA), feed.ClosedHours(spark, str(tmp_path / "job"), "1 hour")
+    progress = []
+    for number, pickup in enumerate([datetime.now() + timedelta(days=3650), *map(minutes, (0, 180, 5))]):
+        query = job.start(landing.send(message(number, trip(pickup))))
+        query.awaitTermination()
+        progress += query.recentProgress
+    assert values(job.result(), "hour_start", "pickups") == [(minutes(0), 1)]
+    assert job.dropped_trips(progress) == {"clock_ahead": 1, "too_late": 1}
+
+
 def test_hours_close_once_whatever_copies_stragglers_and_wrong_clocks_come(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, MESSAGE_SCHEMA), feed.ClosedHours(spark, str(tmp_path / "job"), "1 hour")
     first, clock_ahead = message(1, trip()), message(2, trip(datetime(2037, 1, 1)), sent=minutes(10))
