@@ -50,6 +50,8 @@ def conformed(gold: DataFrame, table: str, created_at: datetime | None = None) -
         f"row_number() OVER (ORDER BY {', '.join(GRAINS[table])}) AS id",
         *(f"{_enforced(table, name, declared)} AS {name}" for name, declared in declared_types(table).items()),
     )
+    for name in MAX_LABEL_LENGTHS.keys() & shaped.columns:
+        shaped = shaped.withMetadata(name, {"declared_type": f"VARCHAR({MAX_LABEL_LENGTHS[name]})"})
     return shaped.withColumn("created_at", F.current_timestamp() if created_at is None else F.lit(created_at))
 
 
