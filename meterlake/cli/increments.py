@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cli.options import Arguments, Commands, trip_rules
+from meterlake.operators.deliveries import passing_deliveries
 from meterlake.plans import deliveries, layers, maintenance
 from meterlake.plans.billing import CurrentTrips, store_trip_history
 from meterlake.schemas import DELIVERY_SCHEMA, REVISION_SCHEMA
@@ -20,7 +21,7 @@ def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @COMMANDS.add("append", "input", "lake", "period")
 def _append(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Add new deliveries to a versioned silver layer."""
+    """Add the new deliveries that pass the gate to a versioned silver layer."""
     inbox, silver = _received(spark, args), layers.versioned_silver(spark, args.lake.silver)
     pending = inbox.backlog(silver.current().marks).dates
     deliveries.append_to_silver(inbox, silver, trip_rules(args))
@@ -29,26 +30,26 @@ def _append(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 @COMMANDS.add("update-gold", "input", "lake", "period")
 def _update_gold(spark: SparkSession, args: Arguments) -> None:
-    """Add new deliveries to the gold tables. Only the first run aggregates bronze."""
+    """Add the new deliveries that pass the gate to the gold tables. Each build of bronze is aggregated once."""
     history = layers.bronze_layer(spark, args.lake.bronze).read()
     deliveries.update_gold(_received(spark, args), history, args.lake, trip_rules(args))
 
 
 @COMMANDS.add("upsert-summary", "input", "lake", "period")
 def _upsert_summary(spark: SparkSession, args: Arguments) -> None:
-    """Merge new deliveries into the running daily summary, which starts from bronze."""
+    """Merge the new deliveries that pass the gate into the running daily summary, which starts from bronze."""
     summary = deliveries.RunningDailySummary(spark, args.lake.running_summary)
-    if not summary.exists():
-        summary.start(layers.bronze_layer(spark, args.lake.bronze).read(), trip_rules(args))
+    history = layers.bronze_layer(spark, args.lake.bronze).read()
+    if not summary.rests_on(history):
+        summary.start(history, trip_rules(args))
     summary.merge(_received(spark, args), trip_rules(args))
 
 
 @COMMANDS.add("backfill", "input", "lake", "year", "month", "period")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild one month of silver from bronze and the late trips of all deliveries."""
+    """Rebuild one month of silver from bronze and the late trips of all deliveries that pass the gate."""
     silver, bronze = layers.silver_layer(spark, args.lake.silver), layers.bronze_layer(spark, args.lake.bronze)
-    delivered = read_parquet(spark, args.input, DELIVERY_SCHEMA)
-    maintenance.backfill_month(silver, bronze.read(), delivered, args.year, args.month, trip_rules(args))
+    maintenance.backfill_month(silver, bronze.read(), _admitted(spark, args), args.year, args.month, trip_rules(args))
 
 
 @COMMANDS.add("compact", "silver")
@@ -93,7 +94,11 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     store_trip_history(read_parquet(spark, args.input, REVISION_SCHEMA), args.folder)
 
 
+def _admitted(spark: SparkSession, args: Arguments) -> DataFrame:
+    return passing_deliveries(read_parquet(spark, args.input, DELIVERY_SCHEMA))
+
+
 def _received(spark: SparkSession, args: Arguments) -> deliveries.Inbox:
     inbox = deliveries.Inbox(spark, args.lake.inbox)
-    inbox.receive(read_parquet(spark, args.input, DELIVERY_SCHEMA), layers.bronze_layer(spark, args.lake.bronze).read())
+    inbox.receive(_admitted(spark, args), layers.bronze_layer(spark, args.lake.bronze).read())
     return inbox

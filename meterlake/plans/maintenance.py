@@ -1,7 +1,6 @@
 """Upkeep of the silver layer: rebuilding a month, compacting small files and listing versions."""
 
 import logging
-import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -12,25 +11,27 @@ from meterlake.functions.expressions import columns, literal, one_of
 from meterlake.functions.numeric import rounded_sum
 from meterlake.functions.rules import STANDARD_RULES, Period, TripRules
 from meterlake.operators.combine import stack
-from meterlake.operators.deliveries import flag_resent, new_trips
+from meterlake.operators.deliveries import flag_resent, new_trips, record_digests
 from meterlake.operators.silver import silver_trips
 from meterlake.plans.deliveries import backfill_marks
 from meterlake.schemas import PICKUP
 from meterlake.sources.parquet import ParquetTable
-from meterlake.sources.versioned import VersionedTable
+from meterlake.sources.versioned import WRITE_ID, VersionedTable
 from meterlake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Files of this share of the target size are not worth rewriting.
+_FULL_SHARE = 0.75
+
 
 class MonthFiles(NamedTuple):
     """The data files of one partition of silver."""
 
     files: int
     size: int
-    rows: int
 
 
 def backfill_month(
@@ -48,7 +49,7 @@ def backfill_month(
     """
     period = Period.month(year, month)
     history = bronze.where(period.holds())
-    late = materialize(flag_resent(deliveries.where(period.holds()), history))
+    late = materialize(flag_resent(deliveries.where(period.holds()), record_digests(history)))
     other_years = silver.read().where(f"pickup_month = {month} AND NOT {period.holds()}")
     partition = stack([other_years, silver_trips(history, rules), new_trips(late, rules)])
     if isinstance(silver, VersionedTable):
@@ -60,24 +61,34 @@ def backfill_month(
 
 
 def month_files(silver: VersionedTable) -> dict[int, MonthFiles]:
-    """The files, bytes and rows of each of the at most twelve partitions."""
-    months = silver.files().groupBy("pickup_month").agg(*columns(files="count(*)", size="sum(size)", rows="sum(rows)"))
+    """The files and bytes of each of the at most twelve partitions."""
+    months = silver.files().groupBy("pickup_month").agg(*columns(files="count(*)", size="sum(size)"))
     return {month: MonthFiles(*figures) for month, *figures in months.collect()}
 
 
 def compact_silver(silver: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the months that have more files than their size calls for.
+    """Merge each month's small files, if they are more than their size calls for.
 
-    The new files take the place of the old in a single step, and only after they are found to hold as many rows.
-    Returns each month's contents afterwards and its files before and after.
+    What one write added to a month stays untouched if its files are near the target size on average. The new files
+    take the place of the old in a single step, and only after they are found to hold as many rows. Returns each
+    month's contents afterwards and its files before and after.
     """
-    old_files, months = silver.files(), month_files(silver)
-    needed = {month: math.ceil(found.size / target_bytes) for month, found in months.items()}
-    crowded = {month: files for month, files in needed.items() if months[month].files > files}
+    old_files = silver.files()
+    crowded = (
+        old_files.groupBy("pickup_month", WRITE_ID)
+        .agg(*columns(files="count(*)", size="sum(size)"))
+        .where(f"size / files < {_FULL_SHARE * target_bytes}")
+        .groupBy("pickup_month")
+        .agg(*columns(writes=f"collect_list({WRITE_ID})", files="sum(files)", size="sum(size)"))
+        .selectExpr("*", f"ceil(size / {target_bytes}) AS needed")
+        .where("files > needed")
+        .collect()
+    )
+    needed = {month.pickup_month: month.needed for month in crowded}
     if crowded:
-        rows = sum(months[month].rows for month in crowded)
-        silver.replace_partitions(_in_files(silver.read(), crowded), crowded, operation="compact", expected_rows=rows)
-    log.info("silver: compacted months %s", sorted(crowded))
+        small = [(write_id, month.pickup_month) for month in crowded for write_id in month.writes]
+        silver.rearrange(small, lambda trips: _in_files(trips, needed))
+    log.info("silver: compacted months %s", sorted(needed))
     return _describe_months(silver, old_files)
 
 

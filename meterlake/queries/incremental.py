@@ -114,9 +114,10 @@ FROM {_OLD_AND_NEW_TRIPS} GROUP BY ALL"""
 def gold_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the deliveries to all four gold tables without a rebuild, and return each one's rows, trips and revenue."""
     lake, history = new_lake(spark), read_table(spark, sf_dir, "raw_trips")
-    inbox = Inbox(spark, lake.inbox)
-    inbox.receive(read_table(spark, sf_dir, "trip_deliveries"), history)
-    update_gold(inbox, history, lake)
+    inbox, deliveries = Inbox(spark, lake.inbox), read_table(spark, sf_dir, "trip_deliveries")
+    for offered in (deliveries.where(_first_half(deliveries, "delivery_date")), deliveries):
+        inbox.receive(offered, history)
+        update_gold(inbox, history, lake)
     return table_totals(read_gold(spark, lake.gold))
 
 

@@ -1,9 +1,11 @@
 """Parquet tables whose writes become visible whole or not at all.
 
-Spark writes each change into a folder of its own, ``data/write_id=<id>``. The change takes effect when a
+Spark writes each change into a folder of its own, ``_data/write_id=<id>``. The change takes effect when a
 numbered record in ``_versions`` lists that folder. A job that stops earlier leaves files that no version
 lists, so readers never see them. Nothing is overwritten or removed, which keeps every version readable. A
 table has one writer at a time.
+
+The underscore hides the files from plain Parquet readers, which would add up the rows of all versions.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -23,6 +25,9 @@ from meterlake.sources.storage import Folder, child
 
 WRITE_ID = "write_id"
 
+_DATA = "_data"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 # Spark's name for the partition folder of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -105,10 +110,15 @@ class VersionedTable:
         return rows.selectExpr(*map(quoted, StructType.fromJson(version.schema).names), WRITE_ID)
 
     def files(self) -> DataFrame:
-        """The current data files, with the partition, ``path``, ``size`` in bytes and ``rows`` of each."""
-        file = columns(path="_metadata.file_path", size="_metadata.file_size")
-        partition = [self.partition_by] if self.partition_by else []
-        return self._open(self.current()).groupBy(*partition, *file).agg(*columns(rows="count(*)"))
+        """The ``write_id``, partition, ``path`` and ``size`` in bytes of each current data file. None is opened."""
+        version = self.current()
+        places = [WRITE_ID, self.partition_by] if self.partition_by else [WRITE_ID]
+        if not version.writes:
+            return self._open(version).selectExpr(*places, "'' AS path", "0L AS size")
+        schema = f"{_BINARY_FILE}, {self._open(version).select(*places).schema.toDDL()}"
+        folders = [folder for write in version.writes for folder in self._folders(write)]
+        listing = self.spark.read.load(folders, "binaryFile", schema, basePath=child(self.path, _DATA))
+        return listing.selectExpr(*places, "path", "length AS size")
 
     def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> int:
         """Make a version that holds only these rows and marks. Returns the rows written."""
@@ -138,6 +148,18 @@ class VersionedTable:
         rest = [replace(w, partitions=sorted(set(w.partitions) - replaced)) for w in before.writes]
         return self.commit(staged, operation, [w for w in rest if w.partitions], {**before.marks, **(marks or {})})
 
+    def rearrange(self, parts: Collection[tuple[str, Any]], arranged: Callable[[DataFrame], DataFrame]) -> None:
+        """Make a version in which the rows of these (write id, partition) pairs lie in new files, as ``arranged``."""
+        before, chosen = self.current(), {(write_id, str(value)) for write_id, value in parts}
+        moved, kept = [], []
+        for write in before.writes:
+            picked = {value for value in write.partitions if (write.write_id, value) in chosen}
+            for side, values in ((moved, picked), (kept, set(write.partitions) - picked)):
+                if values:
+                    side.append(replace(write, partitions=sorted(values)))
+        rows = self.scan(replace(before, writes=moved)).drop(WRITE_ID)
+        self.commit(self.stage(arranged(rows), before, rows.count()), "compact", kept, before.marks)
+
     def merge_small_writes(self, max_writes: int = 16, small_rows: int = 1_000_000) -> None:
         """Rewrite the latest run of small writes as one, once it is longer than ``max_writes``.
 
@@ -159,7 +181,7 @@ class VersionedTable:
         latest = len(self._journal)
         kept = range(max(latest - max(keep_versions, 1), 0) + 1, latest + 1)
         needed = {self._folder(write.write_id) for number in kept for write in self.version(number).writes}
-        data = Folder(self.spark, child(self.path, "data"))
+        data = Folder(self.spark, child(self.path, _DATA))
         being_written = self._folder(f"{latest + 1:010d}")
         return sorted(path for path in data.paths() if path < being_written and path not in needed)
 
@@ -172,7 +194,7 @@ class VersionedTable:
 
         With ``expected_rows``, the new files are read back and counted, and any other count is an error.
         """
-        if not before.number and not Folder(self.spark, self.path).holds_only("{data,_versions}"):
+        if not before.number and not Folder(self.spark, self.path).holds_only(f"{{{_DATA},_versions}}"):
             raise FileExistsError(f"{self.path} holds something other than a table with versions")
         write_id = f"{before.number + 1:010d}-{uuid4().hex[:12]}"
         measures = {"rows": "count(*)"}
@@ -197,7 +219,7 @@ class VersionedTable:
             raise LookupError(f"{self.path} has not been written yet")
         reader = self.spark.read.schema(StructType.fromJson(version.schema).add(WRITE_ID, "string"))
         folders = [folder for write in version.writes for folder in self._folders(write)]
-        return reader.option("basePath", child(self.path, "data")).parquet(*folders)
+        return reader.option("basePath", child(self.path, _DATA)).parquet(*folders)
 
     def _record(self, version: Version, operation: str) -> None:
         now = datetime.now(timezone.utc).isoformat(timespec="seconds")
@@ -212,7 +234,7 @@ class VersionedTable:
         return rows.selectExpr(*map(quoted, stored))
 
     def _folder(self, write_id: str) -> str:
-        return child(self.path, "data", f"{WRITE_ID}={write_id}")
+        return child(self.path, _DATA, f"{WRITE_ID}={write_id}")
 
     def _folders(self, write: Write) -> list[str]:
         folder = self._folder(write.write_id)

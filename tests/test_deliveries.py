@@ -1,13 +1,14 @@
 """Daily deliveries and the upkeep of silver."""
 
 import math
+import re
 from datetime import date, datetime
 from functools import partial
 
 import pytest
 
 from meterlake.operators.bronze import with_audit_columns
-from meterlake.operators.deliveries import flag_resent, judge_deliveries, new_trips
+from meterlake.operators.deliveries import flag_resent, judge_deliveries, new_trips, record_digests
 from meterlake.operators.gold import daily_summary, gold_tables
 from meterlake.operators.silver import silver_trips
 from meterlake.plans import maintenance
@@ -22,8 +23,8 @@ from meterlake.plans.deliveries import (
 from meterlake.plans.layers import Lake, read_gold, silver_layer, store_silver, versioned_silver
 from meterlake.schemas import DELIVERY_SCHEMA, PICKUP
 from meterlake.sources.journal import Journal
-from tests.building import data_files, delivered, frame, silver, trip, values
-from tests.comparing import assert_same_rows
+from tests.building import data_files, delivered, frame, silver, trip, values, write_file
+from tests.comparing import assert_same_rows, physical_plan
 
 OLD = trip(extra=math.nan, airport_fee=None)
 LATE = trip(pulocationid=11, fare_amount=10.01)
@@ -45,12 +46,17 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("max_fingerprints", [0, 100])
-def test_only_whole_records_from_earlier_are_resent(spark, max_fingerprints):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr("meterlake.operators.deliveries.broadcast_if_small", lambda side: side.hint("merge"))
+
+
+def test_only_whole_records_from_earlier_are_resent(spark, either_join):
     same_hash = {"congestion_surcharge": None, "airport_fee": 0.0}
     near_misses = [OLD | {"extra": None}, OLD | {"store_and_fwd_flag": "N "}, OLD | same_hash]
     rows = FIRST + SECOND + [delivered(4, record) for record in near_misses]
-    flagged = flag_resent(deliveries(spark, rows), frame(spark, [OLD, OLD]), max_fingerprints)
+    flagged = flag_resent(deliveries(spark, rows), record_digests(frame(spark, [OLD, OLD])))
     counts = flagged.groupBy("delivery_date", "is_resent").count().collect()
     assert {(day.day, resent): n for day, resent, n in counts} == {
         (2, True): 1,
@@ -61,6 +67,20 @@ def test_only_whole_records_from_earlier_are_resent(spark, max_fingerprints):
     }
 
 
+def test_digests_ignore_the_sign_of_zero_and_nothing_else(spark):
+    flags = [OLD | {"store_and_fwd_flag": flag} for flag in (None, "", "null")]
+    records = [OLD, OLD | {"tolls_amount": -0.0}, OLD | {PICKUP: OLD[PICKUP].replace(microsecond=1)}, *flags]
+    digests = [bytes(digest) for digest in values(record_digests(frame(spark, records)), "digest")]
+    assert digests[0] == digests[1] and len(set(digests)) == 5
+
+
+def test_without_broadcasts_only_digests_of_history_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("meterlake.operators.deliveries.broadcast_if_small", lambda side: side.hint("merge"))
+    plan = physical_plan(flag_resent(deliveries(spark, FIRST), record_digests(frame(spark, [OLD]))), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert ["delivery_date" in names for names in shuffled if "fare_amount" in names] == [True]
+
+
 def test_appending_survives_stops_and_repeated_offers(spark, tmp_path, monkeypatch):
     history, path = bronze(spark, [OLD]), str(tmp_path / "silver")
     store_silver(history, path, versioned=True)
@@ -116,10 +136,11 @@ def test_the_running_summary_equals_a_rebuild_and_rewrites_only_dates_that_gain(
 
 
 def test_updated_gold_equals_a_rebuild_and_reads_history_only_once(spark, tmp_path):
-    lake, history = Lake(str(tmp_path)), frame(spark, [OLD, trip(tip_amount=None)])
+    lake = Lake(str(tmp_path))
+    history = spark.read.parquet(write_file(tmp_path / "raw/0.parquet", [OLD, trip(tip_amount=None)]))
     inbox, unreadable = Inbox(spark, lake.inbox), history.where("boolean(raise_error('history was read'))")
     for offered, given in ((FIRST, history), (SECOND, unreadable), (SECOND, unreadable)):
-        inbox.receive(deliveries(spark, offered), history)
+        inbox.receive(deliveries(spark, offered), given)
         update_gold(inbox, given, lake)
     rebuilt = gold_tables(silver_trips(history.union(frame(spark, [APRIL, APRIL, LATE]))))
     for name, stored in read_gold(spark, lake.gold).items():
@@ -194,3 +215,13 @@ def test_compaction_merges_files_and_survives_a_stop(spark, tmp_path, monkeypatc
     assert len(set(layer.read().inputFiles()) & set(original.inputFiles())) == 1
     maintenance.compact_silver(layer)
     assert [version.operation for version in layer.history()] == ["append"] * 4 + ["compact"] * 2
+
+
+def test_compaction_leaves_the_full_files_of_a_month_alone(spark, tmp_path):
+    layer = versioned_silver(spark, str(tmp_path))
+    layer.append(silver_trips(bronze(spark, [trip(tip_amount=n / 7) for n in range(2000)])).coalesce(1))
+    (full,), size = layer.read().inputFiles(), maintenance.month_files(layer)[1].size
+    for _ in range(2):
+        layer.append(silver_trips(bronze(spark, [LATE])).coalesce(1))
+    assert values(maintenance.compact_silver(layer, size), "trips", "files_before", "files_after") == [(2002, 3, 2)]
+    assert full in layer.read().inputFiles()

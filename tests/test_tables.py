@@ -1,6 +1,7 @@
 """Plain, versioned and keyed Parquet tables."""
 
 import random
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +12,9 @@ from meterlake.session import settings
 from meterlake.sources.keyed import KeyedTable
 from meterlake.sources.parquet import ParquetTable, read_parquet, write_parquet
 from meterlake.sources.versioned import VersionedTable
+from meterlake.streaming.job import stored_matches
 from tests.building import data_files, frame, trip, values, write_file
+from tests.comparing import physical_plan
 
 
 def numbers(spark, first, last):
@@ -77,6 +80,8 @@ def test_every_version_stays_readable(spark, tmp_path):
     assert first_files.items() <= data_files(tmp_path).items()
     with pytest.raises(LookupError):
         reopened.read(4)
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_a_write_that_breaks_or_stops_shows_in_no_version(spark, tmp_path):
@@ -135,7 +140,7 @@ def test_small_writes_are_merged_and_their_folders_become_unused(spark, tmp_path
     assert ids(table.read()) == list(range(15))
 
     table.stage(numbers(spark, 15, 15), table.current())
-    merged_away = [f"{tmp_path}/data/write_id={write.write_id}" for write in table.version(4).writes[1:]]
+    merged_away = [f"{tmp_path}/_data/write_id={write.write_id}" for write in table.version(4).writes[1:]]
     assert (table.unused_folders(keep_versions=1), table.unused_folders(keep_versions=2)) == (merged_away, [])
 
 
@@ -153,3 +158,15 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, tmp_path):
     table.compact()
     assert len(table.versions.current().writes) == 1 and table.marks == {"step": 8}
     assert sorted(values(table.read(), "key", "value"), key=str) == sorted(expected.items(), key=str)
+
+
+def test_only_the_keys_asked_for_or_changed_are_shuffled(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], range_column="id")
+    for step, (first, last) in enumerate([(0, 5), (3, 4), (4, 4)]):
+        table.upsert(numbers(spark, first, last).selectExpr("id", f"{step} AS step"))
+    matches = stored_matches(table, numbers(spark, 2, 4), "id")
+    assert sorted(values(matches, "id", "step")) == [(2, 0), (3, 1), (4, 2)]
+    assert values(table.read().orderBy("id"), "step") == [0, 0, 0, 1, 2, 0]
+    for plan in map(physical_plan, (matches, table.read())):
+        _, shuffled = plan.split("Exchange hashpartitioning")
+        assert re.search("BroadcastHashJoin.*LeftSemi", shuffled.partition("FileScan")[0])
