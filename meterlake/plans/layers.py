@@ -43,6 +43,14 @@ class Lake:
     def gold(self) -> str:
         return child(self.root, "gold")
 
+    @property
+    def marts(self) -> str:
+        return child(self.root, "marts")
+
+    @property
+    def held(self) -> str:
+        return child(self.root, "held_deliveries")
+
     @property
     def quality(self) -> str:
         return child(self.root, "quality")
@@ -74,9 +82,23 @@ class CleaningReport(NamedTuple):
         return round(100 * removed / self.rows_before, 2) if self.rows_before else None
 
 
-def bronze_layer(spark: SparkSession, path: str) -> ParquetTable:
-    """The bronze layer in a folder, whether a batch or the live feed wrote it."""
-    return ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
+def versioned_bronze(spark: SparkSession, path: str) -> VersionedTable:
+    """A bronze layer with versions, which can take in deliveries."""
+    return VersionedTable(spark, path, BRONZE_PARTITION)
+
+
+def bronze_layer(spark: SparkSession, path: str, versioned: bool = False) -> ParquetTable | VersionedTable:
+    """The bronze layer in a folder: with versions if it has them or they are asked for, else plain Parquet."""
+    versions = versioned_bronze(spark, path)
+    return versions if versioned or versions.exists() else ParquetTable(spark, path, BRONZE_SCHEMA, BRONZE_PARTITION)
+
+
+def loaded_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Bronze as it was last loaded from raw files, without the deliveries appended since."""
+    bronze = bronze_layer(spark, lake.bronze)
+    if isinstance(bronze, ParquetTable):
+        return bronze.read()
+    return bronze.read(max(version.number for version in bronze.history() if version.operation == "load"))
 
 
 def versioned_silver(spark: SparkSession, path: str) -> VersionedTable:
@@ -95,10 +117,12 @@ def read_gold(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
     return {name: read_parquet(spark, child(gold_path, name), schema) for name, schema in GOLD_SCHEMAS.items()}
 
 
-def ingest_bronze(spark: SparkSession, raw_path: str, bronze_path: str, batch_label: str) -> int:
+def ingest_bronze(
+    spark: SparkSession, raw_path: str, bronze_path: str, batch_label: str, versioned: bool = False
+) -> int:
     """Replace bronze with the raw files, read under the declared schema. Returns the rows written."""
     trips = with_audit_columns(read_parquet(spark, raw_path, TRIP_SCHEMA), batch_label)
-    return _replace_bronze(trips, bronze_path)
+    return _replace_bronze(trips, bronze_path, versioned)
 
 
 def ingest_layouts(spark: SparkSession, raw_paths: Mapping[str, str], bronze_path: str) -> int:
@@ -107,8 +131,8 @@ def ingest_layouts(spark: SparkSession, raw_paths: Mapping[str, str], bronze_pat
     return _replace_bronze(stack(batches), bronze_path)
 
 
-def _replace_bronze(trips: DataFrame, bronze_path: str) -> int:
-    rows = bronze_layer(trips.sparkSession, bronze_path).replace(trips)
+def _replace_bronze(trips: DataFrame, bronze_path: str, versioned: bool = False) -> int:
+    rows = bronze_layer(trips.sparkSession, bronze_path, versioned).replace(trips)
     log.info("bronze: %d rows written to %s", rows, bronze_path)
     return rows
 

@@ -89,6 +89,12 @@ def loaded_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(MART_SCHEMA_NAME, name) for name in MART_SOURCES}
 
 
+def mart_tables(gold: Mapping[str, DataFrame], settings: MartSettings = MartSettings()) -> dict[str, DataFrame]:
+    """The four marts of the gold tables, by name."""
+    views = {f"stg_{name}": staged(rows, name) for name, rows in gold.items()}
+    return {name: build(views[MART_SOURCES[name]]) for name, build in settings.builders().items()}
+
+
 def build_marts(
     spark: SparkSession, gold: Mapping[str, DataFrame], warehouse: Warehouse, settings: MartSettings = MartSettings()
 ) -> dict[str, int]:
