@@ -6,14 +6,15 @@ from meterlake.operators import audits, drift, quality
 from meterlake.operators.constraints import run_column_tests
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.marts import revenue_trends
+from meterlake.operators.repair import GAP_FLAGS
 from meterlake.operators.sampling import estimate_pass_rates
 from meterlake.operators.silver import archived_silver_trips, silver_trips
 from meterlake.plans import validation
 from meterlake.plans.layers import read_gold
 from meterlake.queries.gold import DAILY_SUMMARY_SQL
 from meterlake.queries.inputs import REPORTING_PERIOD, lake_with_all_layers, lake_with_silver_and_gold, valid_trips
-from meterlake.queries.shared_sql import ALL_TRIPS, TRIP_COLUMN_LIST, VALID_TRIPS, r2, valid
-from meterlake.schemas import TRIP_COLUMNS
+from meterlake.queries.shared_sql import ALL_TRIPS, TRIP_COLUMN_LIST, VALID_TRIPS, featured, r2, valid
+from meterlake.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 from meterlake.sources.parquet import read_parquet, stored_copy
 from meterlake.sources.storage import child
 from meterlake.sources.tables import read_table, table_path
@@ -151,6 +152,34 @@ SELECT {TRIP_COLUMN_LIST}, concat_ws(',',
 FROM {ALL_TRIPS} WHERE NOT is_valid"""
 
 
+def rejected_trips_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill missing passenger counts and faulty distances from each route, and say which trips that recovers."""
+    path = child(new_workspace(spark, "repair"), "recovered_trips")
+    recorded = ("vendorid", PICKUP, DROPOFF, *ROUTE, "fare_amount", "total_amount")
+    filled = validation.repair(read_table(spark, sf_dir, "raw_trips"), path)
+    return filled.select(*recorded, "passenger_count", "trip_distance", *GAP_FLAGS, "recovered")
+
+
+FILLED_GAPS_SQL = f"""
+WITH medians AS (
+    SELECT pulocationid, dolocationid,
+        list_sort(list(passenger_count))[(count(*) + 1) // 2] AS usual_passengers,
+        list_sort(list(miles))[(count(*) + 1) // 2] AS usual_miles
+    FROM {VALID_TRIPS} GROUP BY pulocationid, dolocationid
+), gaps AS (
+    SELECT {TRIP_COLUMN_LIST}, passenger_count IS NULL AS passenger_gap, NOT ok_distance AS distance_gap
+    FROM {ALL_TRIPS} WHERE passenger_gap OR distance_gap
+), filled AS (
+    SELECT * REPLACE (
+        coalesce(passenger_count, usual_passengers) AS passenger_count,
+        if(distance_gap, usual_miles, trip_distance) AS trip_distance)
+    FROM gaps LEFT JOIN medians USING (pulocationid, dolocationid)
+)
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, fare_amount, total_amount,
+    passenger_count, trip_distance, passenger_gap, distance_gap, is_valid AS recovered
+FROM {featured("filled")}"""
+
+
 def vendor_quality_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which vendor's meters produce which defects on which day."""
     return audits.vendor_defects(read_table(spark, sf_dir, "raw_trips"), REPORTING_PERIOD)
