@@ -130,3 +130,15 @@ def describe_versions(silver: VersionedTable) -> DataFrame:
         )
         for version in history
     )
+
+
+def months_by_version(silver: VersionedTable) -> DataFrame:
+    """The trips and revenue of each month in each version of silver, found by reading it."""
+    figures = columns(trips="count(*)", revenue=rounded_sum("total_amount"))
+    versions = stack(
+        silver.read(version.number).selectExpr(
+            "*", f"{version.number} AS version_no", f"{literal(version.operation)} AS operation"
+        )
+        for version in silver.history()
+    )
+    return versions.groupBy("version_no", "pickup_month", "operation").agg(*figures)
