@@ -36,6 +36,12 @@ def _quarantine(spark: SparkSession, args: Arguments) -> None:
     validation.quarantine(read_parquet(spark, args.raw, TRIP_SCHEMA), args.folder, trip_rules(args))
 
 
+@COMMANDS.add("repair", "raw", "folder", "period")
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Store the rejected trips that their route's usual passenger count or distance makes valid."""
+    validation.repair(read_parquet(spark, args.raw, TRIP_SCHEMA), args.folder, trip_rules(args))
+
+
 @COMMANDS.add("deduplicate", "raw", "folder")
 def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Store every distinct raw record once, with its number of copies."""

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.cli.options import Arguments, Commands, trip_rules
+from meterlake.cli.options import MART_OPTIONS, Arguments, Commands, mart_settings, trip_rules
 from meterlake.operators.deliveries import passing_deliveries
 from meterlake.plans import deliveries, layers, maintenance
 from meterlake.plans.billing import CurrentTrips, store_trip_history
+from meterlake.plans.daily import IncrementalRefresh
 from meterlake.schemas import DELIVERY_SCHEMA, REVISION_SCHEMA
 from meterlake.sources.parquet import read_parquet
 from meterlake.sources.versioned import VersionedTable
@@ -13,6 +14,18 @@ from meterlake.sources.versioned import VersionedTable
 COMMANDS = Commands()
 
 
+@COMMANDS.add("update", "input", "lake", "through", "period", *MART_OPTIONS)
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Do the daily run without a rebuild: gate new deliveries and carry the good ones through to the marts."""
+    IncrementalRefresh(spark, args.lake, trip_rules(args), mart_settings(args)).run(args.input, args.through)
+
+
+@COMMANDS.add("account", "lake", "output")
+def _account(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how many rows of each pickup date the daily updates have held, skipped and stored in each layer."""
+    return IncrementalRefresh(spark, args.lake).account().orderBy("trip_date", ascending=False)
+
+
 @COMMANDS.add("gate", "input", "folder")
 def _gate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish good deliveries and hold bad ones back."""
@@ -31,7 +44,7 @@ def _append(spark: SparkSession, args: Arguments) -> DataFrame | None:
 @COMMANDS.add("update-gold", "input", "lake", "period")
 def _update_gold(spark: SparkSession, args: Arguments) -> None:
     """Add the new deliveries that pass the gate to the gold tables. Each build of bronze is aggregated once."""
-    history = layers.bronze_layer(spark, args.lake.bronze).read()
+    history = layers.loaded_history(spark, args.lake)
     deliveries.update_gold(_received(spark, args), history, args.lake, trip_rules(args))
 
 
@@ -39,7 +52,7 @@ def _update_gold(spark: SparkSession, args: Arguments) -> None:
 def _upsert_summary(spark: SparkSession, args: Arguments) -> None:
     """Merge the new deliveries that pass the gate into the running daily summary, which starts from bronze."""
     summary = deliveries.RunningDailySummary(spark, args.lake.running_summary)
-    history = layers.bronze_layer(spark, args.lake.bronze).read()
+    history = layers.loaded_history(spark, args.lake)
     if not summary.rests_on(history):
         summary.start(history, trip_rules(args))
     summary.merge(_received(spark, args), trip_rules(args))
@@ -48,8 +61,8 @@ def _upsert_summary(spark: SparkSession, args: Arguments) -> None:
 @COMMANDS.add("backfill", "input", "lake", "year", "month", "period")
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild one month of silver from bronze and the late trips of all deliveries that pass the gate."""
-    silver, bronze = layers.silver_layer(spark, args.lake.silver), layers.bronze_layer(spark, args.lake.bronze)
-    maintenance.backfill_month(silver, bronze.read(), _admitted(spark, args), args.year, args.month, trip_rules(args))
+    silver, history = layers.silver_layer(spark, args.lake.silver), layers.loaded_history(spark, args.lake)
+    maintenance.backfill_month(silver, history, _admitted(spark, args), args.year, args.month, trip_rules(args))
 
 
 @COMMANDS.add("compact", "silver")
@@ -100,5 +113,5 @@ def _admitted(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _received(spark: SparkSession, args: Arguments) -> deliveries.Inbox:
     inbox = deliveries.Inbox(spark, args.lake.inbox)
-    inbox.receive(_admitted(spark, args), layers.bronze_layer(spark, args.lake.bronze).read())
+    inbox.receive(_admitted(spark, args), layers.loaded_history(spark, args.lake))
     return inbox

@@ -4,19 +4,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.cli.options import Arguments, Commands, trip_rules
+from meterlake.cli.options import MART_OPTIONS, Arguments, Commands, mart_settings, trip_rules
 from meterlake.operators.quality import scorecard
-from meterlake.plans import layers, publishing, serving, validation
+from meterlake.plans import backup, deployment, layers, publishing, serving, validation
 from meterlake.plans.refresh import Refresh
 from meterlake.sources.warehouse import CatalogWarehouse, JdbcWarehouse, Warehouse
 
 COMMANDS = Commands()
 
-_MART_OPTIONS = ("peak-above", "moderate-above", "trend-start")
 _RUN_OPTIONS = ("period", "strict", "publish-to", "run-id", "retries")
 
 
-@COMMANDS.add("refresh", "raw", "lake", "warehouse", "batch-label", *_RUN_OPTIONS, *_MART_OPTIONS)
+@COMMANDS.add("refresh", "raw", "lake", "warehouse", "batch-label", *_RUN_OPTIONS, *MART_OPTIONS)
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Do the whole daily run, from raw files to marts."""
     refresh = Refresh(
@@ -26,17 +25,17 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         _database(spark, args, "warehouse"),
         args.batch_label,
         rules=trip_rules(args),
-        mart_settings=_mart_settings(args),
+        mart_settings=mart_settings(args),
         stop_on_failed_check=args.strict,
         publish_to=args.publish_to,
     )
     return refresh.run(args.run_id, args.retries)
 
 
-@COMMANDS.add("ingest", "raw", "bronze", "batch-label")
+@COMMANDS.add("ingest", "raw", "bronze", "batch-label", "versioned")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Replace bronze with the raw files."""
-    layers.ingest_bronze(spark, args.raw, args.bronze, args.batch_label)
+    layers.ingest_bronze(spark, args.raw, args.bronze, args.batch_label, args.versioned)
 
 
 @COMMANDS.add("ingest-layouts", "layout", "bronze")
@@ -71,11 +70,23 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     serving.load_warehouse(spark, args.gold, warehouse, args.mode, args.conform)
 
 
-@COMMANDS.add("marts", "gold", "warehouse", *_MART_OPTIONS)
+@COMMANDS.add("deploy", "gold", "warehouse", "keep-tables")
+def _deploy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Create the gold tables in a JDBC database with their types and constraints, load them and show their shape."""
+    warehouse = _database(spark, args, "warehouse")
+    if not isinstance(warehouse, JdbcWarehouse):
+        raise SystemExit("deploy needs a JDBC URL, as Parquet tables enforce no constraints")
+    if not args.keep_tables:
+        deployment.create_gold_tables(warehouse)
+    deployment.reload_gold(spark, args.gold, warehouse)
+    return deployment.describe_gold_tables(warehouse)
+
+
+@COMMANDS.add("marts", "gold", "warehouse", *MART_OPTIONS)
 def _marts(spark: SparkSession, args: Arguments) -> None:
     """Build the staging views and replace the four marts."""
     gold = layers.read_gold(spark, args.gold)
-    serving.build_marts(spark, gold, _database(spark, args, "warehouse"), _mart_settings(args))
+    serving.build_marts(spark, gold, _database(spark, args, "warehouse"), mart_settings(args))
 
 
 @COMMANDS.add("dashboard", "warehouse", "panel", "output")
@@ -104,8 +115,16 @@ def _restore(spark: SparkSession, args: Arguments) -> None:
     publishing.restore(spark, args.storage, args.lake, args.layers)
 
 
-def _mart_settings(args: Arguments) -> serving.MartSettings:
-    return serving.MartSettings(args.peak_above, args.moderate_above, args.trend_start)
+@COMMANDS.add("back-up", "lake", "storage")
+def _back_up(spark: SparkSession, args: Arguments) -> None:
+    """Copy every file of the lake, its versions and records included, to other storage."""
+    backup.back_up(spark, args.lake, args.storage)
+
+
+@COMMANDS.add("recover", "storage", "lake")
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Bring a lost lake back from its backup, in its old place or a new one."""
+    backup.recover(spark, args.storage, args.lake)
 
 
 def _database(spark: SparkSession, args: Arguments, role: str, **options: str) -> Warehouse:

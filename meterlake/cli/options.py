@@ -27,7 +27,7 @@ OPTIONS = {
     "folder": dict(required=True, help="folder for the job's own tables"),
     "input": dict(required=True, help="Parquet file or folder to take in"),
     "data": dict(required=True, help="folder of the source tables"),
-    "storage": dict(required=True, help="address of the published copy, such as an object store URI"),
+    "storage": dict(required=True, help="address of the copy, such as an object store URI"),
     "warehouse": dict(required=True, help=_DATABASE),
     "replica": dict(required=True, help=_DATABASE),
     "batch-label": dict(required=True, help="stored with every row as source_file"),
@@ -43,7 +43,9 @@ OPTIONS = {
     "cutoff": dict(required=True, type=datetime.fromisoformat, help="trips from this time on are held out"),
     "name": dict(required=True, help="one of the queries below"),
     "period": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="reject pickups on other dates"),
-    "versioned": dict(action="store_true", help="keep versions, as append, compact and rollback need"),
+    "versioned": dict(action="store_true", help="keep versions, as update, append, compact and rollback need"),
+    "through": dict(type=date.fromisoformat, help="leave later deliveries for another run"),
+    "keep-tables": dict(action="store_true", help="only replace the rows of tables that were deployed before"),
     "sample-size": dict(type=int, help="check about this many trips instead of all"),
     "strict": dict(action="store_true", help="stop if a quality check fails"),
     "mode": dict(default="overwrite", choices=("overwrite", "append", "ignore", "error")),
@@ -62,6 +64,8 @@ OPTIONS = {
     "output": dict(help="store the whole result in this Parquet folder instead of showing its first rows"),
 }
 
+MART_OPTIONS = ("peak-above", "moderate-above", "trend-start")
+
 
 class Command(NamedTuple):
     """A subcommand. The handler's docstring is its help, and a DataFrame that it returns is shown."""
@@ -95,3 +99,7 @@ def chosen(choices: Mapping[str, Choice], name: str) -> Choice:
 
 def trip_rules(args: Arguments) -> TripRules:
     return TripRules(period=Period(*args.period) if args.period else None)
+
+
+def mart_settings(args: Arguments) -> MartSettings:
+    return MartSettings(args.peak_above, args.moderate_above, args.trend_start)

@@ -1,6 +1,6 @@
 """Runs of the jobs that change stored tables bit by bit: deliveries, backfills and revisions."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +9,29 @@ from meterlake.functions.numeric import rounded_sum, sum_money
 from meterlake.operators import revisions
 from meterlake.operators.combine import stack
 from meterlake.operators.gold import table_totals
-from meterlake.plans import maintenance
+from meterlake.plans import backup, maintenance
 from meterlake.plans.billing import CurrentTrips, store_trip_history
+from meterlake.plans.daily import IncrementalRefresh
 from meterlake.plans.deliveries import (
     DeliveryGate,
     Inbox,
     RunningDailySummary,
     append_report,
     append_to_silver,
+    load_deliveries,
     update_gold,
 )
 from meterlake.plans.layers import read_gold, silver_layer, store_silver, versioned_silver
 from meterlake.queries.gold import DAILY_FIGURES
-from meterlake.queries.inputs import bronze_rows, new_lake
+from meterlake.queries.inputs import BATCH_LABEL, bronze_rows, new_lake
 from meterlake.queries.shared_sql import TRIP_COLUMN_LIST, VALID_TRIPS, featured, r2, valid
 from meterlake.schemas import PICKUP, TRIP_COLUMNS
 from meterlake.sources.storage import child
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_table, table_path
 from meterlake.sources.workspace import materialize, new_workspace
 
 BACKFILL_MONTH = (2024, 2)
+BACKUP_DAY = date(2024, 4, 9)
 RESTATEMENT_CUTOFF = datetime(2024, 3, 1)
 
 _SAME_RECORD = " AND ".join(f"earlier.{name} IS NOT DISTINCT FROM delivered.{name}" for name in TRIP_COLUMNS)
@@ -42,10 +45,16 @@ _OLD_AND_NEW_TRIPS = f"""(
 _IS_LATEST = "row_number() OVER (PARTITION BY trip_id ORDER BY revised_at DESC, revision_id DESC) = 1"
 
 
-def _first_half(table: DataFrame, time: str) -> str:
-    """The condition for the earlier half of the span that a date or time column covers."""
+def _midpoint(table: DataFrame, time: str) -> date | None:
+    """The middle of the span that a date or time column covers."""
     first, last = table.selectExpr(f"min({time})", f"max({time})").first()
-    return f"{time} <= {literal(first + (last - first) / 2)}" if first else "true"
+    return first + (last - first) / 2 if first else None
+
+
+def _first_half(table: DataFrame, time: str) -> str:
+    """The condition for the rows up to the :func:`_midpoint`."""
+    middle = _midpoint(table, time)
+    return f"{time} <= {literal(middle)}" if middle else "true"
 
 
 def silver_incremental_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,6 +158,63 @@ SELECT delivery_date, count(*) AS delivered_rows, count(*) FILTER (is_valid) AS
 FROM {featured("trip_deliveries")} GROUP BY delivery_date"""
 
 
+def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry the deliveries through the gate and every layer in two runs, and account for each pickup date's rows."""
+    refresh = IncrementalRefresh(spark, new_lake(spark))
+    refresh.start(table_path(sf_dir, "raw_trips"), BATCH_LABEL)
+    for through in (_midpoint(read_table(spark, sf_dir, "trip_deliveries"), "delivery_date"), None):
+        refresh.run(table_path(sf_dir, "trip_deliveries"), through)
+    return refresh.account()
+
+
+ROWS_BY_LAYER_SQL = f"""
+WITH passing AS (
+    FROM trip_deliveries SEMI JOIN (FROM ({DELIVERY_VERDICTS_SQL}) WHERE status = 'PASS') USING (delivery_date)
+), placed AS (
+    SELECT *, 'bronze' AS place FROM raw_trips
+    UNION ALL BY NAME SELECT *, 'held' AS place FROM trip_deliveries ANTI JOIN passing USING (delivery_date)
+    UNION ALL BY NAME SELECT *, if(EXISTS (FROM raw_trips earlier WHERE {_SAME_RECORD}) OR EXISTS (
+        FROM passing earlier WHERE {_SAME_RECORD} AND earlier.delivery_date < delivered.delivery_date
+    ), 'resent', 'bronze') AS place FROM passing delivered
+), days AS (
+    SELECT trip_date, count(*) FILTER (place = 'held') AS held_rows, count(*) FILTER (place = 'resent') AS resent_rows,
+        count(*) FILTER (place = 'bronze') AS bronze_rows,
+        count(*) FILTER (place = 'bronze' AND is_valid) AS silver_rows,
+        {r2("sum(total) FILTER (place = 'bronze' AND is_valid)")} AS revenue
+    FROM {featured("placed")} GROUP BY trip_date
+), trends AS (
+    SELECT trip_date, revenue AS daily_revenue,
+        {r2("avg(revenue) OVER (ORDER BY trip_date ROWS 6 PRECEDING)")} AS revenue_7day_avg
+    FROM days WHERE silver_rows > 0 AND trip_date >= DATE '2024-01-01'
+)
+SELECT days.* EXCLUDE (revenue), silver_rows AS gold_trips, daily_revenue, revenue_7day_avg
+FROM days LEFT JOIN trends ON days.trip_date = trends.trip_date"""
+
+
+def lake_disaster_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recover a lake from its backup, load on and roll back in the copy, and return every version's months."""
+    original, recovered, address = new_lake(spark), new_lake(spark), new_workspace(spark, "backup")
+    deliveries = read_table(spark, sf_dir, "trip_deliveries")
+    store_silver(bronze_rows(spark, sf_dir), original.silver, versioned=True)
+    early = deliveries.where(f"delivery_date < {literal(BACKUP_DAY)}")
+    load_deliveries(early, versioned_silver(spark, original.silver))
+    backup.back_up(spark, original, address)
+    backup.recover(spark, address, recovered)
+    silver = versioned_silver(spark, recovered.silver)
+    backed_up = silver.current().number
+    load_deliveries(deliveries, silver)
+    silver.rollback(backed_up)
+    return maintenance.months_by_version(silver)
+
+
+MONTHS_BY_VERSION_SQL = f"""
+SELECT version_no, pickup_month, operation, count(*) AS trips, {r2("sum(total)")} AS revenue
+FROM (VALUES (1, 'load'), (2, 'append'), (3, 'append'), (4, 'rollback')) AS versions (version_no, operation)
+JOIN (FROM {VALID_TRIPS} UNION ALL BY NAME FROM {valid("trip_deliveries")})
+    ON delivery_date IS NULL OR version_no = 3 OR (version_no > 1 AND delivery_date < DATE '2024-04-09')
+GROUP BY ALL"""
+
+
 def trip_revisions_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the change log into a keyed table, its earlier and then its later half, and return the table."""
     log = read_table(spark, sf_dir, "trip_revisions")
