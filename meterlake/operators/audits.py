@@ -61,48 +61,6 @@ def vendor_defects(trips: DataFrame, period: Period, rules: TripRules = STANDARD
     return trips.selectExpr("*", f"{PICKUP_DATE} AS pickup_date").groupBy("vendorid", "pickup_date").agg(*figures)
 
 
-def vendor_outages(silver: DataFrame, period: Period, min_sigmas: float = 4) -> DataFrame:
-    """Runs of days on which a vendor has under half of the valid trips that the other vendors' day suggests.
-
-    A storm or a holiday hits all vendors alike and so is no outage. Every run is reported, with an estimate of the
-    revenue that the gold tables are missing for it. A small vendor has such runs by luck, so ``sigmas`` gives the
-    shortfall in standard deviations of a random split of those days' trips; from ``min_sigmas`` on it is
-    ``beyond_chance``.
-    """
-    calendar = f"explode(sequence({literal(period.first)}, {literal(period.last)}))"
-    same_day = "OVER (PARTITION BY trip_date)"
-    odds = f"try_divide(own_trips, sum(own_trips) {same_day} - own_trips)"
-    expected = f"try_divide(double(sum(trips) {same_day} - trips) * own_trips, sum(own_trips) {same_day} - own_trips)"
-    per_vendor = columns(
-        own_trips="sum(trips)",
-        mean_total="sum(revenue) / sum(trips)",
-        days="map_from_entries(collect_list(struct(trip_date, trips)))",
-    )
-    figures = columns(
-        first_date="min(trip_date)",
-        last_date="max(trip_date)",
-        trips="sum(trips)",
-        missing_trips=round2("sum(expected - trips)"),
-        missing_revenue=round2("sum((expected - trips) * mean_total)"),
-        sigmas=round2("sum(expected - trips) / sqrt(sum(variance))"),
-    )
-    return (
-        silver.where(f"vendorid IS NOT NULL AND {period.holds()}")
-        .groupBy("vendorid", *columns(trip_date=PICKUP_DATE))
-        .agg(*columns(trips="count(*)", revenue=sum_money("total_amount")))
-        .groupBy("vendorid")
-        .agg(*per_vendor)
-        .selectExpr("*", f"{calendar} AS trip_date")
-        .selectExpr("* EXCEPT (days)", "coalesce(days[trip_date], 0) AS trips")
-        .selectExpr("*", f"{expected} AS expected", f"sum(trips) {same_day} * {odds} AS variance")
-        .where("2 * trips < expected")
-        .selectExpr("*", "trip_date - row_number() OVER (PARTITION BY vendorid ORDER BY trip_date) AS run")
-        .groupBy("vendorid", "run")
-        .agg(*figures)
-        .selectExpr("* EXCEPT (run)", f"sigmas >= {min_sigmas} AS beyond_chance")
-    )
-
-
 def distinct_records(table: DataFrame) -> DataFrame:
     """Every distinct row once, with its number of ``copies``. Copies are merged before the shuffle."""
     return table.groupBy(*table.columns).agg(*columns(copies="count(*)"))

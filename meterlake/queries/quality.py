@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import audits, drift, quality
+from meterlake.operators import audits, drift, outages, quality
 from meterlake.operators.constraints import run_column_tests
 from meterlake.operators.gold import daily_summary
 from meterlake.operators.marts import revenue_trends
@@ -198,30 +198,42 @@ FROM {ALL_TRIPS} GROUP BY ALL"""
 
 def vendor_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of days on which most of one vendor's valid trips are missing, and the revenue that goes unseen."""
-    return audits.vendor_outages(valid_trips(spark, sf_dir), REPORTING_PERIOD)
+    return outages.vendor_outages(read_table(spark, sf_dir, "raw_trips"), REPORTING_PERIOD)
 
 
 VENDOR_OUTAGES_SQL = f"""
-WITH rides AS (
-    FROM {VALID_TRIPS} WHERE vendorid IS NOT NULL AND trip_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+WITH sent AS (
+    FROM {ALL_TRIPS} WHERE vendorid IS NOT NULL AND trip_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
 ), calendar AS (
-    SELECT vendorid, count(*) AS own, (SELECT count(*) FROM rides) - count(*) AS others, avg(total) AS mean_total,
+    SELECT vendorid AS vendor, count(*) AS own, (SELECT count(*) FROM sent) - count(*) AS others,
+        count(*) FILTER (is_valid) / count(*) AS pass_rate, coalesce(avg(total) FILTER (is_valid), 0) AS mean_total,
         DATE '2024-01-01' + unnest(range(91))::INT AS trip_date
-    FROM rides GROUP BY vendorid
+    FROM sent GROUP BY vendorid
+), days AS (
+    SELECT calendar.*, count(*) AS everyone, count(*) FILTER (vendorid = vendor) AS records,
+        count(*) FILTER (vendorid = vendor AND is_valid) AS passed
+    FROM calendar JOIN sent USING (trip_date) GROUP BY ALL
 ), short_days AS (
-    SELECT calendar.vendorid, trip_date, mean_total, count(*) FILTER (rides.vendorid = calendar.vendorid) AS seen,
-        count(*) FILTER (rides.vendorid != calendar.vendorid) * own / nullif(others, 0) AS expected,
-        count(*) * own / nullif(others, 0) AS variance
-    FROM calendar JOIN rides USING (trip_date) GROUP BY 1, 2, 3, own, others HAVING 2 * seen < expected
+    SELECT *, 'silent' AS cause, records AS k, everyone AS n, own / (own + others) AS p,
+        ((everyone - records) * own / others - records) * pass_rate AS lost
+    FROM days WHERE 2 * records * others < (everyone - records) * own
+    UNION ALL SELECT *, 'rejected', passed, records, pass_rate, records * pass_rate - passed
+    FROM days WHERE 2 * passed < records * pass_rate
 ), run_starts AS (
-    SELECT vendorid, trip_date AS first_date FROM short_days
-    QUALIFY lag(trip_date) OVER (PARTITION BY vendorid ORDER BY trip_date) IS DISTINCT FROM trip_date - 1
+    SELECT vendor, cause, trip_date AS first_date FROM short_days
+    QUALIFY lag(trip_date) OVER (PARTITION BY vendor, cause ORDER BY trip_date) IS DISTINCT FROM trip_date - 1
+), runs AS (
+    SELECT day.vendor AS vendorid, day.cause, first_date, max(trip_date) AS last_date, sum(passed)::BIGINT AS trips,
+        {r2("sum(lost)")} AS missing_trips, {r2("sum(lost * mean_total)")} AS missing_revenue,
+        sum(k) / sum(n) AS q, sum(n) AS draws, p
+    FROM short_days day ASOF JOIN run_starts
+        ON day.vendor = run_starts.vendor AND day.cause = run_starts.cause AND trip_date >= first_date
+    GROUP BY ALL
 )
-SELECT day.vendorid, first_date, max(trip_date) AS last_date, sum(seen)::BIGINT AS trips,
-    {r2("sum(expected - seen)")} AS missing_trips, {r2("sum((expected - seen) * mean_total)")} AS missing_revenue,
-    {r2("sum(expected - seen) / sqrt(sum(variance))")} AS sigmas, sigmas >= 4 AS beyond_chance
-FROM short_days day ASOF JOIN run_starts ON day.vendorid = run_starts.vendorid AND trip_date >= first_date
-GROUP BY 1, 2"""
+SELECT * EXCLUDE (q, draws, p),
+    {r2("sqrt(2 * draws * ln((q / p) ** q * ((1 - q) / (1 - p)) ** (1 - q)))")} AS sigmas,
+    sigmas >= 4 AS beyond_chance
+FROM runs"""
 
 
 def duplicate_trips(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterlake.functions.expressions import columns, one_of, quoted
+from meterlake.functions.expressions import one_of, quoted
 from meterlake.sources.journal import Journal
 from meterlake.sources.parquet import write_and_measure
 from meterlake.sources.storage import Folder, child

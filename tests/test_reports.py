@@ -5,7 +5,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from meterlake.functions.rules import Period
-from meterlake.operators import audits, demand, revenue, routes
+from meterlake.operators import demand, revenue, routes
+from meterlake.operators.outages import vendor_outages
+from meterlake.queries.inputs import REPORTING_PERIOD
+from meterlake.sources.tables import read_table
 from tests.building import MONDAY_NOON, frame, silver, trip, values
 
 
@@ -21,15 +24,29 @@ def test_an_outage_is_one_vendors_shortfall_and_not_a_quiet_day(spark):
         for day, count in enumerate(counts, start=1)
         for _ in range(count)
     ]
-    outages = audits.vendor_outages(silver(spark, records), Period.month(2024, 1))
-    assert rows(outages) == [(1, date(2024, 1, 2), date(2024, 1, 3), 2, 38.0, 38 * 13.5, 5.86, True)]
+    outages = vendor_outages(frame(spark, records), Period.month(2024, 1))
+    assert rows(outages) == [(1, "silent", date(2024, 1, 2), date(2024, 1, 3), 2, 38.0, 38 * 13.5, 6.49, True)]
 
 
 def test_a_small_shortfall_is_listed_but_may_be_chance(spark):
     counts = {(1, 1): 1, (1, 2): 3, (2, 1): 3, (2, 2): 1}
     records = [trip(datetime(2024, 1, day), vendorid=vendor) for (vendor, day), n in counts.items() for _ in range(n)]
-    runs = audits.vendor_outages(silver(spark, records), Period.month(2024, 1))
-    assert values(runs, "missing_trips", "sigmas", "beyond_chance") == [(2.0, 1.0, False)] * 2
+    runs = vendor_outages(frame(spark, records), Period.month(2024, 1))
+    assert values(runs, "missing_trips", "sigmas", "beyond_chance") == [(2.0, 1.02, False)] * 2
+
+
+def test_records_that_cleaning_rejects_are_an_outage_even_without_another_vendor(spark):
+    records = [trip(datetime(2024, 1, day), trip_distance=0.0 if day == 3 else 2.0) for day in range(1, 6)] * 10
+    outages = vendor_outages(frame(spark, records), Period.month(2024, 1))
+    assert rows(outages) == [(1, "rejected", date(2024, 1, 3), date(2024, 1, 3), 0, 8.0, 108.0, 5.67, True)]
+
+
+# In the smallest tables, only 3 of the vendor's 10 records of 22 February are valid, which prolongs the run.
+@pytest.mark.parametrize("tables, last_day", [("small_tables", 22), ("medium_tables", 21), ("large_tables", 21)])
+def test_the_same_outage_stands_out_at_every_size(spark, request, tables, last_day):
+    runs = vendor_outages(read_table(spark, request.getfixturevalue(tables), "raw_trips"), REPORTING_PERIOD)
+    certain = values(runs.where("beyond_chance"), "vendorid", "cause", "first_date", "last_date")
+    assert certain == [(1, "rejected", date(2024, 2, 20), date(2024, 2, last_day))]
 
 
 def test_volume_mix_and_price_add_up_to_the_change(spark):
