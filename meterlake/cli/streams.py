@@ -39,7 +39,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job = job_type(spark, args.folder, _needed(args, "model"))
     else:
         job = job_type(spark, args.folder)
-    job.start(watch_folder(spark, args.input, job.input_schema), args.every).awaitTermination()
+    job.run(watch_folder(spark, args.input, job.input_schema), args.every)
 
 
 @COMMANDS.add("fit-tariff", "silver", "folder")

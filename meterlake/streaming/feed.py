@@ -1,5 +1,6 @@
 """Jobs on the live JSON feed, which delivers each message at least once."""
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,7 @@ from meterlake.plans.layers import BRONZE_PARTITION
 from meterlake.schemas import BRONZE_SCHEMA, DROPOFF, MESSAGE_SCHEMA, PICKUP, TRIP_COLUMNS, TRIP_SCHEMA
 from meterlake.session import cached, side_by_side
 from meterlake.sources.parquet import ParquetTable
+from meterlake.sources.storage import Folder
 from meterlake.sources.versioned import VersionedTable
 from meterlake.streaming.job import AppendingJob, MergingJob, per_trip_state, stored_matches
 
@@ -44,7 +46,7 @@ class BronzeIngest(MergingJob):
         return VersionedTable(self.spark, self.path("dead_letters"), range_column="message_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(batch.distinct())) as messages:
+        with cached(_once_each(parse_messages(batch), keep_payload="NOT readable")) as messages:
             trips = messages.where("readable").drop("readable", "payload")
             unreadable = messages.where("NOT readable").selectExpr(*batch.columns)
             audited = with_audit_columns(trips, self.batch_label)
@@ -77,14 +79,14 @@ class LateArrivals(MergingJob):
         return VersionedTable(self.spark, self.path("late"), range_column="message_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        timed = parse_messages(batch.distinct(), StructType([TRIP_SCHEMA[DROPOFF]])).selectExpr(
+        timed = parse_messages(batch, StructType([TRIP_SCHEMA[DROPOFF]])).selectExpr(
             *batch.columns,
             f"{clock_time(floor_to(DROPOFF_SECOND, HOUR))} AS hour_start",
             f"{seconds_between(DROPOFF, 'published_at')} AS delay_seconds",
         )
-        with cached(timed) as messages:
-            on_time = messages.where(f"delay_seconds <= {self.max_delay_seconds}").drop("payload")
-            late = messages.where(f"delay_seconds > {self.max_delay_seconds}")
+        is_late = f"delay_seconds > {self.max_delay_seconds}"
+        with cached(_once_each(timed, keep_payload=is_late)) as messages:
+            on_time, late = messages.where(f"NOT {is_late}").drop("payload"), messages.where(is_late)
             _append_unseen(batch.sparkSession, {self.on_time: on_time, self.late: late})
 
     def result(self) -> DataFrame:
@@ -99,6 +101,11 @@ class LateArrivals(MergingJob):
         return stack([on_time, late]).groupBy("hour_start").agg(*figures)
 
 
+def _once_each(parsed: DataFrame, keep_payload: str) -> DataFrame:
+    """One row per message. Payloads can be large, so only those that will be stored go through the shuffle."""
+    return parsed.withColumn("payload", F.expr(f"if({keep_payload}, payload, NULL)")).dropDuplicates(["message_id"])
+
+
 def _append_unseen(spark: SparkSession, routes: Mapping[ParquetTable | VersionedTable, DataFrame]) -> None:
     """Append to each table those of its messages that it doesn't hold yet.
 
@@ -160,11 +167,19 @@ class ClosedHours(AppendingJob):
             .selectExpr("*", f"{clock_time('unix_seconds(window.start)')} AS hour_start")
         )
 
-    @staticmethod
-    def dropped_trips(progress: Iterable[StreamingQueryProgress]) -> dict[str, int]:
-        """The valid trips that the reported batches left out, as ``clock_ahead`` and ``too_late``."""
-        dropped = {"clock_ahead": 0, "too_late": 0}
-        for batch in progress:
-            dropped["clock_ahead"] += batch.observedMetrics.get("clocks", {"ahead": 0})["ahead"]
-            dropped["too_late"] += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        return dropped
+    def note_progress(self, batches: Iterable[StreamingQueryProgress]) -> None:
+        notes = Folder(self.spark, self.path("dropped_trips"))
+        notes.create()
+        for batch in batches:
+            name = f"{batch.batchId:010d}.json"
+            if batch.numInputRows and not notes.has(name):
+                ahead = batch.observedMetrics.get("clocks", {"ahead": 0})["ahead"]
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                notes.create_text(name, json.dumps({"batch_id": batch.batchId, "clock_ahead": ahead, "too_late": late}))
+
+    def dropped_trips(self) -> DataFrame:
+        """The valid trips that each batch left out, as ``clock_ahead`` and ``too_late``.
+
+        :meth:`run` stores the counts a few seconds after each batch, so a killed application may miss its last ones.
+        """
+        return self.spark.read.json(self.path("dropped_trips"), "batch_id long, clock_ahead long, too_late long")

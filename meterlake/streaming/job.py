@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to start and to catch up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from meterlake.functions.rules import STANDARD_RULES, TripRules
@@ -23,6 +24,7 @@ from meterlake.sources.workspace import is_single_process
 BATCH_MARK = "stream_batch"
 
 _MAX_SUMMARY_STORES = 32
+_PROGRESS_SECONDS = 5
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -65,9 +67,21 @@ class StreamJob(ABC):
         with settings(self.spark, self.state_settings()):
             return writer.start()
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait until the job stops, and meanwhile let it take note of its progress."""
+        query, stopped = self.start(stream, every), False
+        while not stopped:
+            try:
+                stopped = query.awaitTermination(_PROGRESS_SECONDS)
+            finally:
+                self.note_progress(query.recentProgress)
+
+    def note_progress(self, batches: Iterable[StreamingQueryProgress]) -> None:
+        """Keep whatever the job needs of Spark's reports on its latest batches. A report may come more than once."""
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the stored result."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
         return self.result()
 
     def path(self, name: str) -> str:

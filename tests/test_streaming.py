@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterlake.models.tariff import MeterTariff
 from meterlake.operators.demand import hourly_pickups
 from meterlake.operators.messages import parse_messages
 from meterlake.operators.silver import silver_trips
@@ -96,6 +97,24 @@ def test_a_crash_after_a_batchs_first_write_loses_and_doubles_nothing(
     assert_same_rows(restart(stream).select(expected.column_names), expected)
 
 
+def test_fare_scoring_resumes_after_a_broken_batch_with_the_stored_tariff(spark, odd_tables, tmp_path):
+    class Breaking(enrichment.FareScoring):
+        def transform(self, stream):
+            rows = super().transform(stream).repartition(4)
+            return rows.where("assert_true(spark_partition_id() < 3, 'machine lost') IS NULL")
+
+    landing = Landing(spark, tmp_path, SOURCE_SCHEMAS["trip_deliveries"])
+    folder, model = str(tmp_path / "job"), str(tmp_path / "model")
+    MeterTariff.train(silver_trips(read_table(spark, odd_tables, "raw_trips")), model)
+    earlier, later = shuffled_halves(odd_tables, "trip_deliveries")
+    enrichment.FareScoring(spark, folder, model).run(landing.send(*earlier))
+    stream = landing.send(*later)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        Breaking(spark, folder, model).run(stream)
+    scored = enrichment.FareScoring(spark, folder, model).catch_up(stream)
+    assert_same_rows(scored, run_sql(odd_tables, streams.SCORED_FARES_SQL))
+
+
 def test_an_appending_job_ignores_the_files_of_a_batch_that_broke(spark, odd_tables, tmp_path):
     class Breaking(enrichment.SilverBuild):
         def transform(self, stream):
@@ -180,13 +199,11 @@ def test_a_plain_reader_finds_each_message_once_after_many_overlapping_batches(s
 
 def test_a_message_wholly_from_the_future_closes_no_hour_and_is_counted(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, MESSAGE_SCHEMA), feed.ClosedHours(spark, str(tmp_path / "job"), "1 hour")
-    progress = []
     for number, pickup in enumerate([datetime.now() + timedelta(days=3650), *map(minutes, (0, 180, 5))]):
-        query = job.start(landing.send(message(number, trip(pickup))))
-        query.awaitTermination()
-        progress += query.recentProgress
+        job.run(landing.send(message(number, trip(pickup))))
     assert values(job.result(), "hour_start", "pickups") == [(minutes(0), 1)]
-    assert job.dropped_trips(progress) == {"clock_ahead": 1, "too_late": 1}
+    dropped = job.dropped_trips().orderBy("batch_id")
+    assert values(dropped, "clock_ahead", "too_late") == [(1, 0), (0, 0), (0, 0), (0, 1)]
 
 
 def test_hours_close_once_whatever_copies_stragglers_and_wrong_clocks_come(spark, tmp_path):
