@@ -1,4 +1,3 @@
-import re
 from collections import Counter
 from dataclasses import replace
 
@@ -12,19 +11,7 @@ from meterlake.llm.text_statistics import measure
 from tests.building import values
 from tests.comparing import physical_plan
 from tests.llm.corpora import ODD_DOCUMENTS, WORD, corpus, prose
-
-
-def plain_statistics(text):
-    words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    twice = [start for start, window in enumerate(windows) if windows.count(window) > 1]
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({start + shift for start in twice for shift in range(8)}),
-    }
+from tests.llm.plain import plain_statistics
 
 
 @pytest.fixture(scope="module")

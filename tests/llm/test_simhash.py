@@ -4,23 +4,12 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from xxhash import xxh64_intdigest
 
 from meterlake.llm.components import connected_components
 from meterlake.llm.simhash import SimHash, drop_near_duplicates, fingerprint, hamming_components, near_duplicate_groups
 from tests.building import values
-from tests.llm.corpora import ODD_DOCUMENTS, WORD, corpus, prose
-
-
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text):
-    words = WORD.findall("".join(symbol.lower() if symbol.isascii() else symbol for symbol in text or ""))
-    shingles = [words[start : start + 4] for start in range(max(1, len(words) - 3))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+from tests.llm.corpora import ODD_DOCUMENTS, corpus, prose
+from tests.llm.plain import plain_components, plain_fingerprint, signed
 
 
 @settings(deadline=None)
@@ -37,11 +26,7 @@ def test_the_index_finds_the_components_of_comparing_all_pairs(spark, index):
         for _ in range(8):
             bits ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(3, 5)))
             prints.add(bits)
-    groups = []
-    for bits in prints:
-        near = [group for group in groups if any((bits ^ other).bit_count() <= 4 for other in group)]
-        groups = [group for group in groups if group not in near] + [{bits}.union(*near)]
-    roots = {signed(bits): min(map(signed, group)) for group in groups for bits in group}
+    roots = {signed(bits): min(map(signed, group)) for group in plain_components(prints) for bits in group}
     found = hamming_components(spark.createDataFrame([(bits,) for bits in roots], "fingerprint long"), index)
     assert sorted(values(found, "fingerprint", "root")) == sorted(pair for pair in roots.items() if pair[0] != pair[1])
 
