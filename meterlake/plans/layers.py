@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -140,19 +140,27 @@ def _replace_bronze(trips: DataFrame, bronze_path: str, versioned: bool = False)
 def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, rules: TripRules = STANDARD_RULES, versioned: bool = False
 ) -> CleaningReport:
-    """Replace silver with the valid trips of the stored bronze layer and their features."""
+    """Replace silver with the valid trips of the stored bronze layer and their features.
+
+    Silver takes over bronze's record of appended deliveries, so that no later run adds them a second time.
+    """
     bronze = bronze_layer(spark, bronze_path).read().selectExpr(*BRONZE_SCHEMA.names)
-    return store_silver(bronze, silver_path, rules, versioned)
+    return store_silver(bronze, silver_path, rules, versioned, versioned_bronze(spark, bronze_path).current().marks)
 
 
 def store_silver(
-    bronze: DataFrame, silver_path: str, rules: TripRules = STANDARD_RULES, versioned: bool = False
+    bronze: DataFrame,
+    silver_path: str,
+    rules: TripRules = STANDARD_RULES,
+    versioned: bool = False,
+    marks: Mapping[str, Any] | None = None,
 ) -> CleaningReport:
     """Clean, enrich, write and count bronze rows in a single pass without a shuffle."""
     seen = Observation()
     counts = columns(rows_before="count(*)", rows_after_cleaning=f"count_if({rules.is_clean})")
     layer = silver_layer(bronze.sparkSession, silver_path, versioned)
-    written = layer.replace(silver_trips(bronze.observe(seen, *counts), rules))
+    trips = silver_trips(bronze.observe(seen, *counts), rules)
+    written = layer.replace(trips, marks) if isinstance(layer, VersionedTable) else layer.replace(trips)
     report = CleaningReport(**seen.get, rows_written=written)
     log.info("silver: %s, %s%% removed by cleaning, in %s", report, report.removed_pct, silver_path)
     return report

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from meterlake.functions.expressions import columns, one_of, quoted
 from meterlake.sources.storage import Folder
 
+# Where a table with versions keeps their records. Such a table is never overwritten as plain Parquet.
+VERSIONS_FOLDER = "_versions"
+
 
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | None = None, merge_schemas: bool = False
@@ -32,7 +35,8 @@ def write_and_measure(
     rows are not shuffled by the partition column, so a value that holds most of them is still written by all tasks.
     """
     data = f"{partition_by}=*" if partition_by else "part-*"
-    if not Folder(rows.sparkSession, path).holds_only(f"{{{data},_*,.*}}"):
+    folder = Folder(rows.sparkSession, path)
+    if folder.has(VERSIONS_FOLDER) or not folder.holds_only(f"{{{data},_*,.*}}"):
         raise FileExistsError(f"{path} holds something other than an earlier copy of this table")
     written = Observation()
     writer = rows.observe(written, *columns(**aggregates)).write.option("partitionOverwriteMode", "static")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import one_of, quoted
 from meterlake.sources.journal import Journal
-from meterlake.sources.parquet import write_and_measure
+from meterlake.sources.parquet import VERSIONS_FOLDER, write_and_measure
 from meterlake.sources.storage import Folder, child
 
 WRITE_ID = "write_id"
@@ -77,7 +77,7 @@ class VersionedTable:
         self.path = path
         self.partition_by = partition_by
         self.range_column = range_column
-        self._journal = Journal(spark, child(path, "_versions"))
+        self._journal = Journal(spark, child(path, VERSIONS_FOLDER))
 
     def exists(self) -> bool:
         return len(self._journal) > 0
@@ -194,7 +194,7 @@ class VersionedTable:
 
         With ``expected_rows``, the new files are read back and counted, and any other count is an error.
         """
-        if not before.number and not Folder(self.spark, self.path).holds_only(f"{{{_DATA},_versions}}"):
+        if not before.number and not Folder(self.spark, self.path).holds_only(f"{{{_DATA},{VERSIONS_FOLDER}}}"):
             raise FileExistsError(f"{self.path} holds something other than a table with versions")
         write_id = f"{before.number + 1:010d}-{uuid4().hex[:12]}"
         measures = {"rows": "count(*)"}

@@ -7,13 +7,14 @@ import pytest
 
 from meterlake.operators.gold import gold_tables
 from meterlake.operators.silver import silver_trips
-from meterlake.plans import validation
+from meterlake.plans import publishing, validation
 from meterlake.plans.daily import IncrementalRefresh
 from meterlake.plans.deliveries import HeldDeliveries
-from meterlake.plans.layers import Lake, bronze_layer, read_gold
+from meterlake.plans.layers import Lake, bronze_layer, build_silver, read_gold
 from meterlake.plans.serving import mart_tables
 from meterlake.schemas import DELIVERY_SCHEMA, PICKUP
 from meterlake.sources.journal import Journal
+from meterlake.sources.parquet import write_parquet
 from tests.building import data_files, delivered, frame, trip, values, write_file
 from tests.comparing import assert_same_rows
 
@@ -90,3 +91,15 @@ def test_a_corrected_delivery_leaves_the_hold(tmp_path, refresh):
     corrected = write_file(tmp_path / "corrected.parquet", BROKEN[:1], DELIVERY_SCHEMA)
     assert refresh.run(corrected) == (["2024-04-02"], [], 1, 1)
     assert not any(held for held, *_ in account(refresh).values())
+
+
+def test_no_delivery_is_doubled_after_restoring_bronze_and_rebuilding_silver(spark, tmp_path, refresh, offered):
+    lake, bucket = refresh.lake, str(tmp_path / "bucket")
+    refresh.run(offered)
+    publishing.publish(spark, lake, bucket, ["bronze"])
+    assert publishing.restore(spark, bucket, lake, ["bronze"]) == {"bronze": 4}
+    build_silver(spark, lake.bronze, lake.silver)
+    assert refresh.run(offered) == ([], ["2024-04-02"], 0, 0)
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), lake.bronze)
+    assert account(refresh) == ACCOUNT
