@@ -25,7 +25,7 @@ class Hits(NamedTuple):
 
 @dataclass(frozen=True)
 class MTree:
-    """Pages of entries; page 0 is the root. The last four arrays are indexed by page and slot.
+    """Pages of entries; page 0 is the root, routed by vector 0. The last four arrays are indexed by page and slot.
 
     An entry names one of the ``vectors`` (``member``) and stores its distance to the routing vector of its page
     (``parent_distance``). An entry with a ``child`` page routes to it, and all vectors below lie within ``radius``.
@@ -62,12 +62,13 @@ class MTree:
             pages.append((member, child, radius, _distances(points[member], points[router])))
         return cls(ids, vectors, *map(np.stack, zip(*pages)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hits:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, so_far: Hits | None = None) -> Hits:
         """The exact top ``k`` of each query among the vectors with another id, ties to the smaller id.
 
         Every query has its own queue of pages, ordered by the least distance they can hold, and all queries take
         their next page together. A query ends when no page can match its k-th hit. An entry is not computed if its
-        stored distance to the page's router rules it out for the queries that are on that page.
+        stored distance to the page's router rules it out for the queries that are on that page. The hits found
+        ``so_far``, in other trees, are merged in and prune from the first page on.
         """
         count, width = len(queries), min(queries.shape[1], self.vectors.shape[1])
         squares = _squared_lengths(queries) + _squared_lengths(self.vectors).max()
@@ -79,10 +80,11 @@ class MTree:
         def distances(query: np.ndarray, score: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(squares[query] - 2.0 * score, 0))
 
-        best, best_ids = np.full((count, k), NO_SCORE), np.zeros((count, k), np.int64)
+        so_far = so_far or Hits(np.full((count, k), NO_SCORE), np.zeros((count, k), np.int64), 0)
+        best, best_ids = so_far.scores.copy(), so_far.ids.copy()
         queue, to_router = np.full((count, len(self.member)), np.inf), np.zeros((count, len(self.member)))
-        queue[:, 0] = 0
-        live, products = np.arange(count), 0
+        live, products = np.arange(count), so_far.products + count
+        queue[:, 0], to_router[:, 0] = 0, distances(live, queries @ vectors[0])
         while True:
             page = queue[live].argmin(axis=1)
             reach = np.where(best[live, -1] == NO_SCORE, 1e300, distances(live, best[live, -1]) + rounding[live])

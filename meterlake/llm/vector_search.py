@@ -1,11 +1,12 @@
 """Exact top-k search by integer inner product over a forest of M-trees.
 
 Vectors are dealt by a hash of their id into trees of bounded size, so equal or similar vectors cannot crowd a task.
-Queries travel in blocks, each block visits every tree, and the trees' answers are merged by rank. Nothing is
-collected or broadcast.
+Queries travel in blocks. The work is cut into tiles of a few blocks by a few trees, so no task grows with the index or
+with the queries, and the tiles' answers are merged by rank. Nothing is collected or broadcast.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.expressions import columns
-from meterlake.llm.batches import flat_map, map_slices
+from meterlake.llm.batches import flat_map
 from meterlake.llm.frames import store, store_and_measure
 from meterlake.llm.mtree import NO_SCORE, MTree
 
@@ -24,6 +25,18 @@ _INDEX = (
 )
 
 
+@dataclass(frozen=True)
+class Tile:
+    """One task's share of a search: up to ``blocks`` blocks of about ``block_size`` queries, in up to ``trees`` trees.
+
+    Larger tiles take more memory, shuffle less and prune more. They never change the result.
+    """
+
+    block_size: int = 2048
+    blocks: int = 16
+    trees: int = 4
+
+
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``, which is ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
@@ -43,31 +56,38 @@ def build_index(vectors: DataFrame, tree_size: int = 8192, page_size: int = 96)
     """
     if page_size < 2:
         raise ValueError("a page holds two entries or more")
-    return store(flat_map(_in_groups(vectors, tree_size), partial(_tree_row, page_size), _INDEX))
+    groups, _ = _in_groups(vectors, tree_size)
+    return store(flat_map(groups, partial(_tree_row, page_size), _INDEX))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+def top_k(index: DataFrame, queries: DataFrame, k: int, tile: Tile = Tile()) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` largest inner products.
 
     ``queries`` is read like the vectors of :func:`build_index`. A query never finds its own id. Ties go to the
     smaller id, a query has fewer rows if there are fewer candidates, and a shorter vector counts as padded with 0.
     """
     last_tree = index.agg(F.max("tree")).first()[0] or 0
-    visits = _in_groups(queries, block_size).selectExpr("members", f"explode(sequence(0L, {last_tree}L)) AS tree")
-    meetings = visits.join(index.hint("merge"), "tree").select("members", "ids", "vectors", "pages")
-    hits = map_slices(meetings, partial(_search, k), "query_id long, vec_id long, score long")
+    blocks, block_count = _in_groups(queries, tile.block_size)
+    groves, bands = last_tree // tile.trees + 1, -(-block_count // tile.blocks)
+    visits = blocks.selectExpr("members", f"group_no % {bands} AS band", f"{_each_of(groves)} AS grove")
+    forest = index.selectExpr("ids", "vectors", "pages", f"{_each_of(bands)} AS band", f"tree % {groves} AS grove")
+    tiles = visits.groupBy("band", "grove").cogroup(forest.groupBy("band", "grove"))
+    hits = tiles.applyInArrow(lambda asked, trees: _search(k, asked, trees), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_groups(vectors: DataFrame, size: int) -> DataFrame:
-    """The vectors as rows of a ``group_no`` and about ``size`` ``members``."""
+def _each_of(count: int) -> str:
+    return f"explode(sequence(0L, {count - 1}L))"
+
+
+def _in_groups(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The vectors as rows of a ``group_no`` and about ``size`` ``members``, and the number of groups."""
     present = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector").dropna()
     unique, counted = store_and_measure(present.groupBy("vec_id").agg(*columns(vector="max(vector)")), rows="count(*)")
     groups = max(1, -(-counted["rows"] // size))
-    return unique.groupBy(*columns(group_no=f"pmod(xxhash64(vec_id), {groups})")).agg(
-        *columns(members="sort_array(collect_list(struct(vec_id, vector)))")
-    )
+    dealt = unique.groupBy(*columns(group_no=f"pmod(xxhash64(vec_id), {groups})"))
+    return dealt.agg(*columns(members="sort_array(collect_list(struct(vec_id, vector)))")), groups
 
 
 def _as_matrix(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -84,12 +104,19 @@ def _tree_row(page_size: int, number: pa.Scalar, members: pa.ListScalar) -> Iter
     yield number.as_py(), tree.ids, tree.vectors.ravel(), pages
 
 
-def _search(k: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for part in parts:
-        for members, ids, vectors, pages in zip(*part.columns):
-            entries = (field.flatten().to_numpy().reshape(len(pages), -1) for field in pages.values.flatten())
-            tree = MTree(ids.values.to_numpy(), vectors.values.to_numpy().reshape(len(ids), -1), *entries)
-            query_ids, queries = _as_matrix(members)
-            hits = tree.search(query_ids, queries, k)
-            found = hits.scores != NO_SCORE
-            yield [query_ids.repeat(found.sum(axis=1)), hits.ids[found], hits.scores[found]]
+def _stored_tree(ids: pa.ListScalar, vectors: pa.ListScalar, pages: pa.ListScalar) -> MTree:
+    entries = (field.flatten().to_numpy().reshape(len(pages), -1) for field in pages.values.flatten())
+    return MTree(ids.values.to_numpy(), vectors.values.to_numpy().reshape(len(ids), -1), *entries)
+
+
+def _search(k: int, blocks: pa.Table, trees: pa.Table) -> pa.Table:
+    """Take each block of a tile through its trees, so that the hits in one tree prune the next."""
+    grove = list(map(_stored_tree, trees["ids"], trees["vectors"], trees["pages"]))
+    answers = [np.empty((3, 0), np.int64)]
+    for members in blocks["members"] if grove else ():
+        (query_ids, queries), hits = _as_matrix(members), None
+        for tree in grove:
+            hits = tree.search(query_ids, queries, k, hits)
+        found = hits.scores != NO_SCORE
+        answers.append(np.stack([query_ids.repeat(found.sum(axis=1)), hits.ids[found], hits.scores[found]]))
+    return pa.table(list(np.hstack(answers)), names=["query_id", "vec_id", "score"])

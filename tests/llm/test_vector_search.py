@@ -6,7 +6,7 @@ import pytest
 
 from meterlake.llm import queries
 from meterlake.llm.mtree import MTree
-from meterlake.llm.vector_search import build_index, quantize, top_k
+from meterlake.llm.vector_search import Tile, build_index, quantize, top_k
 from tests.llm.corpora import with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -31,6 +31,16 @@ def test_a_tree_answers_like_brute_force(spread, page_size):
     assert [list(zip(*hit)) for hit in zip(hits.ids, hits.scores)] == [best_others(vectors, q, 10) for q in range(30)]
 
 
+@pytest.mark.parametrize("spread", [0, 2, 100])
+@pytest.mark.parametrize("page_size", [2, 7, 200])
+def test_hits_carried_through_trees_of_unlike_lengths_stay_exact(spread, page_size):
+    vectors, ids, hits = clustered(400, spread), np.arange(400), None
+    vectors[1::3] *= 3
+    for first in range(3):
+        hits = MTree.build(ids[first::3], vectors[first::3], page_size).search(ids[:30], vectors[:30], 10, hits)
+    assert [list(zip(*hit)) for hit in zip(hits.ids, hits.scores)] == [best_others(vectors, q, 10) for q in range(30)]
+
+
 def test_the_bounds_spare_most_products_on_clustered_vectors():
     vectors, ids = clustered(4000, 2), np.arange(4000)
     assert MTree.build(ids, vectors, 16).search(ids[:20], vectors[:20], 5).products < 20 * 4000 / 3
@@ -40,7 +50,8 @@ def test_many_trees_and_query_blocks_merge_into_the_exact_answer(spark):
     vectors = clustered(300, 1)
     vectors[::3] = vectors[0]
     table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<long>")
-    found = top_k(build_index(table, tree_size=50, page_size=4), table.where("vec_id < 25"), k=6, block_size=8)
+    index, tile = build_index(table, tree_size=50, page_size=4), Tile(block_size=8, blocks=2, trees=2)
+    found = top_k(index, table.where("vec_id < 25"), k=6, tile=tile)
     expected = [(q, rank, *hit) for q in range(25) for rank, hit in enumerate(best_others(vectors, q, 6), 1)]
     assert sorted(map(tuple, found.collect())) == expected
 
