@@ -1,51 +1,56 @@
 """Substring deduplication: passages that repeat, exactly or nearly, a passage of an earlier document.
 
-Documents are joined on shared word k-mers, the seeds. Each occurrence of a seed is matched with the seed's first
-occurrence in the corpus, so the matches grow with the text and not with the square of a passage's copies. A
-document's matches are chained per source, and every chain is aligned with the source's words.
+Every word k-mer of every document is a seed, and documents that share seeds are compared: all exact matches between
+the two are chained, and every chain is aligned.
 
-Seeds come in two lengths. Short ones, sampled as minimizers, find passages despite edits. They can all point at
-documents that hold only fragments of a passage, so wherever a text is paved with shared short seeds and no single
-source explains it, every window of a whole passage's length is a seed too. No exact repeat escapes those.
+A document is first compared with the first holders of its seeds, so that the work grows with the text and not with the
+square of a passage's copies. Those may hold only fragments. So the words around each shared seed that is still
+unexplained are set against those of every earlier holder, and the document is compared with the holders that fit.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from math import floor
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from meterlake.functions.expressions import columns
-from meterlake.llm.batches import TEXT_BYTES, flat_map, from_text, map_slices
-from meterlake.llm.chaining import Anchor, align_chain, collinear_chains
+from meterlake.llm.batches import TEXT_BYTES, flat_map, map_slices
+from meterlake.llm.chaining import ROUNDING, Alignment, Anchor, align_chain, collinear_chains
 from meterlake.llm.frames import store
+from meterlake.llm.surroundings import LOOKAHEAD, alike_windows, close_bags, ranges, word_bags
 
-_CODE_BYTES = 4
+# The text whose seeds make up one bucket, which is what a task holds in memory at a time.
+_BUCKET_BYTES = 4 * 1024 * 1024
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_SEEDS = "doc_id long, position int, seed long, first_in_document boolean"
-_CHAINS = (
-    "doc_id long, source_id long, offset int, source_offset int, source_length int, "
-    "words binary, anchors array<array<int>>"
-)
+_SEEDS = "bucket int, seeds array<int>, doc_ids array<long>, positions array<int>"
+_MATCHES = "bucket int, doc_ids array<long>, positions array<int>, first_holders array<long>"
+_STRETCHES = "doc_id long, positions binary, first_holders binary, sources array<long>"
+_SURROUNDINGS = "bucket int, doc_ids binary, sizes binary, words binary, roles binary, hashes binary"
 _PASSAGES = (
     "doc_id long, start_word int, end_word int, source_doc_id long, source_start_word int, source_end_word int, "
     "edits int, identity double"
 )
 
+# The roles of a seed that an earlier document holds: no passage covers it, or none covers a word soon after it.
+_UNEXPLAINED, _BEFORE_UNEXPLAINED = 1, 2
+
 
 @dataclass(frozen=True)
 class PassageRules:
     """What counts as a repeated passage.
 
-    It has ``min_words`` words or more, of which the share ``min_identity`` agrees with its source. Seeds have
-    ``seed_words`` words, and a chain is aligned if it matches twice that many. Chaining charges ``gap_cost`` per
-    skipped word, and a passage never spans more than ``max_gap`` words without a seed.
+    It has ``min_words`` words or more, of which the share ``min_identity`` agrees with its source, and it begins and
+    ends with a seed of ``seed_words`` unedited words.
+    Chaining charges ``gap_cost`` per skipped word, and no passage spans more than ``max_gap`` words without a seed.
     """
 
     min_words: int = 50
@@ -62,8 +67,20 @@ class PassageRules:
     def _multipliers(self) -> np.ndarray:
         return np.random.RandomState(0).randint(0, 2**64, self.min_words, np.uint64) | np.uint64(1)
 
+    @property
+    def max_edits(self) -> int:
+        """The edits that a passage of the least length may have."""
+        return floor(self.min_words * (1 - self.min_identity) + ROUNDING)
+
+    @property
+    def margin(self) -> int:
+        """The words on either side of a seed by which its holders are judged."""
+        return self.min_words + LOOKAHEAD - self.seed_words
+
     def hashes(self, codes: np.ndarray, length: int) -> np.ndarray:
         """A 64-bit hash of every window of ``length`` word codes."""
+        if len(codes) < length:
+            return np.empty(0, np.int64)
         return np.correlate(codes.astype(np.uint64), self._multipliers[:length]).view(np.int64)
 
 
@@ -73,30 +90,21 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     Columns: ``doc_id``, ``start_word``, ``end_word`` (from 0, end excluded), the same three of the source, the word
     ``edits`` between them and their ``identity``. Words are compared without the case of A-Z.
 
-    Every word in an exact run of ``min_words`` words that an earlier document holds lies in some passage. Edited
-    passages are found if seeds survive between the edits. Passages from different sources may overlap. Repeats
-    inside one document don't count, and null, empty and short texts have no passages. Rows without an id take no
-    part; of rows that share one, the greatest text does.
+    Every word in an exact run of ``min_words`` words that an earlier document holds lies in some passage. An edited
+    passage is found if its source is the first holder of its seeds, or if one of its seeds that lies in no other
+    passage opens or closes ``min_words`` words of the least identity. Passages may overlap, but each has words that
+    the longer ones lack. Repeats inside one document don't count, and null, empty and short texts have no passages.
+    Rows without an id take no part; of rows that share one, the greatest text does.
     """
     texts = _one_text_per_id(documents)
-    sampled = _first_holders(texts, partial(_minimizers, rules), rules.seed_words)
-    words = from_text(lambda text: _word_codes(text).tobytes(), "binary")
-    involved = store(texts.join(sampled, "doc_id").select("doc_id", words.alias("words"), "matches"))
-    exhaustive = _first_holders(involved, partial(_unexplained_windows, rules), rules.min_words)
-    matched = involved.join(exhaustive.withColumnRenamed("matches", "more"), "doc_id", "left").selectExpr(
-        "doc_id", "words", "concat(matches, coalesce(more, array())) AS matches"
-    )
-    chains = flat_map(matched, partial(_chains, rules), _CHAINS)
-    both_sides = chains.join(involved.selectExpr("doc_id AS source_id", "words AS source"), "source_id").selectExpr(
-        "doc_id",
-        "source_id",
-        "offset",
-        "source_offset",
-        "anchors",
-        "words",
-        f"substring(source, {_CODE_BYTES} * source_offset + 1, {_CODE_BYTES} * source_length) AS source",
-    )
-    return flat_map(both_sides, partial(_aligned, rules), _PASSAGES).distinct()
+    buckets = 1 + texts.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // _BUCKET_BYTES
+    stretches = _shared_stretches(texts, rules, buckets)
+    first_pairs = stretches.selectExpr("doc_id", "explode(sources) AS source_id")
+    found = store(_compared(texts, first_pairs, rules))
+    other_pairs = store(_other_holders(texts, stretches, found, rules, buckets).subtract(first_pairs))
+    found = found.union(_compared(texts, other_pairs, rules))
+    per_document = found.groupBy("doc_id").agg(*columns(passages="collect_list(struct(*))"))
+    return flat_map(per_document.select("passages"), _adding_words, _PASSAGES)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -116,139 +124,344 @@ def _one_text_per_id(documents: DataFrame) -> DataFrame:
     return store(texts.groupBy("doc_id").agg(*columns(text="max(text)")))
 
 
-def _first_holders(rows: DataFrame, seeds_of: Callable[..., tuple[np.ndarray, np.ndarray]], length: int) -> DataFrame:
-    """Per document, its ``matches``: each seed that it shares, with the place where the corpus first has it.
+def _word_codes(text: bytes) -> np.ndarray:
+    return np.fromiter(map(crc32, text.lower().split()), np.uint32)
+
 
-    The ``source_id`` of a match is null if that place is in the document itself.
+def _shared_stretches(texts: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
+    """Per document, the seeds that could be in a passage or its source, and the first holders to compare it with.
+
+    Seeds are shuffled in arrays, under short hashes. A collision can only propose a needless comparison, since
+    documents are compared by their words.
     """
+    seeds = map_slices(texts, partial(_bucketed_seeds, rules, buckets), _SEEDS)
+    matches = store(seeds.groupBy("bucket").applyInArrow(lambda rows: _bucket_matches(buckets, rows), _MATCHES))
+    stretches_of = partial(_bucket_stretches, rules, to_arrow_type(DataType.fromDDL(_STRETCHES)))
+    return store(matches.groupBy("bucket").applyInArrow(lambda rows: stretches_of(rows), _STRETCHES))
 
-    def seed_columns(doc_id: pa.Scalar, *values: pa.Scalar) -> tuple[np.ndarray, ...]:
-        positions, hashes = seeds_of(*values)
-        first = np.zeros(len(hashes), bool)
-        first[np.unique(hashes, return_index=True)[1]] = True
-        return np.full(len(hashes), doc_id.as_py()), positions.astype(np.int32), hashes, first
-
-    def over_slices(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for part in parts:
-            yield [np.concatenate(column) for column in zip(*map(seed_columns, *part.columns))]
-
-    seeds = map_slices(rows, over_slices, _SEEDS)
-    shared = (
-        seeds.where("first_in_document")
-        .groupBy("seed")
-        .agg(*columns(source_id="min(doc_id)", source_position="min_by(position, doc_id)", holders="count(*)"))
-        .where("holders > 1")
-    )
-    # Stored apart from the aggregation, the join is one whose hot seeds adaptive execution can split.
-    matches = store(seeds.join(store(shared.drop("holders")), "seed").drop("seed", "first_in_document"))
-    match = f"struct(nullif(source_id, doc_id) AS source_id, position, source_position, {length} AS length)"
-    return matches.groupBy("doc_id").agg(*columns(matches=f"collect_list({match})"))
 
+def _spread(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (ids * 0x1E3779B97F4A7C15 >> 32) % buckets
+
+
+def _packed(bucket: np.ndarray, *fields: np.ndarray) -> list[pa.Array]:
+    """The columns of one row per bucket, with an array for each field."""
+    order, sizes = _stable_order(bucket), np.bincount(bucket)
+    offsets = pa.array(np.append(0, np.cumsum(sizes[sizes > 0])), pa.int32())
+    arrays = (pa.ListArray.from_arrays(offsets, field[order]) for field in fields)
+    return [pa.array(np.flatnonzero(sizes), pa.int32()), *arrays]
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    """The fields of packed rows, in the order of the documents."""
+    fields = {name: rows[name].combine_chunks().flatten().to_numpy() for name in rows.column_names[1:]}
+    order = np.argsort(fields["doc_ids"], kind="stable")
+    return [field[order] for field in fields.values()]
 
-def _word_codes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(crc32, text.lower().split()), np.uint32)
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for keys of 32 bits, which a plain sort does several times faster."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
-def _minimizers(rules: PassageRules, text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest of every ``seed_words`` consecutive k-mers. Equal texts choose alike, and the choices touch."""
-    codes, length = _word_codes(text.as_py()), rules.seed_words
-    if len(codes) < 2 * length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = rules.hashes(codes, length)
-    windows = sliding_window_view(hashes, length)
-    chosen = np.zeros(len(hashes), bool)
-    chosen[windows.argmin(axis=1) + np.arange(len(windows))] = True
-    return np.flatnonzero(chosen), hashes[chosen]
-
-
-def _unexplained_windows(rules: PassageRules, words: pa.Scalar, matches: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of ``min_words`` words that another document may hold and no match is known to cover."""
-    codes, length = np.frombuffer(words.as_buffer(), np.uint32), rules.min_words
-    if len(codes) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    is_shared = np.zeros(len(codes) - rules.seed_words + 1, bool)
-    is_shared[matches.values.field("position").to_numpy()] = True
-    is_bare = _window_sums(is_shared, rules.seed_words) == 0
-    is_open = _window_sums(is_bare, length - 2 * rules.seed_words + 2) == 0
-    if is_open.any():
-        for _, run in _runs(matches.values):
-            is_open[run.start : max(run.start, run.end - length + 1)] = False
-        return np.flatnonzero(is_open), rules.hashes(codes, length)[is_open]
-    return np.empty(0, np.int64), np.empty(0, np.int64)
-
-
-def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    totals = np.concatenate([[0], np.cumsum(flags)])
-    return totals[width:] - totals[:-width]
-
-
-def _runs(matches: pa.StructArray) -> list[tuple[int, Anchor]]:
-    """The matches with earlier documents as (source id, anchor), merged where they touch on one diagonal."""
-    matches = matches.filter(matches.field("source_id").is_valid())
-    if not len(matches):
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
+def _starts(is_start: np.ndarray) -> np.ndarray:
+    """For each item, the index at which its group starts."""
+    return np.maximum.accumulate(is_start * np.arange(len(is_start)))
+
+
+def _bucketed_seeds(rules: PassageRules, buckets: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for part in parts:
+        hashes = [rules.hashes(_word_codes(text), rules.seed_words) for text in part["text"].to_pylist()]
+        counts, hashes = np.array(list(map(len, hashes))), np.concatenate(hashes)
+        doc_ids, positions = np.repeat(part["doc_id"].to_numpy(), counts), ranges(0, counts).astype(np.int32)
+        yield _packed((hashes >> 32) % buckets, hashes.astype(np.int32), doc_ids, positions)
+
+
+def _bucket_matches(buckets: int, rows: pa.Table) -> pa.Table:
+    """The seeds that several documents hold, each with its first holder, packed anew by document."""
+    seeds, doc_ids, positions = _unpacked(rows)
+    order = _stable_order(seeds)
+    starts = np.flatnonzero(_changes(seeds[order]))
+    sizes = np.diff(starts, append=len(seeds))
+    first, last = np.empty_like(doc_ids), np.empty_like(doc_ids)
+    first[order], last[order] = (np.repeat(doc_ids[order[at]], sizes) for at in (starts, starts + sizes - 1))
+    doc_ids, positions, first = (field[first < last] for field in (doc_ids, positions, first))
+    bucket = _spread(doc_ids, buckets)
+    return pa.table(_packed(bucket, doc_ids, positions, first), ["bucket", "doc_ids", "positions", "first_holders"])
+
+
+def _in_stretch(rules: PassageRules, positions: np.ndarray, words: int) -> np.ndarray:
+    """Which of the seeds at these ascending positions could be in a passage of ``words`` words that has no others.
+
+    An edit destroys at most ``seed_words`` seeds, which bounds the seeds missing between a passage's first and last.
+    """
+    index, length = np.arange(len(positions)), rules.seed_words
+    allowance = length * (1 - rules.min_identity)
+    # Sinking each piece below the one before keeps stretches from crossing a gap that no passage spans.
+    pieces = np.cumsum(np.diff(positions, prepend=positions[:1]) > rules.max_gap + length)
+    surplus = index - (1 - allowance) * positions - pieces * (allowance + 1) * (int(positions[-1]) + length + 1)
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    last = np.searchsorted(-best_ahead, allowance * length + ROUNDING - surplus, "right") - 1
+    return np.maximum.accumulate(np.where(positions[last] + length - positions >= words, last, -1)) >= index
+
+
+def _bucket_stretches(rules: PassageRules, row_type: pa.StructType, rows: pa.Table) -> pa.Table:
+    doc_ids, *fields = _unpacked(rows)
+    starts, found = np.flatnonzero(_changes(doc_ids)), []
+    least_seeds = rules.min_words + 1 - rules.seed_words * (1 + rules.min_words * (1 - rules.min_identity)) - ROUNDING
+    for doc_id, positions, holders in zip(doc_ids[starts].tolist(), *(np.split(field, starts[1:]) for field in fields)):
+        kept = np.argsort(positions)
+        kept = kept[_in_stretch(rules, positions[kept], rules.min_words - rules.max_edits)]
+        if len(kept):
+            positions, holders = positions[kept], holders[kept]
+            earlier, seeds = np.unique(holders[holders < doc_id], return_counts=True)
+            sources = [
+                source_id
+                for source_id in earlier[seeds >= least_seeds].tolist()
+                if _in_stretch(rules, positions[holders == source_id], rules.min_words).any()
+            ]
+            found.append((doc_id, positions.tobytes(), holders.tobytes(), sources))
+    return pa.Table.from_struct_array(pa.array(found, row_type))
+
+
+def _other_holders(
+    texts: DataFrame, stretches: DataFrame, found: DataFrame, rules: PassageRules, buckets: int
+) -> DataFrame:
+    """Pairs of a ``doc_id`` and an earlier ``source_id`` that may explain what the ``found`` passages don't."""
+    cuts = found.groupBy("doc_id").agg(*columns(cuts="collect_list(array(start_word, end_word))"))
+    explained = texts.join(stretches.drop("sources"), "doc_id").join(cuts, "doc_id", "left")
+    surroundings = map_slices(explained, partial(_bucketed_surroundings, rules, buckets), _SURROUNDINGS)
+    return surroundings.groupBy("bucket").applyInArrow(
+        lambda rows: _bucket_pairs(rules, rows), "doc_id long, source_id long"
+    )
+
+
+def _bucketed_surroundings(rules: PassageRules, buckets: int, parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Runs of shared seeds with the words around them, a byte each, in the bucket of the seeds' first holder."""
+    padding = np.zeros(rules.margin, np.uint32)
+    for part in parts:
+        codes, cuts, seeds, offset = [padding], [], [], rules.margin
+        for doc_id, text, positions, holders, own_cuts in zip(*part.to_pydict().values()):
+            words, places = _word_codes(text), np.frombuffer(positions, np.int32) + offset
+            codes += [words, padding]
+            cuts += [(offset + start, offset + end) for start, end in own_cuts or ()]
+            room = offset + len(words) - places
+            seeds.append((np.full(len(places), doc_id), places, room, np.frombuffer(holders, np.int64)))
+            offset += len(words) + rules.margin
+        codes, (doc_ids, places, room, holders) = np.concatenate(codes), map(np.concatenate, zip(*seeds))
+        is_open = np.ones(len(codes), bool)
+        for start, end in cuts:
+            is_open[start:end] = False
+        before = np.append(0, np.cumsum(is_open))
+        roles = _UNEXPLAINED * (before[places + rules.seed_words] > before[places])
+        roles += _BEFORE_UNEXPLAINED * ((before[places + rules.min_words] > before[places]) & (room >= rules.min_words))
+        roles = (roles * (holders < doc_ids)).astype(np.uint8)
+        hashes = rules.hashes(codes, rules.min_words)[places].astype(np.uint32)
+        # Zero is kept for the padding between documents.
+        words = (codes % 255 + (codes > 0)).astype(np.uint8)
+
+        starts = np.flatnonzero(_changes(holders) | _changes(places - np.arange(len(places))))
+        sizes = np.diff(starts, append=len(places)).astype(np.int32)
+        rows = []
+        for bucket, *runs in zip(*_packed(_spread(holders[starts], buckets), starts, sizes)):
+            first, size = (field.values.to_numpy() for field in runs)
+            inside = ranges(first, size)
+            around = ranges(places[first] - rules.margin, size + rules.seed_words - 1 + 2 * rules.margin)
+            fields = doc_ids[first], size, words[around], roles[inside], hashes[inside]
+            rows.append((bucket.as_py(), *(field.tobytes() for field in fields)))
+        yield list(zip(*rows))
+
+
+def _bucket_pairs(rules: PassageRules, rows: pa.Table) -> pa.Table:
+    doc_ids, sizes, words, roles, hashes = (
+        np.frombuffer(b"".join(column.to_pylist()), kind)
+        for column, kind in zip(rows.columns[1:], (np.int64, np.int32, np.uint8, np.uint8, np.uint32))
+    )
+    lengths = sizes + rules.seed_words - 1 + 2 * rules.margin
+    order = np.argsort(doc_ids, kind="stable")
+    inside = ranges((np.cumsum(sizes) - sizes)[order], sizes[order])
+    places = ranges((np.cumsum(lengths) - lengths + rules.margin)[order], sizes[order])
+    doc_ids = np.repeat(doc_ids[order], sizes[order])
+    seeds = np.zeros(len(places), np.uint32)
+    for word in range(rules.seed_words):
+        seeds = seeds * 257 + words[places + word]
+    order = _stable_order(seeds)
+    doc_ids, places, seeds = doc_ids[order], places[order], np.cumsum(_changes(seeds[order]))
+    roles, hashes = roles[inside[order]], hashes[inside[order]]
+
+    order, exact_source = _stable_order(hashes), np.empty_like(doc_ids)
+    exact_source[order] = doc_ids[order[_starts(_changes(hashes[order]) | _changes(seeds[order]))]]
+    is_exact = (roles & _BEFORE_UNEXPLAINED > 0) & (exact_source < doc_ids)
+    pairs = set(zip(doc_ids[is_exact].tolist(), exact_source[is_exact].tolist()))
+
+    is_probe = (roles & _UNEXPLAINED > 0) & ~is_exact
+    is_needed = np.bincount(seeds, is_probe)[seeds] > 0
+    doc_ids, places, seeds, is_probe = (field[is_needed] for field in (doc_ids, places, seeds, is_probe))
+    if len(seeds):
+        for text, starts in ((words, places), (words[::-1].copy(), len(words) - rules.seed_words - places)):
+            for kept, *sides in _searches(rules, text, starts, doc_ids, seeds, is_probe):
+                pairs.update(_fitting_holders(rules, text, starts[kept], doc_ids[kept], seeds[kept], *sides))
+    return pa.table(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), ["doc_id", "source_id"])
+
+
+def _searches(
+    rules: PassageRules,
+    words: np.ndarray,
+    places: np.ndarray,
+    doc_ids: np.ndarray,
+    seeds: np.ndarray,
+    is_probe: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Selections of the occurrences, with the probes and holders among them, that leave out comparisons made twice.
+
+    A probe that follows another skips the holders with the same word before the seed, as the other has met those. A
+    document that has a window several times takes part with it once.
+    """
+    is_after_probe = np.zeros(len(words), bool)
+    is_after_probe[places[is_probe] + 1] = True
+    follows, before = is_probe & is_after_probe[places], words[places - 1]
+    usual = np.zeros(seeds[-1] + 1, np.uint8)
+    usual[seeds[follows]] = before[follows]
+    is_usual = before == usual[seeds]
+    follows &= is_usual
+    windows = sliding_window_view(words, rules.seed_words + rules.margin)
+    for probing, holding in ((is_probe & ~follows, np.ones_like(follows)), (follows, ~is_usual)):
+        has_both = (np.bincount(seeds, probing) * np.bincount(seeds, holding))[seeds] > 0
+        kept = np.flatnonzero(has_both & (probing | holding))
+        again = np.flatnonzero(~(_changes(seeds[kept]) | _changes(doc_ids[kept])))
+        fields = (field[kept[again], None].view(np.uint8) for field in (doc_ids, probing, holding))
+        keys = np.hstack([*fields, windows[places[kept[again]]]])
+        distinct = np.unique(keys.view(f"V{keys.shape[1]}"), return_index=True)[1]
+        kept = np.delete(kept, np.delete(again, distinct))
+        yield kept, probing[kept], holding[kept]
+
+
+def _fitting_holders(
+    rules: PassageRules,
+    words: np.ndarray,
+    places: np.ndarray,
+    doc_ids: np.ndarray,
+    seeds: np.ndarray,
+    is_probe: np.ndarray,
+    is_holder: np.ndarray,
+) -> Iterator[tuple[int, int]]:
+    """Each probe's document with the earlier ones that go on alike from its seed, up to one that makes a passage.
+
+    The occurrences of the seeds come ordered by seed and then by document.
+    """
+    windows = sliding_window_view(words, rules.seed_words + rules.margin)
+    bags = word_bags(windows[:, : rules.min_words], places)
+    is_repetitive = is_probe & (2 * np.bitwise_count(bags).sum(axis=0) < rules.min_words)
+    recounted = np.bincount(seeds, is_repetitive)[seeds] > 0
+    bags[:, recounted] = word_bags(windows[:, : rules.min_words], places[recounted], with_repeats=True)
+    is_new = _changes(seeds)
+    holders, holders_before = np.flatnonzero(is_holder), np.cumsum(is_holder) - is_holder
+    low, high = holders_before[_starts(is_new)], holders_before[_starts(is_new | _changes(doc_ids))]
+    is_open, step = is_probe & (words[places + rules.min_words - 1] > 0), 4
+    # These pairs will be compared in full, but settle no probe.
+    doubtful = set()
+    # Holders are taken in growing steps, so that a seed of many copies is settled by the first few.
+    while len(probes := np.flatnonzero(is_open & (low < high))):
+        stops = np.minimum(low[probes] + step, high[probes])
+        for ours, theirs in close_bags(bags, probes, holders, low[probes], stops, rules.max_edits):
+            sides = windows[places[ours]], windows[places[theirs]]
+            for alike in alike_windows(*sides, rules.min_words, rules.seed_words, rules.max_edits):
+                probe = ours[alike]
+                if is_open[probe] and (pair := (int(doc_ids[probe]), int(doc_ids[theirs[alike]]))) not in doubtful:
+                    yield pair
+                    if _opens_passage(rules, sides[0][alike], sides[1][alike]):
+                        is_open[probe] = False
+                    else:
+                        doubtful.add(pair)
+        low, step = low + step, 4 * step
+
+
+def _opens_passage(rules: PassageRules, words: np.ndarray, source: np.ndarray) -> bool:
+    """Whether the windows' best chain is a passage from their first word. If not, the search goes on."""
+    if words[: rules.min_words].tobytes() == source[: rules.min_words].tobytes():
+        return True
+    return any(found.start == 0 for found in _alignments(rules, words[words > 0], source[source > 0], chains=1))
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that each pair's ``doc_id`` repeats from its ``source_id``."""
+    both_sides = pairs.join(texts, "doc_id").join(texts.toDF("source_id", "source"), "source_id")
+    return flat_map(both_sides.select("doc_id", "source_id", "text", "source"), partial(_aligned, rules), _PASSAGES)
+
+
+def _exact_matches(rules: PassageRules, words: np.ndarray, source: np.ndarray) -> list[Anchor]:
+    """All longest common runs of ``seed_words`` words or more. Only their ends are listed, as periodic texts need."""
+    length = rules.seed_words
+    seeds, source_seeds = rules.hashes(words, length), rules.hashes(source, length)
+    numbers = np.unique(np.append(seeds, source_seeds), return_inverse=True)[1] << 33
+    seeds, source_seeds = numbers[: len(seeds)], numbers[len(seeds) :]
+
+    def differing_in(beside: np.ndarray, source_beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(source_seeds + source_beside)
+        bounds = np.stack([seeds, seeds + beside, seeds + beside + 1, seeds + 2**33], axis=1)
+        low, high = np.searchsorted((source_seeds + source_beside)[order], bounds).reshape(-1, 2).T
+        place = np.repeat(np.arange(len(low)) // 2, high - low)
+        source_place = order[ranges(low, high - low)]
+        by_diagonal = np.lexsort((place, source_place - place))
+        return place[by_diagonal], source_place[by_diagonal]
+
+    edge, source_edge = np.int64(2**32), np.int64(2**32 + 1)
+    starts, source_starts = differing_in(np.append(edge, words[:-length]), np.append(source_edge, source[:-length]))
+    lasts, _ = differing_in(np.append(words[length:], edge), np.append(source[length:], source_edge))
+    if not len(starts):
         return []
-    source, start, source_start, length = (field.to_numpy().astype(np.int64) for field in matches.flatten())
-    order = np.lexsort((start, source_start - start, source))
-    source, start, shift, end = (values[order] for values in (source, start, source_start - start, start + length))
-    # Lifting each diagonal above the one before lets a single running maximum serve them all.
-    lift = np.cumsum(np.append(False, (source[1:] != source[:-1]) | (shift[1:] != shift[:-1]))) * (end.max() + 1)
-    firsts = np.flatnonzero(np.append(True, (start + lift)[1:] > np.maximum.accumulate(end + lift)[:-1]))
-    runs = np.stack([source[firsts], start[firsts], shift[firsts], np.maximum.reduceat(end, firsts)], axis=1)
-    return [(source, Anchor(start, start + shift, end - start)) for source, start, shift, end in runs.tolist()]
+    edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(lasts + 1, minlength=len(words) + 1)
+    shared = np.flatnonzero(np.cumsum(edges))
+    kept = _in_stretch(rules, shared, rules.min_words)[np.searchsorted(shared, starts)]
+    return list(map(Anchor, *(field[kept].tolist() for field in (starts, source_starts, lasts + length - starts))))
 
 
-def _without_redundant(runs: list[tuple[int, Anchor]], min_words: int) -> list[tuple[int, Anchor]]:
+def _without_redundant(runs: list[Anchor], min_words: int) -> list[Anchor]:
     """Drop the runs that add nothing to those that are passages already, as most do in a periodic text."""
     certain, short = [], []
-    for source_id, run in sorted(runs, key=lambda item: (item[1].start, -item[1].length, item)):
-        if certain and run.end <= certain[-1][1].end:
+    for run in sorted(runs, key=lambda run: (run.start, -run.length, run)):
+        if certain and run.end <= certain[-1].end:
             continue
         if run.length < min_words:
-            short.append((source_id, run))
+            short.append(run)
             continue
-        while len(certain) > 1 and run.start <= certain[-2][1].end:
+        while len(certain) > 1 and run.start <= certain[-2].end:
             certain.pop()
-        certain.append((source_id, run))
+        certain.append(run)
     return certain + short
 
 
-def _chains(rules: PassageRules, doc_id: pa.Scalar, words: pa.Scalar, matches: pa.Scalar) -> Iterator[tuple]:
-    """A document's chains, each with the part of its words and of its source that the alignment may need."""
-    by_source = defaultdict(list)
-    for source_id, run in _without_redundant(_runs(matches.values), rules.min_words):
-        by_source[source_id].append(run)
-    codes = np.frombuffer(words.as_buffer(), np.uint32)
-    for source_id, anchors in by_source.items():
-        for chain in collinear_chains(anchors, rules.gap_cost):
-            if sum(anchor.length for anchor in chain) >= 2 * rules.seed_words:
-                offset = max(0, chain[0].start - rules.max_gap)
-                source_offset = max(0, chain[0].source_start - rules.max_gap)
-                yield (
-                    doc_id.as_py(),
-                    source_id,
-                    offset,
-                    source_offset,
-                    chain[-1].source_end + rules.max_gap - source_offset,
-                    codes[offset : chain[-1].end + rules.max_gap].tobytes(),
-                    [[anchor.start - offset, anchor.source_start - source_offset, anchor.length] for anchor in chain],
-                )
+def _alignments(
+    rules: PassageRules, words: np.ndarray, source: np.ndarray, chains: int | None = None
+) -> Iterator[Alignment]:
+    anchors = _without_redundant(_exact_matches(rules, words, source), rules.min_words)
+    covered, words, source = bytearray(len(words)), words.tolist(), source.tolist()
+    for chain in collinear_chains(anchors, rules.gap_cost)[:chains]:
+        if 0 in covered[chain[0].start : chain[-1].end]:
+            for found in align_chain(words, source, chain, rules.min_words, 1 - rules.min_identity, rules.max_gap):
+                covered[found.start : found.end] = b"\1" * (found.end - found.start)
+                yield found
 
 
 def _aligned(rules: PassageRules, *values: pa.Scalar) -> Iterator[tuple]:
-    doc_id, source_id, offset, source_offset, anchors, *sides = (value.as_py() for value in values)
-    words, source = (np.frombuffer(side, np.uint32).tolist() for side in sides)
-    chain = [Anchor(*anchor) for anchor in anchors]
-    for found in align_chain(words, source, chain, rules.min_words, 1 - rules.min_identity, rules.max_gap):
-        yield (
-            doc_id,
-            offset + found.start,
-            offset + found.end,
-            source_id,
-            source_offset + found.source_start,
-            source_offset + found.source_end,
-            found.edits,
-            1 - found.edits / found.length,
-        )
+    doc_id, source_id, *sides = (value.as_py() for value in values)
+    for found in _alignments(rules, *map(_word_codes, sides)):
+        start, end, source_start, source_end, edits = found
+        yield doc_id, start, end, source_id, source_start, source_end, edits, 1 - edits / found.length
+
+
+def _adding_words(passages: pa.Scalar) -> Iterator[tuple]:
+    """A document's passages without those that longer ones cover. Of equal ones, that of the first source stays."""
+    rows = sorted(passages.as_py(), key=lambda row: (row["start_word"] - row["end_word"], *row.values()))
+    covered = np.zeros(max(row["end_word"] for row in rows), bool)
+    for row in rows:
+        if not (words := covered[row["start_word"] : row["end_word"]]).all():
+            words[:] = True
+            yield tuple(row.values())
 
 
 def _without_cuts(*values: pa.Scalar) -> Iterator[tuple]:

@@ -77,6 +77,19 @@ def test_every_exact_repeat_is_covered_although_earlier_fragments_hold_its_seeds
     assert {row.doc_id for row in found} == {doc_id for doc_id, _ in repeated}
 
 
+def replaced(words, places):
+    """A copy with edits that are made up for the test."""
+    return " ".join(f"edit{place}" if place in places else word for place, word in enumerate(words))
+
+
+def test_edited_repeats_are_found_although_earlier_fragments_hold_their_seeds(spark):
+    passage = prose(0, 80).split()
+    fragments = [" ".join(passage[:45]), " ".join(passage[35:])] * 20
+    texts = [*fragments, " ".join(passage), replaced(passage, {40})]
+    found = find_passages(corpus(spark, texts))
+    assert sorted(values(found, *PLACES)) == [(41, 0, 80, 40, 0, 80, 1)]
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert values(find_passages(odd_documents), *PLACES) == [(5, 0, 60, 4, 0, 60, 0)]
     assert find_passages(no_documents).isEmpty()
