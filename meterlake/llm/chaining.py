@@ -2,13 +2,16 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from math import floor, inf
 from typing import NamedTuple
 
 # Edits in a row that an alignment tolerates beyond its share before it gives up.
 PATIENCE = 5
 
+# Keeps a count that lies exactly on a share, such as 10 edits in 50 words, inside it.
+ROUNDING = 1e-4
+
 
 class Anchor(NamedTuple):
     """``length`` words from ``start`` that equal the source's words from ``source_start``."""
@@ -126,6 +129,8 @@ def align_chain(
 
 def edit_distance(words: Sequence, source: Sequence, at_most: int) -> int | None:
     """The fewest insertions, deletions and replacements between two sequences, or None if over ``at_most``."""
+    if max(abs(len(words) - len(source)), len(set(words).difference(source))) > at_most:
+        return None
     for edits, front in enumerate(islice(_wavefronts(words, source), max(0, at_most + 1))):
         if front.get(len(source) - len(words)) == len(words):
             return edits
@@ -135,25 +140,42 @@ def edit_distance(words: Sequence, source: Sequence, at_most: int) -> int | None
 def _bridged(
     words: Sequence, source: Sequence, chain: Sequence[Anchor], edit_share: float, max_gap: int
 ) -> Iterator[Alignment]:
-    part, *others = (Alignment(a.start, a.end, a.source_start, a.source_end, 0) for a in chain)
-    for match in others:
-        gap = max(match.start - part.end, match.source_start - part.source_end)
-        joined = part._replace(end=match.end, source_end=match.source_end)
+    linked = [(chain[0], 0)]
+    for earlier, match in pairwise(chain):
+        gap = max(match.start - earlier.end, match.source_start - earlier.source_end)
         edits = None
         if gap <= max_gap:
-            affordable = floor(min(edit_share * gap + PATIENCE, edit_share * joined.length - part.edits))
-            skipped = words[part.end : match.start], source[part.source_end : match.source_start]
-            edits = edit_distance(*skipped, affordable)
+            skipped = words[earlier.end : match.start], source[earlier.source_end : match.source_start]
+            edits = edit_distance(*skipped, floor(edit_share * gap + PATIENCE + ROUNDING))
         if edits is None:
-            yield part
-            part = match
+            yield from _within_share(linked, edit_share)
+            linked = [(match, 0)]
         else:
-            part = joined._replace(edits=part.edits + edits)
-    yield part
+            linked.append((match, linked[-1][1] + edits))
+    yield from _within_share(linked, edit_share)
+
+
+def _within_share(linked: Sequence[tuple[Anchor, int]], edit_share: float) -> Iterator[Alignment]:
+    """Divide anchors, each with the edits up to it, into parts that reach as far as their share of edits allows.
+
+    A part is judged as a whole, so later words can pay for edits that crowd at its start.
+    """
+    first = 0
+    while first < len(linked):
+        opening, before = linked[first]
+        for last in reversed(range(first, len(linked))):
+            closing, edits = linked[last]
+            part = Alignment(opening.start, closing.end, opening.source_start, closing.source_end, edits - before)
+            if part.edits <= edit_share * part.length + ROUNDING:
+                break
+        yield part
+        first = last + 1
 
 
 def _extension(words: Sequence, source: Sequence, edit_share: float) -> tuple[int, int, int]:
     """The lengths and the edits of the best-paying pair of prefixes."""
+    if words[:1] != source[:1] and not _has_paying_run(words, source, edit_share):
+        return 0, 0, 0
     best_gain, best = 0.0, (0, 0, 0)
     for edits, front in enumerate(_wavefronts(words, source)):
         for shift, reach in front.items():
@@ -165,6 +187,15 @@ def _extension(words: Sequence, source: Sequence, edit_share: float) -> tuple[in
     return best
 
 
+def _has_paying_run(words: Sequence, source: Sequence, edit_share: float) -> bool:
+    """Whether both sequences have, within reach of the first edits, the same run of words that pays for an edit."""
+    run = max(1, floor(1 / edit_share)) if edit_share else inf
+    if run > min(len(words), len(source)):
+        return False
+    ours, theirs = (zip(*(side[at : at + run * PATIENCE + 1] for at in range(run))) for side in (words, source))
+    return not set(ours).isdisjoint(theirs)
+
+
 def _wavefronts(words: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into ``words`` an alignment gets, by the source's lead at that point."""
     front = {0: 0}

@@ -49,13 +49,13 @@ class PassageRules:
     """What counts as a repeated passage.
 
     It has ``min_words`` words or more, of which the share ``min_identity`` agrees with its source, and it begins and
-    ends with a seed of ``seed_words`` unedited words.
+    ends with a seed of ``seed_words`` unedited words. Four is the longest seed that an identity of 0.8 always leaves.
     Chaining charges ``gap_cost`` per skipped word, and no passage spans more than ``max_gap`` words without a seed.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
+    seed_words: int = 4
     gap_cost: float = 0.05
     max_gap: int = 200
 

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 from hypothesis import given, settings
@@ -82,12 +83,31 @@ def replaced(words, places):
     return " ".join(f"edit{place}" if place in places else word for place, word in enumerate(words))
 
 
+def test_passages_are_found_down_to_the_least_identity(spark):
+    draw = random.Random(0)
+    cases = [set(range(first, 60, step)) for step in (5, 6, 7, 8) for first in range(step)]
+    cases += [set(draw.sample(range(60), edits)) for edits in range(6, 13) for _ in range(30)]
+    texts, expected = [], set()
+    for seed, places in enumerate(cases):
+        texts += [prose(seed, 60), replaced(prose(seed, 60).split(), places)]
+        intact = [start for start in range(57) if places.isdisjoint(range(start, start + 4))]
+        spans = [range(first, last + 4) for first in intact for last in intact]
+        if any(len(span) >= max(50, 5 * len(places.intersection(span))) for span in spans):
+            expected.add((2 * seed + 1, 2 * seed))
+    found = find_passages(corpus(spark, texts)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == expected
+    for row in found:
+        words = texts[row.doc_id].split()[row.start_word : row.end_word]
+        source = texts[row.source_doc_id].split()[row.source_start_word : row.source_end_word]
+        assert row.identity >= 0.8 and edit_distance(words, source, row.edits) == row.edits
+
+
 def test_edited_repeats_are_found_although_earlier_fragments_hold_their_seeds(spark):
     passage = prose(0, 80).split()
     fragments = [" ".join(passage[:45]), " ".join(passage[35:])] * 20
-    texts = [*fragments, " ".join(passage), replaced(passage, {40})]
+    texts = [*fragments, " ".join(passage), replaced(passage, {40}), replaced(passage, range(5, 75, 6))]
     found = find_passages(corpus(spark, texts))
-    assert sorted(values(found, *PLACES)) == [(41, 0, 80, 40, 0, 80, 1)]
+    assert sorted(values(found, *PLACES)) == [(41, 0, 80, 40, 0, 80, 1), (42, 0, 80, 40, 0, 80, 12)]
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
