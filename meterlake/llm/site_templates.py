@@ -25,31 +25,32 @@ _HTML_BYTES = "binary(coalesce(string(html), ''))"
 # Stands in every page's list of subtrees, so that its count is that of the host's pages. No real hash is negative.
 _ANY_PAGE = -1
 
+# A template of up to this many subtrees goes whole with each page of its host. Larger ones are joined by subtree.
+_LISTED_SUBTREES = 1000
+
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On at least ``pages`` pages of a host, and at least that ``share`` of them."""
+    """On at least ``pages`` pages of a host, and on that ``share`` of them or on ``enough`` for a host of any size."""
 
     pages: int
     share: float
-
-    def __post_init__(self) -> None:
-        if self.share <= 0:
-            raise ValueError("the share bounds the size of a host's template, so it must be positive")
+    enough: int | None = None
 
     @property
     def condition(self) -> str:
-        return f"pages >= {self.pages} AND pages >= {self.share} * host_pages"
+        share = f"{self.share} * host_pages"
+        bar = share if self.enough is None else f"least({share}, {self.enough})"
+        return f"pages >= {self.pages} AND pages >= {bar}"
 
 
 def find_templates(
-    pages: DataFrame, recurring: Recurrence = Recurrence(3, 0.02), pervasive: Recurrence = Recurrence(5, 0.8)
+    pages: DataFrame, recurring: Recurrence = Recurrence(3, 0.02, 20), pervasive: Recurrence = Recurrence(5, 0.8)
 ) -> DataFrame:
-    """Per ``host`` that has a template, the hashes of its ``recurring`` subtrees and of the ``pervasive`` among them.
+    """One row per ``recurring`` subtree of a host: ``host``, the hash ``subtree``, and whether it ``is_pervasive``.
 
     ``pages`` has ``url`` and ``html``. Pages with the same visible content count once, and those whose URL names no
-    host not at all. However many pages a host has, its lists are no longer than its mean number of subtrees per page
-    divided by the share.
+    host not at all.
     """
     hosted = pages.selectExpr(f"{_HOST} AS host", f"{_HTML_BYTES} AS html").where("host IS NOT NULL")
     hashed = flat_map(hosted, _subtree_hashes, "host string, content long, subtrees array<long>")
@@ -61,12 +62,8 @@ def find_templates(
         .where(F.col("pages") >= recurring.pages)
     )
     hosts = counts.where(F.col("subtree") == _ANY_PAGE).selectExpr("host", "pages AS host_pages")
-    lists = columns(
-        recurring="collect_list(subtree)", pervasive=f"collect_list(subtree) FILTER (WHERE {pervasive.condition})"
-    )
     frequent = counts.where(F.col("subtree") != _ANY_PAGE).join(hosts, "host").where(recurring.condition)
-    # Stored first, because Spark would not split a hot host in a join that feeds a grouping by host.
-    return store(frequent).groupBy("host").agg(*lists)
+    return frequent.selectExpr("host", "subtree", f"{pervasive.condition} AS is_pervasive")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -76,20 +73,50 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     two counts say what the template and the page's own markup removed. ``templates`` comes from
     :func:`find_templates`, by default over these pages. A page whose host has none is judged by its markup alone.
     """
-    templates, measured = store_and_measure(
-        find_templates(pages) if templates is None else templates,
-        bytes="coalesce(sum(64 + octet_length(host) + 8 * (size(recurring) + size(pervasive))), 0)",
+    templates = store(find_templates(pages) if templates is None else templates)
+    large, measured = store_and_measure(
+        templates.groupBy("host").count().where(F.col("count") > _LISTED_SUBTREES).select("host"),
+        bytes="coalesce(sum(64 + octet_length(host)), 0)",
     )
-    if measured["bytes"] <= MAX_BROADCAST_BYTES:
-        templates = F.broadcast(templates)
     hosted = pages.selectExpr("bigint(page_id)", "string(url)", f"{_HTML_BYTES} AS html", f"{_HOST} AS host")
+    if measured["bytes"]:
+        large = F.broadcast(large) if measured["bytes"] <= MAX_BROADCAST_BYTES else large
+        listed = _with_lists(hosted.join(large, "host", "anti"), templates.join(large, "host", "anti"), "host")
+        matched = listed.unionByName(_with_own_subtrees(hosted.join(large, "host", "semi"), templates))
+    else:
+        matched = _with_lists(hosted, templates, "host")
     return flat_map(
-        hosted.join(templates, "host", "left").drop("host"),
+        matched.select("page_id", "url", "html", "recurring", "pervasive"),
         _extracted,
         "page_id long, url string, text string, template_chars long, furniture_chars long",
     )
 
 
+def _with_lists(pages: DataFrame, subtrees: DataFrame, *keys: str) -> DataFrame:
+    """Add to each page the lists of the ``recurring`` and the ``pervasive`` subtrees that have its keys."""
+    both = columns(recurring="collect_set(subtree)", pervasive="collect_set(subtree) FILTER (WHERE is_pervasive)")
+    lists, measured = store_and_measure(
+        subtrees.groupBy(*keys).agg(*both),
+        bytes=f"coalesce(sum({64 * len(keys)} + octet_length(host) + 8 * (size(recurring) + size(pervasive))), 0)",
+    )
+    return pages.join(F.broadcast(lists) if measured["bytes"] <= MAX_BROADCAST_BYTES else lists, list(keys), "left")
+
+
+def _with_own_subtrees(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Like :func:`_with_lists`, with only the subtrees that the page has, so that no row grows with its host."""
+    keyed = pages.withColumn("page_key", F.expr("unhex(sha2(html, 256))"))
+    subtrees = flat_map(
+        keyed.select("host", "page_key", "html"), _page_subtrees, "host string, page_key binary, subtree long"
+    )
+    return _with_lists(keyed, subtrees.join(templates, ["host", "subtree"]), "host", "page_key").drop("page_key")
+
+
+def _page_subtrees(*values: pa.Scalar) -> Iterator[tuple]:
+    host, page_key, html = (value.as_py() for value in values)
+    for digest in {element.digest for element in read_outline(html.decode(errors="replace")).elements}:
+        yield host, page_key, digest
+
+
 def _subtree_hashes(host: pa.Scalar, html: pa.Scalar) -> Iterator[tuple]:
     if elements := read_outline(html.as_py().decode(errors="replace")).elements:
         yield host.as_py(), elements[0].digest, [_ANY_PAGE, *{element.digest for element in elements}]

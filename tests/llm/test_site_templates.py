@@ -37,6 +37,17 @@ def test_an_unmarked_block_goes_only_on_the_host_where_it_recurs(spark):
     assert sorted(found) == [*((n, prose(n, 40), len(slogan)) for n in range(6)), (6, f"{slogan} {prose(6, 40)}", 0)]
 
 
+@pytest.mark.parametrize("blocks", [1, 1200], ids=["small template", "large template"])
+def test_the_blocks_of_one_section_go_however_large_the_host(spark, blocks):
+    slogans = [prose(-1 - n, 3).upper() for n in range(blocks)]
+    section = "".join(f"<div>{slogan}</div>" for slogan in slogans)
+    pages = [(n, f"https://a.example/{n}", f"{section * (n < 25)}<div>{prose(n, 40)}</div>") for n in range(2000)]
+    pages += [pages[0], (2000, "https://b.example/", f"<div>{slogans[0]}</div>"), (2001, None, "<p>no host")]
+    expected = [(n, prose(n, 40), sum(map(len, slogans)) * (n < 25)) for n in (0, *range(2000))]
+    found = values(extract_main_text(spark.createDataFrame(pages, PAGES)), "page_id", "text", "template_chars")
+    assert sorted(found) == [*expected, (2000, slogans[0], 0), (2001, "no host", 0)]
+
+
 def test_a_republished_article_is_no_template(spark):
     article = f"<article><h1>Title</h1><p>{prose(0, 40)}</p></article>"
     pages = [(n, f"https://a.example/{n}", f"<div class=ad>{n}</div>{article}") for n in range(8)]
