@@ -1,11 +1,16 @@
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlake.llm.chaining import Anchor, collinear_chains, edit_distance
-from meterlake.llm.passages import find_passages, remove_passages
+from meterlake.llm import passages
+from meterlake.llm.chaining import Anchor, align_chain, collinear_chains, edit_distance
+from meterlake.llm.passages import PassageRules, find_passages, remove_passages
+from meterlake.llm.surroundings import close_bags
 from tests.building import values
 from tests.llm.corpora import corpus, prose
 
@@ -110,6 +115,66 @@ def test_edited_repeats_are_found_although_earlier_fragments_hold_their_seeds(sp
     assert sorted(values(found, *PLACES)) == [(41, 0, 80, 40, 0, 80, 1), (42, 0, 80, 40, 0, 80, 12)]
 
 
+def aligned(words, source, rules=PassageRules(), chains=None):
+    indexed = passages._Source(rules, np.array(source, np.uint32))
+    return list(passages._alignments(rules, np.array(words, np.uint32), indexed, chains))
+
+
+def stutter(draw, runs):
+    """The codes of a text, made up for the test, in which each word comes many times in a row."""
+    return [word for _ in range(runs) for word in [draw.randint(1, 6)] * draw.choice([1, 1, 2, 5, 7, 12, 27, 45, 60])]
+
+
+def test_matches_that_cannot_grow_into_a_passage_are_not_aligned():
+    words, source = [*range(100, 140), *[1] * 45, *range(140, 180)] * 4 + [1] * 70, [2] * 40 + [1] * 45 + [3] * 40
+    with patch.object(passages, "align_chain", wraps=align_chain) as aligning:
+        assert aligned(words, source) == []
+    assert not aligning.called
+
+
+@pytest.mark.parametrize(
+    "rules", [PassageRules(), PassageRules(20, 0.9, 3), PassageRules(30, 0.7, 6), PassageRules(min_identity=1)]
+)
+def test_leaving_those_matches_out_loses_no_passage(rules):
+    draw = random.Random(0)
+    pairs = [(stutter(draw, 12), stutter(draw, 12)) for _ in range(60)]
+    with patch.object(passages, "_may_suffice", lambda rules, runs, *_: np.ones(runs.shape[1], bool)):
+        expected = [aligned(*pair, rules) for pair in pairs]
+    assert any(expected) and [aligned(*pair, rules) for pair in pairs] == expected
+
+
+def test_windows_that_agree_in_the_same_pattern_are_aligned_once():
+    opens = passages._passage_test(PassageRules())
+    with patch.object(passages, "_alignments", wraps=passages._alignments) as aligning:
+        for first in range(1, 100):
+            source = bytes(range(first, first + 64))
+            assert opens(source[:20] + b"\xff" + source[21:], source)
+            assert not opens(source[:45] + b"\xff" * 19, source[:45] + b"\xfe" * 19)
+    assert aligning.call_count == 2
+
+
+@pytest.mark.parametrize("holders", [40, 4000])
+def test_close_bags_are_found_among_few_and_many_holders(holders):
+    bags = np.random.RandomState(0).randint(0, 2**10, (4, 2 * holders), np.uint64)
+    probes, evens = np.arange(1, 40, 2), np.arange(0, 2 * holders, 2)
+    low, high = probes // 4, holders - probes // 2
+    expected = [
+        [probe, holder]
+        for probe, start, stop in zip(probes, low, high)
+        for holder in evens[start:stop]
+        if np.bitwise_count(bags[:, probe] & ~bags[:, holder]).sum() <= 10
+    ]
+    assert np.hstack(list(close_bags(bags, probes, evens, low, high, 10))).T.tolist() == expected
+
+
+def test_sharing_a_crowded_search_among_tasks_changes_no_passage(spark):
+    draw = random.Random(0)
+    documents = corpus(spark, [" ".join(f"word{code}" for code in stutter(draw, 10)) for _ in range(40)])
+    in_one_task = sorted(find_passages(documents).collect())
+    with patch.object(passages, "_PROBES_PER_SHARE", 1):
+        assert in_one_task and sorted(find_passages(documents).collect()) == in_one_task
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert values(find_passages(odd_documents), *PLACES) == [(5, 0, 60, 4, 0, 60, 0)]
     assert find_passages(no_documents).isEmpty()
