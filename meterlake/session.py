@@ -1,16 +1,24 @@
 """Helpers for working with the caller's Spark session."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings worth giving a session when it is built. The command line applies them unless they are already made.
 # With a file open for each of a few partition values, a task need not sort its rows before it writes them.
-RECOMMENDED_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# Settings worth giving a session when it is built. The command line applies them unless they are already made.
+RECOMMENDED_SETTINGS = {**UNSORTED_WRITES}
+
+# The running blocks that rely on each default, by session and key.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,15 +42,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`settings`, for only those settings that the session has not made itself."""
-    missing = [key for key in values if spark.conf.get(key, None) is None]
+    """Like :func:`settings`, for only those settings that the session has not made itself.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them ends.
+    """
+    held = []
     try:
-        for key in missing:
-            spark.conf.set(key, values[key])
+        with _defaults_lock:
+            for key, value in values.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif not _default_users[spark, key]:
+                    continue
+                _default_users[spark, key] += 1
+                held.append(key)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import columns, one_of, quoted
+from meterlake.session import UNSORTED_WRITES, defaults
 from meterlake.sources.storage import Folder
 
 # Where a table with versions keeps their records. Such a table is never overwritten as plain Parquet.
@@ -33,6 +34,7 @@ def write_and_measure(
 
     A path that holds anything but such a table is refused, so that a mistyped one costs nobody their files. The
     rows are not shuffled by the partition column, so a value that holds most of them is still written by all tasks.
+    Nor are they sorted by it while it has few values, so a task does not hold its rows in memory.
     """
     data = f"{partition_by}=*" if partition_by else "part-*"
     folder = Folder(rows.sparkSession, path)
@@ -40,7 +42,8 @@ def write_and_measure(
         raise FileExistsError(f"{path} holds something other than an earlier copy of this table")
     written = Observation()
     writer = rows.observe(written, *columns(**aggregates)).write.option("partitionOverwriteMode", "static")
-    writer.options(**options).parquet(path, "overwrite", partition_by)
+    with defaults(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+        writer.options(**options).parquet(path, "overwrite", partition_by)
     return written.get
 
 
@@ -78,7 +81,8 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows in new files. A job that stops while it commits may leave only some of them."""
-        rows.write.parquet(self.path, "append", self.partition_by)
+        with defaults(rows.sparkSession, UNSORTED_WRITES):
+            rows.write.parquet(self.path, "append", self.partition_by)
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> int:
         """Replace those of the named partitions that ``rows`` has rows for, and leave the rest in place."""
