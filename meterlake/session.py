@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -16,9 +16,14 @@ UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 # Settings worth giving a session when it is built. The command line applies them unless they are already made.
 RECOMMENDED_SETTINGS = {**UNSORTED_WRITES}
 
-# The running blocks that rely on each default, by session and key.
-_default_users: Counter[tuple[SparkSession, str]] = Counter()
-_defaults_lock = Lock()
+# The Parquet bytes for a task that may hold all its rows. In memory they take up to fifteen times as much.
+_SMALL_SPLIT_BYTES = 32 * 1024 * 1024
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# The running blocks that rely on each shared setting, and the value from before the first, by session and key.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_replaced: dict[tuple[SparkSession, str], str | None] = {}
+_sharing_lock = Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,36 +39,56 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+            _put_back(spark, key, value)
 
 
-@contextmanager
-def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like :func:`settings`, for only those settings that the session has not made itself.
 
     Blocks may overlap in several threads. A setting then stays until the last of them ends.
     """
+    return _shared_settings(spark, values, lambda key: spark.conf.get(key, None) is None)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a task at most 32 MB of files, or one larger row group, in the jobs that are planned within a block.
+
+    A session that allows less keeps its own limit. Blocks may overlap like those of :func:`defaults`.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = {_SPLIT_BYTES: str(_SMALL_SPLIT_BYTES)}
+    return _shared_settings(spark, limit, lambda key: in_bytes(spark.conf.get(key)) > _SMALL_SPLIT_BYTES)
+
+
+@contextmanager
+def _shared_settings(spark: SparkSession, values: Mapping[str, str], needed: Callable[[str], bool]) -> Iterator[None]:
     held = []
     try:
-        with _defaults_lock:
+        with _sharing_lock:
             for key, value in values.items():
-                if spark.conf.get(key, None) is None:
+                if needed(key):
+                    before = spark.conf.get(key, None)
                     spark.conf.set(key, value)
-                elif not _default_users[spark, key]:
+                    _replaced.setdefault((spark, key), before)
+                elif not _users[spark, key]:
                     continue
-                _default_users[spark, key] += 1
+                _users[spark, key] += 1
                 held.append(key)
         yield
     finally:
-        with _defaults_lock:
+        with _sharing_lock:
             for key in held:
-                _default_users[spark, key] -= 1
-                if not _default_users[spark, key]:
-                    del _default_users[spark, key]
-                    spark.conf.unset(key)
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    _put_back(spark, key, _replaced.pop((spark, key)))
+
+
+def _put_back(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Plain Parquet folders, which any engine can read."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.functions.expressions import columns, one_of, quoted
-from meterlake.session import UNSORTED_WRITES, defaults
+from meterlake.session import UNSORTED_WRITES, defaults, small_splits
 from meterlake.sources.storage import Folder
 
 # Where a table with versions keeps their records. Such a table is never overwritten as plain Parquet.
@@ -27,6 +28,17 @@ def read_parquet(
     return reader.parquet(path)
 
 
+@contextmanager
+def _partitioned_write(spark: SparkSession) -> Iterator[None]:
+    """Bound what a task holds while it deals its rows out to partition folders.
+
+    With few values it keeps a file open for each. With more than the session allows open, it sorts its rows. Either
+    way it may hold all of them, in write buffers or in the sort, so it is given only a small split to read.
+    """
+    with defaults(spark, UNSORTED_WRITES), small_splits(spark):
+        yield
+
+
 def write_and_measure(
     rows: DataFrame, path: str, aggregates: Mapping[str, str], partition_by: str | None = None, **options: str
 ) -> dict[str, Any]:
@@ -34,7 +46,6 @@ def write_and_measure(
 
     A path that holds anything but such a table is refused, so that a mistyped one costs nobody their files. The
     rows are not shuffled by the partition column, so a value that holds most of them is still written by all tasks.
-    Nor are they sorted by it while it has few values, so a task does not hold its rows in memory.
     """
     data = f"{partition_by}=*" if partition_by else "part-*"
     folder = Folder(rows.sparkSession, path)
@@ -42,7 +53,7 @@ def write_and_measure(
         raise FileExistsError(f"{path} holds something other than an earlier copy of this table")
     written = Observation()
     writer = rows.observe(written, *columns(**aggregates)).write.option("partitionOverwriteMode", "static")
-    with defaults(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+    with _partitioned_write(rows.sparkSession) if partition_by else nullcontext():
         writer.options(**options).parquet(path, "overwrite", partition_by)
     return written.get
 
@@ -81,7 +92,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows in new files. A job that stops while it commits may leave only some of them."""
-        with defaults(rows.sparkSession, UNSORTED_WRITES):
+        with _partitioned_write(rows.sparkSession):
             rows.write.parquet(self.path, "append", self.partition_by)
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> int:
