@@ -15,6 +15,7 @@ from meterlake.operators.deliveries import flag_resent, new_trips, record_digest
 from meterlake.operators.silver import silver_trips
 from meterlake.plans.deliveries import backfill_marks
 from meterlake.schemas import PICKUP
+from meterlake.session import tasks_sized_by
 from meterlake.sources.parquet import ParquetTable
 from meterlake.sources.versioned import WRITE_ID, VersionedTable
 from meterlake.sources.workspace import materialize
@@ -48,8 +49,9 @@ def backfill_month(
     is built from its sources, so doing it twice changes nothing. Returns the rows of the partition.
     """
     period = Period.month(year, month)
-    history = bronze.where(period.holds())
-    late = materialize(flag_resent(deliveries.where(period.holds()), record_digests(history)))
+    history, delivered = bronze.where(period.holds()), deliveries.where(period.holds())
+    with tasks_sized_by(history, delivered):
+        late = materialize(flag_resent(delivered, record_digests(history)))
     other_years = silver.read().where(f"pickup_month = {month} AND NOT {period.holds()}")
     partition = stack([other_years, silver_trips(history, rules), new_trips(late, rules)])
     if isinstance(silver, VersionedTable):
