Take a lake's checksums while it is published

Symptom: lake_publish_and_restore read every table of the original lake a second time, only to compare it with the restored copy.
Evidence: On 3.2 million trips the comparison read 12.1 of the job's 33.5 million rows and took 32 of its 112 task CPU seconds, hashing whole rows after a union and summing them as decimals.
Fix: publish can take each table's checksum as the rows pass, in integer sums. Given those, compare_lakes reads only the restored copy, and goes back to the original only for a table that differs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1459 -> 1004 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 7.04 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6907 -> 4872 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 52.16 -> 42.19 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1233 -> 1347 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 7.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -94,9 +94,10 @@ def lake_publish_and_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a lake, publish it, restore it elsewhere, and compare the restored folders with the original."""
     original, restored = lake_with_all_layers(spark, sf_dir), new_lake(spark)
     storage = new_workspace(spark, "published")
-    publishing.publish(spark, original, storage)
+    checksums = {}
+    publishing.publish(spark, original, storage, checksums=checksums)
     publishing.restore(spark, storage, restored)
-    return publishing.compare_lakes(spark, original, restored)
+    return publishing.compare_lakes(spark, original, restored, checksums=checksums)
 
 
 LAKE_FOLDER_ROWS_SQL = f"""

@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from meterlake.operators import comparison
 from meterlake.operators.marts import revenue_trends
 from meterlake.plans import layers, publishing, validation
 from meterlake.plans.layers import Lake
+from meterlake.queries.lake import lake_publish_and_restore
 from meterlake.schemas import GOLD_SCHEMAS, TRIP_SCHEMA
 from meterlake.sources.parquet import read_parquet
 from meterlake.sources.tables import read_table
 from tests.building import frame, trip, values, write_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 RAW = [
     trip(),
@@ -119,6 +121,33 @@ def test_publishing_keeps_the_folders_and_restores_from_the_copy_alone(spark, la
     assert_same_rows(layers.silver_layer(spark, restored.silver).read(), layers.silver_layer(spark, lake.silver).read())
 
 
+def test_an_intact_copy_is_verified_without_reading_the_original_again(spark, tmp_path, monkeypatch):
+    computed, measure = [], comparison.materialize_and_measure
+
+    def watched(rows, /, **aggregates):
+        computed.append(rows)
+        return measure(rows, **aggregates)
+
+    monkeypatch.setattr(comparison, "materialize_and_measure", watched)
+    write_file(tmp_path / "raw_trips.parquet", [*RAW, *RAW, {}, trip(extra=float("nan"), store_and_fwd_flag=None)])
+    folders = lake_publish_and_restore(spark, str(tmp_path))
+    assert [physical_plan(rows).count("FileScan") for rows in computed] == [1] * 6
+    assert set(values(folders, "differing_rows")) == {0}
+    assert dict(values(folders.where("layer = 'bronze'"), "folder", "row_count")) == {"1": 5, "2": 2, "null": 3}
+
+
+def test_checksums_from_publishing_hide_no_damage_to_the_published_copy(spark, lake, tmp_path):
+    bucket, restored, checksums = Lake(str(tmp_path / "bucket")), Lake(str(tmp_path / "restored")), {}
+    publishing.publish(spark, lake, bucket.root, ["bronze"], checksums)
+    assert spark.read.parquet(bucket.bronze).columns == spark.read.parquet(lake.bronze).columns
+    # Damage made up for the test.
+    layers.bronze_layer(spark, bucket.bronze).replace(layers.bronze_layer(spark, lake.bronze).read().fillna(2))
+    publishing.restore(spark, bucket.root, restored, ["bronze"])
+    folders = publishing.compare_lakes(spark, lake, restored, ["bronze"], checksums)
+    found = sorted(values(folders, "folder", "row_count", "differing_rows"))
+    assert found == [("1", 2, 0), ("2", 2, 1), ("null", 0, 1)]
+
+
 def test_publishing_is_off_by_default_and_checks_its_target(spark, lake):
     assert publishing.publish(spark, lake) == {}
     with pytest.raises(OSError, match="cannot reach"):

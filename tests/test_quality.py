@@ -3,10 +3,11 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from meterlake.operators import constraints, quality
-from meterlake.operators.comparison import compare_large_tables, compare_rows
+from meterlake.operators.comparison import compare_large_tables, compare_rows, observe_checksum
 from meterlake.operators.profiling import profile_columns
 from meterlake.operators.sampling import estimate_pass_rates, sample_to_size
 from meterlake.queries.inputs import valid_trips
@@ -99,6 +100,26 @@ def test_comparing_counts_lost_added_and_repeated_rows(spark, compare):
     assert found == [("1", 1, 1, 0), ("2", 2, 1, 1), ("3", 1, 1, 2), ("4", 1, 0, 1), ("5", 0, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    "originals, copies",
+    [
+        ([(None, math.nan, None)] * 2 + [(1, 0.0, 1.0)], [(1, -0.0, 1.0)] + [(None, math.nan, None)] * 2),
+        ([(1, None, 5.0)], [(1, 5.0, None)]),
+        ([(1, 1.0, 1.0)] * 2, [(1, 2.0, 1.0)] * 2),
+        ([(1, 1.0, 1.0)], []),
+        ([], [(1, 1.0, 1.0)]),
+        ([], []),
+    ],
+)
+def test_a_known_checksum_gives_the_result_of_comparing_row_by_row(spark, originals, copies):
+    original, copy = (
+        frame(spark, [dict(zip(("vendorid", "extra", "mta_tax"), row)) for row in rows]) for rows in (originals, copies)
+    )
+    checksum, part = Observation(), "coalesce(string(vendorid), 'null')"
+    assert len(observe_checksum(original, checksum).collect()) == len(originals)
+    assert_same_rows(compare_large_tables(original, copy, part, checksum.get), compare_rows(original, copy, part))
+
+
 def test_a_small_table_is_its_own_sample(spark, odd_tables):
     assert_same_rows(silver_sample(spark, odd_tables), valid_trips(spark, odd_tables).select(*TRIP_COLUMNS))
 
