@@ -6,6 +6,7 @@ from datetime import date, datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.operators.bronze import with_audit_columns
 from meterlake.operators.deliveries import flag_resent, judge_deliveries, new_trips, record_digests
@@ -14,10 +15,12 @@ from meterlake.operators.silver import silver_trips
 from meterlake.plans import maintenance
 from meterlake.plans.deliveries import (
     DeliveryGate,
+    HeldDeliveries,
     Inbox,
     RunningDailySummary,
     append_report,
     append_to_silver,
+    sort_out,
     update_gold,
 )
 from meterlake.plans.layers import Lake, read_gold, silver_layer, store_silver, versioned_silver
@@ -67,6 +70,35 @@ def test_only_whole_records_from_earlier_are_resent(spark, either_join):
     }
 
 
+def test_blank_and_repeated_records_are_resent_only_after_their_first_delivery(spark, either_join):
+    rows = [delivered(day, record) for day in (2, 2, 3) for record in ({}, OLD)] + [OLD | {"delivery_date": None}]
+    flagged = flag_resent(deliveries(spark, rows), record_digests(frame(spark, [OLD, OLD, LATE])))
+    counts = flagged.groupBy(F.day("delivery_date"), "vendorid", "is_resent").count().collect()
+    assert set(map(tuple, counts)) == {
+        (2, None, False, 2),
+        (3, None, True, 1),
+        (2, 1, True, 2),
+        (3, 1, True, 1),
+        (None, 1, False, 1),
+    }
+    assert flag_resent(deliveries(spark, []), record_digests(frame(spark, [OLD]))).isEmpty()
+
+
+def test_a_good_delivery_is_read_only_to_judge_to_look_up_and_to_store_it(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    offered = deliveries(spark, FIRST[:3]).mapInArrow(counted, DELIVERY_SCHEMA)
+    inbox, hold = Inbox(spark, str(tmp_path / "inbox")), HeldDeliveries(spark, str(tmp_path / "held"))
+    assert sort_out(offered, frame(spark, [OLD]), inbox, hold) == {"2024-04-02"}
+    assert sorted(values(inbox.rows(inbox.dates), "is_resent")) == [False, False, True]
+    assert reads.value == 3 * 3
+
+
 def test_digests_ignore_the_sign_of_zero_and_nothing_else(spark):
     flags = [OLD | {"store_and_fwd_flag": flag} for flag in (None, "", "null")]
     records = [OLD, OLD | {"tolls_amount": -0.0}, OLD | {PICKUP: OLD[PICKUP].replace(microsecond=1)}, *flags]
