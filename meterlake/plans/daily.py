@@ -15,7 +15,15 @@ from meterlake.functions.expressions import columns, literal
 from meterlake.functions.features import PICKUP_DATE
 from meterlake.functions.rules import STANDARD_RULES, TripRules
 from meterlake.operators.combine import stack
-from meterlake.plans.deliveries import HeldDeliveries, Inbox, append_to_bronze, append_to_silver, sort_out, update_gold
+from meterlake.plans.deliveries import (
+    HeldDeliveries,
+    Inbox,
+    append_to_bronze,
+    append_to_silver,
+    sort_out,
+    start_tallies,
+    update_gold,
+)
 from meterlake.plans.layers import (
     Lake,
     build_silver,
@@ -53,9 +61,14 @@ class IncrementalRefresh:
     mart_settings: MartSettings = MartSettings()
 
     def start(self, raw_path: str, batch_label: str) -> None:
-        """Build bronze and silver from the raw files. The next run adds any deliveries received before."""
+        """Build bronze and silver from the raw files. The next run adds any deliveries received before.
+
+        Gold's tallies start from the new silver layer, so that the next run need not clean bronze a second time.
+        """
         ingest_bronze(self.spark, raw_path, self.lake.bronze, batch_label, versioned=True)
         build_silver(self.spark, self.lake.bronze, self.lake.silver, self.rules, versioned=True)
+        trips = versioned_silver(self.spark, self.lake.silver).read()
+        start_tallies(trips, loaded_history(self.spark, self.lake), self.lake)
 
     def run(self, deliveries_path: str, through: date | None = None) -> RunReport:
         """Take in the deliveries of a folder, or those up to the day ``through``, and bring every layer up to date.

@@ -10,7 +10,7 @@ from meterlake.operators.silver import silver_trips
 from meterlake.plans import publishing, validation
 from meterlake.plans.daily import IncrementalRefresh
 from meterlake.plans.deliveries import HeldDeliveries
-from meterlake.plans.layers import Lake, bronze_layer, build_silver, read_gold
+from meterlake.plans.layers import Lake, bronze_layer, build_silver, ingest_bronze, read_gold
 from meterlake.plans.serving import mart_tables
 from meterlake.schemas import DELIVERY_SCHEMA, PICKUP
 from meterlake.sources.journal import Journal
@@ -68,6 +68,21 @@ def test_two_runs_leave_what_a_rebuild_would_and_a_third_adds_nothing(spark, ref
     assert sorted(values(months, "pickup_month", "bronze_rows", "rejected_rows")) == [(1, 2, 1), (4, 2, 0)]
 
 
+def test_the_first_run_does_not_clean_history_again(refresh, offered, monkeypatch):
+    monkeypatch.setattr("meterlake.plans.deliveries.silver_trips", lambda *_: pytest.fail("history was cleaned again"))
+    refresh.run(offered)
+    assert account(refresh) == ACCOUNT
+
+
+def test_gold_follows_a_bronze_layer_that_was_reloaded_after_the_start(spark, tmp_path, refresh, offered):
+    reloaded = write_file(tmp_path / "reloaded.parquet", [OLD, OLD, trip(tip_amount=None), {}])
+    ingest_bronze(spark, reloaded, refresh.lake.bronze, "history")
+    refresh.run(offered)
+    rebuilt = gold_tables(silver_trips(bronze_layer(spark, refresh.lake.bronze).read()))
+    for name, rows in read_gold(spark, refresh.lake.gold).items():
+        assert_same_rows(rows, rebuilt[name])
+
+
 def test_runs_that_each_stop_after_one_commit_lose_and_double_nothing(refresh, offered, monkeypatch):
     write, commits = Journal.write, count()
 
