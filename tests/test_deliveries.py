@@ -139,6 +139,18 @@ def test_appending_survives_stops_and_repeated_offers(spark, tmp_path, monkeypat
     ]
 
 
+def test_the_report_opens_no_file_of_silver(spark, tmp_path):
+    history, path = bronze(spark, [OLD]), str(tmp_path / "silver")
+    store_silver(history, path, versioned=True)
+    inbox, layer = Inbox(spark, str(tmp_path / "inbox")), versioned_silver(spark, path)
+    inbox.receive(deliveries(spark, FIRST + SECOND), history)
+    append_to_silver(inbox, layer)
+    # Damage made up for the test, so that any read fails.
+    for file in data_files(path):
+        file.write_bytes(b"unreadable")
+    assert values(append_report(inbox, layer), "silver_rows_after") == [3, 4]
+
+
 def test_appending_needs_a_versioned_layer(spark, tmp_path):
     store_silver(bronze(spark, [OLD]), str(tmp_path / "silver"))
     with pytest.raises(LookupError, match="versions"):

@@ -25,6 +25,27 @@ def ids(rows):
     return sorted(values(rows, "id"))
 
 
+@pytest.mark.parametrize("partition_by", [None, "tens"])
+def test_the_recorded_count_covers_empty_writes_repeats_and_null_partitions(spark, tmp_path, partition_by):
+    table = VersionedTable(spark, str(tmp_path), partition_by)
+    table.replace(numbers(spark, 1, 0))
+    assert table.count() == 0
+    for _ in range(2):
+        table.append(numbers(spark, 85, 94))
+    assert table.count() == table.read().count() == 20
+
+
+def test_the_count_stays_right_when_writes_lose_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "tens")
+    table.replace(numbers(spark, 0, 29))
+    table.replace_partitions(numbers(spark, 10, 12), [1])
+    assert table.count() == table.read().count() == 23
+    table.rollback(1)
+    assert table.count() == 30
+    table.rearrange([(table.current().writes[0].write_id, 2)], lambda rows: rows.coalesce(1))
+    assert table.count() == table.read().count() == 30
+
+
 def test_a_declared_schema_fills_in_missing_columns_and_ignores_case(spark, tmp_path):
     write_parquet(spark.sql("SELECT 2 AS VendorID, 1.5D AS Airport_fee"), str(tmp_path))
     row = read_parquet(spark, str(tmp_path), TRIP_SCHEMA).first()
